@@ -24,8 +24,12 @@ def _ref(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def encode_field(c: Column, col: ColumnSpec, stored: T.DataType) -> Column:
-    """One value rendered as COPY text by its type class; NULL stays NULL here."""
+def encode_field(c: Column, col: ColumnSpec, stored: T.DataType, conformed: bool = False) -> Column:
+    """One value rendered as COPY text by its type class; NULL stays NULL here.
+
+    With ``conformed`` the value is already in its target form (geometry is
+    plain WKB), otherwise in its source form (geometry carries an SRID).
+    """
     kind = col.kind
     if isinstance(stored, (T.TimestampType, T.TimestampNTZType)):
         return V.timestamp_text(c)
@@ -34,7 +38,7 @@ def encode_field(c: Column, col: ColumnSpec, stored: T.DataType) -> Column:
     if isinstance(stored, T.BinaryType):
         if kind == S.KIND_BITS:
             return V.render_bits(c)
-        if kind == S.KIND_GEOMETRY:
+        if kind == S.KIND_GEOMETRY and not conformed:
             return V.encode_geometry(c)
         return V.encode_binary(c)
     if isinstance(stored, T.NumericType):
@@ -61,25 +65,26 @@ def encode_columns(df: DataFrame, spec: TableSpec, keep: list[str] | None = None
     return df.select(*cols)
 
 
-def copy_line(df: DataFrame, spec: TableSpec) -> Column:
+def copy_line(df: DataFrame, spec: TableSpec, conformed: bool = False) -> Column:
     """The COPY line of a row of ``df`` (no terminating line feed)."""
     stored = {f.name: f.dataType for f in df.schema.fields}
-    return F.concat_ws("\t", *[V.mark_null(encode_field(_ref(c.name), c, stored[c.name]))
+    return F.concat_ws("\t", *[V.mark_null(encode_field(_ref(c.name), c, stored[c.name], conformed))
                                for c in spec.columns])
 
 
-def copy_lines(df: DataFrame, spec: TableSpec) -> DataFrame:
+def copy_lines(df: DataFrame, spec: TableSpec, conformed: bool = False) -> DataFrame:
     """One ``line`` per row, repeats included."""
-    return df.select(copy_line(df, spec).alias(LINE))
+    return df.select(copy_line(df, spec, conformed).alias(LINE))
 
 
-def write_copy_text(df: DataFrame, spec: TableSpec, folder: str, compression: str | None = None) -> str:
+def write_copy_text(df: DataFrame, spec: TableSpec, folder: str, compression: str | None = None,
+                    conformed: bool = False) -> str:
     """Write the table as COPY text files into ``folder`` (which must be new).
 
     Each task writes its own file, so the export runs at full parallelism and a
     retried task replaces only its own output.
     """
-    writer = copy_lines(df, spec).write.mode("errorifexists")
+    writer = copy_lines(df, spec, conformed).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(folder)
@@ -150,7 +155,7 @@ def parse_copy_lines(lines: DataFrame, spec: TableSpec, stored: T.StructType | N
     parsed = lines.select(
         *([F.col(LINE)] if keep_line else []),
         F.size(fields).alias("_nfields"),
-        *[fields.getItem(i).alias(f"_f{i}") for i in range(n)],
+        *[F.try_element_at(fields, F.lit(i + 1)).alias(f"_f{i}") for i in range(n)],
     )
     stored_types = {f.name: f.dataType for f in stored.fields} if stored is not None else {}
     cols, reasons = [], []
