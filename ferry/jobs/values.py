@@ -129,6 +129,6 @@ FROM payments
 ENCODE_GEOMETRY_SQL = r"""
 SELECT merchant_id,
        CASE WHEN hq_location IS NULL THEN NULL
-            ELSE '\\x' || upper(hex(substr(hq_location, 5))) END AS wkb_hex
+            ELSE '\\x' || substr(upper(hex(hq_location)), 9) END AS wkb_hex
 FROM merchants
 """

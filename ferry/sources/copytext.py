@@ -184,3 +184,22 @@ def read_copy_text(spark: SparkSession, folder: str, spec: TableSpec,
                    stored: T.StructType | None = None) -> DataFrame:
     """Load a COPY text folder into typed columns (see :func:`parse_copy_lines`)."""
     return parse_copy_lines(read_copy_lines(spark, folder), spec, stored).drop("_reason")
+
+
+def decode_hex_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Turn the hex text a COPY load leaves in binary and geometry columns back into bytes.
+
+    Every text column whose declared type is binary or geometry is decoded once
+    (``\\x`` plus an even number of hex digits; anything else gives NULL).
+    Other columns pass unchanged.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for name in df.columns:
+        ref = _ref(name)
+        c = next((x for x in spec.columns if x.name == name), None)
+        if (c is not None and c.kind in (S.KIND_BINARY, S.KIND_GEOMETRY)
+                and isinstance(stored[name], T.StringType)):
+            ref = V.decode_hex_text(ref)
+        cols.append(ref.alias(name))
+    return df.select(*cols)
