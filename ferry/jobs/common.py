@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.sources.tables import ParquetSource
+from ferry.sources.tables import ParquetSource, spread
 from ferry.spec import TableSpec, catalog_specs
 
 SHOP = "shop"
@@ -41,7 +41,9 @@ def source(spark: SparkSession, folder: str) -> ParquetSource:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return ParquetSource(spark, folder).read(name)
+    """A table of the folder; data tables are spread over all cores when the scan has few splits."""
+    df = ParquetSource(spark, folder).read(name)
+    return df if name.startswith("catalog_") or name == "load_manifest" else spread(df)
 
 
 def shop_specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.functions import values as V
+from ferry.operators import reconcile as RC
 from ferry.jobs.common import DATA_TABLES, shop_specs, table, union_all
 from ferry.session import fresh_dir
 from ferry.sources import copytext as C
@@ -79,11 +80,6 @@ def comparable(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
-def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of ``left`` (as a multiset) with no equal row in ``right``."""
-    return left.exceptAll(right)
-
-
 def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop table exported as COPY text and loaded back; counts rows that differ."""
     specs = shop_specs(spark, folder)
@@ -94,10 +90,14 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         spec = specs[name]
         target = f"{out}/{name}"
         C.write_copy_text(src, spec, target)
-        back = C.read_copy_text(spark, target, spec, stored=src.schema)
-        rows_out = C.read_copy_lines(spark, target).count()
+        lines = C.read_copy_lines(spark, target)
+        back = C.parse_copy_lines(lines, spec, stored=src.schema).drop("_reason")
+        rows_out = lines.count()
+        left = comparable(src, spec)
+        digests_src = left.select(RC.row_digest(C.copy_line(left, spec, conformed=True)).alias("digest"))
+        digests_back = back.select(RC.row_digest(C.copy_line(back, spec, conformed=True)).alias("digest"))
+        differing = RC.multiset_surplus(digests_src, digests_back).first()["surplus"]
         rows_back = back.count()
-        differing = multiset_difference(comparable(src, spec), back).count()
         reports.append((name, rows_out, rows_back, differing))
     return spark.createDataFrame(
         reports, "table_name string, rows_out bigint, rows_back bigint, differing_rows bigint")

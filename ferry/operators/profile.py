@@ -19,17 +19,22 @@ from ferry.spec import TableSpec
 MIB = 1048576.0
 
 
-def column_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact rows and NULLs, and an approximate count of distinct non-NULL values."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        ref = F.col(f"`{c}`")
-        aggs += [F.count_if(ref.isNull()).alias(f"_n{i}"), F.approx_count_distinct(ref, rsd).alias(f"_d{i}")]
-    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"),
-                        F.col(f"_d{i}").alias("approx_distinct")) for i, c in enumerate(cols)]
-    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+def column_profile(df: DataFrame, table: str, rsd: float = 0.015) -> DataFrame:
+    """Per column: exact rows and NULLs, and an approximate count of distinct non-NULL values.
+
+    Each row is unpivoted into one (column, NULL flag, value hash) entry per
+    column and grouped by column, so every group carries a single
+    HyperLogLog++ sketch and partial aggregation combines them map-side. One
+    aggregate holding a sketch per column would carry a very wide buffer instead.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").isNull().alias("_null"),
+                        F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("_h"))
+               for c in df.columns]
+    long = df.select(F.inline(F.array(*entries)))
+    return long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("_null").alias("nulls"),
+        F.approx_count_distinct("_h", rsd).alias("approx_distinct"),
+    ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct")
 
 
 def duplicate_surplus(df: DataFrame, table: str, key: Sequence[str], rsd: float = 0.01) -> DataFrame:

@@ -43,6 +43,25 @@ def payload_size(df: DataFrame, spec: TableSpec) -> DataFrame:
         "row_count", F.round(F.col("_bytes").cast("decimal(38,0)") / MIB, 2).cast("decimal(12,2)").alias("size_mb"))
 
 
+def row_digest(line: Column) -> Column:
+    """A 128-bit digest of a row's canonical text, for exact multiset comparison."""
+    return F.unhex(F.md5(line))
+
+
+def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest") -> DataFrame:
+    """Rows of ``left`` without an equal row in ``right``, both given as row digests.
+
+    Only the 16-byte digests are shuffled, not the rows; each side is first
+    counted per digest (combined map-side), so a row repeated many times costs
+    one entry per partition.
+    """
+    lc = left.groupBy(digest).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.groupBy(digest).agg(F.count(F.lit(1)).alias("_r"))
+    return lc.join(rc, digest, "left").agg(
+        F.coalesce(F.sum(F.greatest(F.col("_l") - F.coalesce(F.col("_r"), F.lit(0)), F.lit(0))), F.lit(0))
+        .cast("bigint").alias("surplus"))
+
+
 def per_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key of either side: in source, target copies, and whether any copy differs.
 

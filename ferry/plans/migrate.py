@@ -96,12 +96,13 @@ def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
         quarantine.replace(CH.rejected_rows(tagged))
     else:
         quarantine.create(CH.rejected_rows(tagged))
-    src = source.agg(F.count(F.lit(1)).alias("source_rows"))
+    # Every source row is either accepted or rejected, so the source count is their sum.
     loaded = table.read().agg(F.count(F.lit(1)).alias("loaded_rows"))
     rejected = quarantine.read().agg(F.count(F.lit(1)).alias("rejected_rows"))
-    return (src.crossJoin(loaded).crossJoin(rejected)
-            .select(F.lit(spec.name).alias("table_name"), "source_rows", "loaded_rows", "rejected_rows",
-                    F.lit("done").alias("status")))
+    return (loaded.crossJoin(rejected)
+            .select(F.lit(spec.name).alias("table_name"),
+                    (F.col("loaded_rows") + F.col("rejected_rows")).alias("source_rows"),
+                    "loaded_rows", "rejected_rows", F.lit("done").alias("status")))
 
 
 def append_manifest(target: Target, rows: list[tuple]) -> None:
