@@ -132,8 +132,16 @@ def merge_plan(source: DataFrame, target: DataFrame, key: str) -> tuple[DataFram
 
 
 def dedupe(target: DataFrame, key: str) -> DataFrame:
-    """One row per key; copies written twice by a retried load are dropped."""
-    return target.dropDuplicates([key])
+    """One row per key; copies written twice by a retried load are dropped.
+
+    Copies of a retried batch are equal; should they differ, the smallest row
+    is kept, so the result does not depend on partitioning.
+    """
+    rest = [c for c in target.columns if c != key]
+    if not rest:
+        return target.select(key).distinct()
+    return (target.groupBy(_ref(key)).agg(F.min(F.struct(*[_ref(c) for c in rest])).alias("_row"))
+            .select(key, *[F.col(f"_row.`{c}`").alias(c) for c in rest]))
 
 
 def missing_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
