@@ -18,6 +18,7 @@ from ferry.operators import catalog as K
 from ferry.operators import checks as CH
 from ferry.operators import conform as CF
 from ferry.operators import keys as KY
+from ferry.operators import layout as LY
 from ferry.operators import reconcile as RC
 from ferry.plans import migrate as M
 from ferry.plans.targets import TargetTable
@@ -285,6 +286,32 @@ def load_rows_by_position(spark: SparkSession, folder: str, target_name: str, ta
     return t.read()
 
 
+def cluster_by_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop table laid out on its first index (primary key first), with the resulting files.
+
+    Reports per table the index used, its method and layout, the rows and files
+    written, and whether the files' key ranges are disjoint (range layouts).
+    """
+    idx = K.group_index_columns(table(spark, folder, "catalog_indexes").filter(F.col("table_schema") == SHOP))
+    first = {r.table_name: r for r in idx.filter(F.col("ordinal") == 0).collect()}
+    target = fresh_target(spark, "clustered")
+    target.create()
+    reports = []
+    for name in DATA_TABLES:
+        if name not in first:
+            continue
+        r = first[name]
+        path = f"{target.folder}/{name}"
+        layout = LY.cluster_by_index(table(spark, folder, name), list(r.columns), r.method, path,
+                                     table_name=f"{target.namespace}.{name}")
+        ranges = LY.file_ranges(spark, path, r.columns[0])
+        disjoint = LY.ranges_disjoint(ranges).first()["disjoint"] if layout == LY.RANGE else None
+        stats = ranges.agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files")).first()
+        reports.append((name, r.index_name, r.method, layout, stats["rows"] or 0, stats["files"], disjoint))
+    return spark.createDataFrame(reports, "table_name string, index_name string, method string, layout string, "
+                                          "rows bigint, files bigint, ranges_disjoint boolean")
+
+
 def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded and rejected row counts of payments under the row rules."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]

@@ -65,3 +65,19 @@ def test_row_rules_stay_in_the_jvm(spark, sf001):
     tagged = CH.with_reasons(table(spark, sf001, "payments"), spec)
     plan = CF.conform_types(CH.accepted_rows(tagged), spec)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cluster_by_index_layouts(spark, sf001):
+    import tempfile
+    from ferry.operators import layout as LY
+    df = table(spark, sf001, "payment_lines")
+    base = tempfile.mkdtemp(prefix="layout-")
+    assert LY.cluster_by_index(df, ["payment_id", "line_no"], "BTREE", f"{base}/r", partitions=4) == LY.RANGE
+    ranges = LY.file_ranges(spark, f"{base}/r", "payment_id")
+    assert ranges.agg({"rows": "sum"}).first()[0] == df.count()
+    assert LY.ranges_disjoint(ranges).first().disjoint
+    ns = L.fresh_target(spark, "bucketed")
+    ns.create()
+    assert LY.cluster_by_index(df, ["sku"], "HASH", f"{base}/h", partitions=4,
+                               table_name=f"{ns.namespace}.lines") == LY.BUCKETED
+    assert spark.table(f"{ns.namespace}.lines").count() == df.count()
