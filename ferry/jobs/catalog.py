@@ -257,3 +257,52 @@ SELECT table_name, constraint_name, list(column_name ORDER BY position) AS colum
        first(ref_table) AS ref_table, list(ref_column ORDER BY position) AS ref_columns
 FROM rows GROUP BY table_name, constraint_name
 """
+
+LOAD_ORDER_SQL = """
+WITH RECURSIVE
+base AS (SELECT DISTINCT table_schema, table_name FROM catalog_tables WHERE table_type = 'BASE TABLE'),
+edges AS (SELECT DISTINCT u.table_schema AS s, u.table_name AS child, u.ref_table AS parent
+          FROM catalog_key_usage u
+          JOIN base b1 ON b1.table_schema = u.table_schema AND b1.table_name = u.table_name
+          JOIN base b2 ON b2.table_schema = u.ref_schema AND b2.table_name = u.ref_table
+          WHERE u.ref_schema = u.table_schema AND u.ref_table <> u.table_name),
+reach(s, a, b) AS (SELECT s, child, parent FROM edges
+                   UNION SELECT r.s, r.a, e.parent FROM reach r JOIN edges e ON e.s = r.s AND e.child = r.b),
+cyc AS (SELECT DISTINCT s, a AS t FROM reach WHERE a = b),
+bad AS (SELECT DISTINCT r.s, r.a AS t FROM reach r JOIN cyc ON cyc.s = r.s AND cyc.t = r.b
+        UNION SELECT s, t FROM cyc),
+good_edges AS (SELECT e.* FROM edges e WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.s = e.s AND bad.t = e.child)),
+walk(s, t, node, depth) AS (
+  SELECT table_schema, table_name, table_name, 0 FROM base b
+  WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.s = b.table_schema AND bad.t = b.table_name)
+  UNION ALL SELECT w.s, w.t, e.parent, w.depth + 1 FROM walk w JOIN good_edges e ON e.s = w.s AND e.child = w.node)
+SELECT b.table_schema, b.table_name, CAST(lv.level AS INTEGER) AS level, cyc.t IS NOT NULL AS in_cycle
+FROM base b
+LEFT JOIN (SELECT s, t, max(depth) AS level FROM walk GROUP BY s, t) lv ON lv.s = b.table_schema AND lv.t = b.table_name
+LEFT JOIN cyc ON cyc.s = b.table_schema AND cyc.t = b.table_name
+"""
+
+TENANT_MIGRATION_PLAN_SQL = f"""
+SELECT s.table_schema, CAST(coalesce(o.tables, 0) AS BIGINT) AS tables,
+       CAST(coalesce(c.columns, 0) AS BIGINT) AS columns, CAST(coalesce(c.unknown_types, 0) AS BIGINT) AS unknown_types,
+       CAST(coalesce(o.cyclic_tables, 0) AS BIGINT) AS cyclic_tables, o.max_level,
+       coalesce(c.unknown_types, 0) = 0 AND coalesce(o.cyclic_tables, 0) = 0 AS ready
+FROM (SELECT DISTINCT table_schema FROM catalog_tables) s
+LEFT JOIN (SELECT table_schema, count(*) AS tables, count(*) FILTER (WHERE in_cycle) AS cyclic_tables,
+                  max(level) AS max_level FROM ({LOAD_ORDER_SQL}) GROUP BY table_schema) o USING (table_schema)
+LEFT JOIN (SELECT m.table_schema, count(*) AS columns, count(*) FILTER (WHERE NOT m.known) AS unknown_types
+           FROM ({MAP_CATALOG_TYPES_SQL}) m
+           JOIN (SELECT DISTINCT table_schema, table_name FROM catalog_tables WHERE table_type = 'BASE TABLE') b
+             USING (table_schema, table_name)
+           GROUP BY m.table_schema) c USING (table_schema)
+"""
+
+PUBLISH_SCHEMA_SQL = f"""
+SELECT c.table_name, c.column_name, c.position, m.target_type, c.is_nullable <> 'NO' AS nullable,
+       nullif(c.comment, '') AS comment, nullif(t.table_comment, '') AS table_comment
+FROM catalog_columns c
+JOIN catalog_tables t ON t.table_schema = c.table_schema AND t.table_name = c.table_name AND t.table_type = 'BASE TABLE'
+JOIN ({MAP_CATALOG_TYPES_SQL}) m ON m.table_schema = c.table_schema AND m.table_name = c.table_name
+  AND m.position = c.position
+WHERE c.table_schema = 'shop'
+"""

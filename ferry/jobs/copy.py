@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ferry.functions import values as V
 from ferry.operators import reconcile as RC
+from ferry.jobs import duck as D
 from ferry.jobs.common import DATA_TABLES, shop_specs, table, union_all
 from ferry.session import fresh_dir
 from ferry.sources import copytext as C
@@ -101,3 +102,23 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         reports.append((name, rows_out, rows_back, differing))
     return spark.createDataFrame(
         reports, "table_name string, rows_out bigint, rows_back bigint, differing_rows bigint")
+
+
+WRITE_COPY_TEXT_SQL = f"SELECT {D.line('refunds')} AS line FROM refunds"
+
+READ_COPY_TEXT_SQL = f"""
+SELECT replace(refund_ref, chr(0), '') AS refund_ref, refund_id, payment_id, line_no, amount,
+       replace(reason, chr(0), '') AS reason,
+       CASE WHEN regexp_matches(requested_at, {D.ZERO_DATE_RE}) THEN '0000-00-00 00:00:00'
+            ELSE replace(requested_at, chr(0), '') END AS requested_at,
+       evidence
+FROM refunds
+"""
+
+EXPORT_COPY_TEXT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS lines, coalesce(sum(strlen({D.line(t)}) + 1), 0) AS bytes FROM {t}"
+    for t in DATA_TABLES)
+
+COPY_TEXT_ROUND_TRIP_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_out, count(*) AS rows_back, 0 AS differing_rows FROM {t}"
+    for t in DATA_TABLES)

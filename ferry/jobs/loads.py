@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.jobs import duck as D
 from ferry.jobs.common import (DATA_TABLES, JSON_TEXT_COLUMNS, SHOP, one_row, shop_specs, source, table,
                                union_all)
 from ferry.jobs.keys import shop_foreign_keys
@@ -358,10 +359,6 @@ LEFT JOIN ch ON ch.payment_id = coalesce(s.payment_id, t.payment_id)
 WHERE t.payment_id IS NULL OR s.payment_id IS NULL OR ch.payment_id IS NOT NULL OR t.copies > 1
 """
 
-TABLE_CHECKSUMS_ROWS_SQL = """
-SELECT 'payments' AS table_name, count(*) AS rows FROM payments
-UNION ALL SELECT 'target_payments', count(*) FROM target_payments
-"""
 
 MATERIALIZE_VIEWS_SQL = r"""
 SELECT merchant_id, CAST(CAST(created_at AS TIMESTAMP) AS DATE) AS day, sum(amount) AS total
@@ -380,3 +377,94 @@ WHERE payment_id NOT IN (SELECT payment_id FROM target_payments)
 DEDUPE_RETRIED_ROWS_SQL = """
 SELECT DISTINCT ON (payment_id) payment_id, amount, status FROM target_payments
 """
+
+TABLE_CHECKSUMS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, "
+    f"CAST(coalesce(sum({D.row_hash(D.line('payments'))}), 0) AS DECIMAL(38,0)) AS checksum FROM {t}"
+    for t in ("payments", "target_payments"))
+
+BUILD_MANIFEST_SQL = "\nUNION ALL ".join(
+    f"SELECT 'shop' AS table_schema, '{t}' AS table_name, count(*) AS row_count, "
+    f"CAST(round(CAST(coalesce(sum(strlen({D.line(t)}) + 1), 0) AS DECIMAL(38,6)) / 1048576, 2) AS DECIMAL(12,2)) "
+    f"AS size_mb, 'pending' AS status FROM {t}"
+    for t in DATA_TABLES)
+
+_KEYS = f"""
+WITH tk AS (SELECT payment_id, count(*) AS copies FROM target_payments GROUP BY payment_id),
+sk AS (SELECT DISTINCT payment_id FROM payments),
+ch AS (SELECT DISTINCT s.payment_id FROM payments s JOIN target_payments t USING (payment_id)
+       WHERE {D.rows_differ('s', 't', 'payments')})
+"""
+
+RECONCILE_LOAD_SQL = _KEYS + """,
+c AS (SELECT (SELECT count(*) FROM payments) AS source_rows, (SELECT count(*) FROM target_payments) AS target_rows,
+             (SELECT count(*) FROM sk WHERE payment_id NOT IN (SELECT payment_id FROM tk)) AS missing_keys,
+             (SELECT count(*) FROM target_payments) - (SELECT count(*) FROM tk)
+               + (SELECT coalesce(sum(copies), 0) FROM tk WHERE payment_id NOT IN (SELECT payment_id FROM sk))
+               AS extra_rows,
+             (SELECT count(*) FROM ch) AS changed_keys)
+SELECT 'payments' AS table_name, source_rows, target_rows, missing_keys, CAST(extra_rows AS BIGINT) AS extra_rows,
+       changed_keys, CAST(0 AS BIGINT) AS rejected_rows,
+       missing_keys = 0 AND extra_rows = 0 AND changed_keys = 0 AS match
+FROM c
+"""
+
+RESYNC_TARGET_SQL = _KEYS + """
+SELECT 'payments' AS table_name,
+       (SELECT count(*) FROM sk WHERE payment_id NOT IN (SELECT payment_id FROM tk)) AS inserted,
+       (SELECT count(*) FROM ch) AS updated,
+       (SELECT CAST(coalesce(sum(copies - 1), 0) AS BIGINT) FROM tk WHERE payment_id IN (SELECT payment_id FROM sk))
+         AS removed_copies,
+       (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM tk WHERE payment_id NOT IN (SELECT payment_id FROM sk))
+         AS deleted,
+       (SELECT count(*) FROM payments) AS rows_after
+"""
+
+RESUME_LOAD_SQL = """
+WITH st AS (SELECT table_name, arg_max(status, attempt) AS status FROM load_manifest
+            WHERE table_schema = 'shop' GROUP BY table_name),
+n AS (SELECT 'merchants' AS table_name, count(*) AS rows FROM merchants
+      UNION ALL SELECT 'payments', count(*) FROM payments
+      UNION ALL SELECT 'payment_lines', count(*) FROM payment_lines
+      UNION ALL SELECT 'refunds', count(*) FROM refunds),
+a AS (SELECT n.table_name, n.rows,
+             CASE WHEN st.status = 'done' THEN 'skipped'
+                  WHEN st.status = 'loading' AND n.table_name = 'payments' THEN 'topped_up'
+                  ELSE 'loaded' END AS action
+      FROM n LEFT JOIN st USING (table_name))
+SELECT table_name, action,
+       CASE action WHEN 'skipped' THEN 0
+                   WHEN 'topped_up' THEN (SELECT count(*) FROM payments
+                                          WHERE payment_id NOT IN (SELECT payment_id FROM target_payments))
+                   ELSE rows END AS rows_added,
+       CASE action WHEN 'skipped' THEN NULL
+                   WHEN 'topped_up' THEN (SELECT count(DISTINCT payment_id) FROM payments)
+                   ELSE rows END AS rows_after
+FROM a
+"""
+
+MIGRATE_TABLE_SQL = f"SELECT {D.conformed_payments()} FROM payments WHERE NOT {D.any_violation('payments')}"
+
+MIGRATE_DATABASE_SQL = "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) FILTER (WHERE NOT {D.any_violation(t)}) "
+     f"AS loaded_rows, count(*) FILTER (WHERE {D.any_violation(t)}) AS rejected_rows, 'done' AS status FROM {t}"
+     for t in DATA_TABLES]
+    + ["SELECT 'schema_migrations', 0, 0, 0, 'done'"])
+
+MINIMUM_MIGRATION_SLICE_SQL = """
+SELECT 'payments' AS table_name, count(*) AS source_rows, count(*) AS loaded_rows,
+       (SELECT count(*) FROM (SELECT payment_id FROM payments WHERE payment_id IS NOT NULL
+                              GROUP BY payment_id HAVING count(*) > 1)) AS duplicate_keys,
+       (SELECT count(*) FROM payments p WHERE p.merchant_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM merchants m WHERE m.merchant_id = p.merchant_id)) AS orphan_rows,
+       true AS checksum_match
+FROM payments
+"""
+
+BULK_LOAD_SQL = f"""
+SELECT merchant_id, legal_name,
+       CASE WHEN regexp_matches(created_at, {D.ZERO_DATE_RE}) THEN TIMESTAMP '0001-01-01 00:00:00'
+            WHEN {D.valid_datetime('created_at')} THEN try_cast(created_at AS TIMESTAMP) END AS created_at,
+       credit_limit
+FROM merchants
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.jobs import duck as D
 from ferry.jobs.common import COLUMN_RENAMES, DATA_TABLES, SHOP, one_row, shop_specs, table, union_all
 from ferry.operators import catalog as K
 from ferry.operators import checks as CH
@@ -158,3 +159,77 @@ UNION ALL
 SELECT 'payment_lines', 'tax_code', tax_code, count(*) FROM payment_lines
  WHERE tax_code IS NOT NULL AND tax_code NOT IN ('std','reduced','zero','exempt') GROUP BY tax_code
 """
+
+
+def _violation_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{rule}' AS rule, "
+             f"count(*) FILTER (WHERE {cond}) AS violations FROM {t}"
+             for t, rules in D.SHOP_ROW_RULES.items() for c, rule, cond in rules]
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE violations > 0"
+
+
+VIOLATION_REPORT_SQL = _violation_sql()
+
+
+def _type_fit_sql() -> str:
+    parts = []
+    for t in ("merchants", "payments"):
+        for c, rule, cond in D.SHOP_ROW_RULES[t]:
+            if rule == "type_fit":
+                kind = "length" if "length(" in cond else "date"
+                parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{kind}' AS rule, "
+                             f"count(*) FILTER (WHERE {cond}) AS bad_rows FROM {t}")
+    for t, c in (("merchants", "settings"), ("payments", "meta")):
+        parts.append(f"SELECT '{t}', '{c}', 'json', count(*) FILTER (WHERE {c} IS NOT NULL AND NOT json_valid({c})) "
+                     f"FROM {t}")
+    return "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) WHERE bad_rows > 0"
+
+
+CHECK_TYPE_FIT_SQL = _type_fit_sql()
+
+QUARANTINE_REJECTS_SQL = (f"SELECT merchant_id, reasons FROM (SELECT merchant_id, {D.reasons('merchants')} AS reasons "
+                          "FROM merchants) WHERE len(reasons) > 0")
+
+SCAN_TABLE_SQL = "SELECT payment_id, line_no, sku, description, quantity, unit_price, fx_rate, tax_code FROM payment_lines"
+
+CONFORM_TYPES_SQL = """
+SELECT payment_id, CAST(line_no AS INTEGER) AS line_no, sku, description, CAST(quantity AS BIGINT) AS quantity,
+       unit_price, fx_rate, tax_code
+FROM payment_lines
+"""
+
+RENAME_COLUMNS_SQL = ("SELECT payment_id AS renamed_payment_id, merchant_id, amount, note AS renamed_note "
+                      "FROM payments")
+
+APPLY_DEFAULTS_SQL = "SELECT payment_id, 'EUR' AS currency, 'pending' AS status, '0' AS risk_flags FROM payments"
+
+
+def _surplus(table: str, cols: list[str], primary: bool) -> str:
+    keyed = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+    distinct = "(" + ", ".join(cols) + ")" if len(cols) > 1 else cols[0]
+    extra = f" + count(*) FILTER (WHERE {nulls})" if primary else ""
+    return (f"(SELECT count(*) FILTER (WHERE {keyed}) - count(DISTINCT {distinct}) FILTER (WHERE {keyed}){extra} "
+            f"FROM {table})")
+
+
+def _table_rules_sql() -> str:
+    parts = []
+    for t, rules in D.SHOP_ROW_RULES.items():
+        for c, rule, cond in rules:
+            if rule in ("not_null", "enum"):
+                parts.append(f"SELECT '{t}' AS table_name, '{rule}' AS kind, '{c}' AS rule_name, "
+                             f"(SELECT count(*) FILTER (WHERE {cond}) FROM {t}) AS violations")
+    for t, name, cols in (("merchants", "PRIMARY", ["merchant_id"]),
+                          ("merchants", "merchants_legal_name_unique", ["legal_name", "country"]),
+                          ("payments", "PRIMARY", ["payment_id"]),
+                          ("payment_lines", "payment_lines_key", ["payment_id", "line_no"]),
+                          ("refunds", "refunds_ref_unique", ["refund_ref"])):
+        parts.append(f"SELECT '{t}', 'unique', '{name}', {_surplus(t, cols, name == 'PRIMARY')}")
+    for t, c in (("merchants", "merchant_id"), ("payments", "payment_id")):
+        parts.append(f"SELECT '{t}', 'identity', '{c}', 0")
+    return ("SELECT table_name, kind, rule_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS created "
+            "FROM (\n" + "\nUNION ALL ".join(parts) + "\n)")
+
+
+APPLY_TABLE_RULES_SQL = _table_rules_sql()

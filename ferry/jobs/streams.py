@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.jobs import duck as D
 from ferry.jobs.common import shop_specs, table
 from ferry.session import fresh_dir
 from ferry.streaming import loads as SL
@@ -43,3 +44,11 @@ def import_copy_folder(spark: SparkSession, folder: str, incoming: str, work: st
     SL.run(SL.import_copy_stream(stream, spec, f"{work}/target", f"{work}/rejected", f"{work}/_checkpoint"))
     return SL.read_batches(spark, f"{work}/target", spec.conformed_schema)
 
+
+
+STREAM_LOAD_PAYMENTS_SQL = (f"SELECT payment_id, amount, status, created_at FROM "
+                            f"(SELECT {D.conformed_payments()} FROM payments WHERE NOT {D.any_violation('payments')})")
+
+STREAM_RECONCILE_COUNTS_SQL = (f"SELECT 'payments' AS table_name, "
+                               f"count(*) FILTER (WHERE NOT {D.any_violation('payments')}) AS loaded, "
+                               f"count(*) FILTER (WHERE {D.any_violation('payments')}) AS rejected FROM payments")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions import values as V
+from ferry.jobs import duck as D
 from ferry.jobs.common import shop_specs, table
 from ferry.sources.copytext import encode_columns as encode_table
 
@@ -132,3 +133,14 @@ SELECT merchant_id,
             ELSE '\\x' || substr(upper(hex(hq_location)), 9) END AS wkb_hex
 FROM merchants
 """
+
+ENCODE_COLUMNS_SQL = ("SELECT " + ", ".join(f"{D.field(c, k)} AS {c}" for c, k in D.SHOP_COLUMNS["payments"]
+                                            if c in ("payment_id", "amount", "created_at", "updated_at",
+                                                     "fingerprint", "risk_flags", "note"))
+                      + " FROM payments")
+
+RENDER_BITS_SQL = """
+SELECT 'merchants' AS source, merchant_id AS id, bin(('0x' || hex(flags))::UBIGINT) AS bits FROM merchants
+UNION ALL
+SELECT 'payments', payment_id, bin(('0x' || hex(risk_flags))::UBIGINT) FROM payments
+"""

@@ -8,9 +8,11 @@ shuffle of the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.operators.keys import no_null_part
 from ferry.sources.copytext import copy_line
@@ -46,16 +48,37 @@ def duplicate_surplus(df: DataFrame, table: str, key: Sequence[str], rsd: float
         F.greatest(F.col("rows") - F.col("_d"), F.lit(0)).cast("bigint").alias("approx_surplus"))
 
 
+def raw_bytes(df: DataFrame) -> Column:
+    """A cheap size proxy of a row: bytes of its text and binary values plus one per column.
+
+    It needs no escaping, hex rendering or date handling, so it costs a small
+    fraction of building the COPY line, yet it tracks the line's length closely.
+    """
+    parts = []
+    for f in df.schema.fields:
+        ref = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(ref), F.lit(0)))
+    return reduce(lambda a, b: a + b, parts, F.lit(len(df.columns)))
+
+
 def sampled_size(df: DataFrame, spec: TableSpec, fraction: float = 0.01, min_rows: int = 1000,
                  seed: int = 17) -> DataFrame:
     """Estimated COPY text size in MiB from a uniform row sample.
 
     The sample fraction is ``fraction``, raised so that about ``min_rows`` rows
-    are drawn (all rows of a smaller table). The mean sampled line length times
-    the exact row count estimates the payload.
+    are drawn (all rows of a smaller table). Only the sampled rows are rendered
+    as COPY lines. Their bytes per proxy byte (see :func:`raw_bytes`) scale the
+    exact proxy total of the table: a ratio estimator, which stays accurate when
+    a few rows hold very long texts that a plain mean would miss or overweight.
     """
-    n = df.count()
+    totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(raw_bytes(df)).alias("proxy")).first()
+    n = totals["n"]
+    if not n:
+        return df.sparkSession.createDataFrame([(0.0,)], "est_size_mb double")
     frac = 1.0 if n <= min_rows else min(1.0, max(fraction, min_rows / n))
     sample = df if frac >= 1.0 else df.sample(withReplacement=False, fraction=frac, seed=seed)
-    mean = sample.agg(F.avg(F.octet_length(copy_line(df, spec)) + 1).alias("_mean"))
-    return mean.select((F.coalesce(F.col("_mean"), F.lit(0.0)) * F.lit(n) / F.lit(MIB)).alias("est_size_mb"))
+    ratio = sample.agg((F.sum(F.octet_length(copy_line(df, spec)) + 1) / F.sum(raw_bytes(df))).alias("_r"))
+    # Rounded to the two places of a manifest's size_mb.
+    return ratio.select(F.round(F.coalesce(F.col("_r"), F.lit(1.0)) * F.lit(float(totals["proxy"])) / F.lit(MIB), 2)
+                        .alias("est_size_mb"))
