@@ -468,3 +468,32 @@ SELECT merchant_id, legal_name,
        credit_limit
 FROM merchants
 """
+
+PUBLISH_TABLE_SQL = r"""
+WITH c AS (
+  SELECT column_name, comment, lower(trim(column_type)) AS decl,
+         regexp_extract(lower(trim(column_type)), '^([^\s(]*)', 1) AS base,
+         (contains(lower(column_type), 'unsigned') OR contains(lower(column_type), 'zerofill')) AS widened,
+         regexp_extract(lower(trim(column_type)), '^\w+\((\d+)', 1) AS p,
+         regexp_extract(lower(trim(column_type)), '^\w+\(\d+,\s*(\d+)', 1) AS s
+  FROM catalog_columns WHERE table_schema = 'shop' AND table_name = 'payments')
+SELECT column_name,
+       CASE WHEN base = 'bigint' THEN CASE WHEN widened THEN 'decimal(20,0)' ELSE 'bigint' END
+            WHEN base IN ('int', 'mediumint') THEN CASE WHEN widened THEN 'bigint' ELSE 'int' END
+            WHEN base IN ('smallint', 'tinyint', 'year') THEN CASE WHEN widened THEN 'int' ELSE 'smallint' END
+            WHEN base = 'float' THEN CASE WHEN widened THEN 'double' ELSE 'float' END
+            WHEN base = 'double' THEN 'double'
+            WHEN base IN ('decimal', 'numeric') THEN
+              CASE WHEN coalesce(nullif(p, ''), '10')::INT <= 38
+                   THEN 'decimal(' || coalesce(nullif(p, ''), '10') || ',' || coalesce(nullif(s, ''), '0') || ')'
+                   ELSE 'string' END
+            WHEN base = 'date' THEN 'date'
+            WHEN base IN ('datetime', 'timestamp') THEN 'timestamp_ntz'
+            WHEN base IN ('binary', 'varbinary', 'tinyblob', 'blob', 'mediumblob', 'longblob', 'geometry', 'point',
+                          'linestring', 'polygon') THEN 'binary'
+            ELSE 'string' END AS data_type,
+       nullif(comment, '') AS comment,
+       (SELECT nullif(table_comment, '') FROM catalog_tables WHERE table_schema = 'shop' AND table_name = 'payments')
+         AS table_comment
+FROM c
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import types as ty
+from ferry.session import shared_dir
 
 SCHEMA, TABLE = "table_schema", "table_name"
 
@@ -204,6 +205,7 @@ def load_order(tables: DataFrame, key_usage: DataFrame, max_rounds: int = 10_000
     cycle, or reaching one, keep a NULL level. Rounds are bounded by the longest
     key path of any schema, and every round runs on all schemas at once.
     """
+    shared_dir(tables.sparkSession)
     base, edges = key_edges(tables, key_usage)
     edges = edges.checkpoint()
     # Transitive closure (schema, a, b): a reaches b.

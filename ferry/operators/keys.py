@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ferry.session import shared_dir
+
 CASCADE = "CASCADE"
 RESTRICT = "RESTRICT"
 NO_ACTION = "NO ACTION"
@@ -137,43 +139,53 @@ def cascade_delete(tables: dict[str, DataFrame], roots: dict[str, Column], keys:
     whose delete rule is in ``cascade_rules`` carries the delete to the child
     rows whose key has no NULL part and matches a reached parent. RESTRICT and NO
     ACTION keys report matching child rows as blockers; SET NULL keys report the
-    rows whose key would be cleared. The key graph is a handful of rows of
-    metadata; when it has no cycle the tables are visited once in parent-first
-    order, otherwise reached keys are grown to a fixpoint with each round
-    checkpointed.
+    rows whose key would be cleared.
+
+    The key graph is a handful of rows of metadata. Without a cycle the tables
+    are visited once, parents first; each table's reached rows are reduced to
+    the distinct key values its children refer to, and only those key sets are
+    checkpointed, so a level never recomputes the levels above it. With a cycle
+    the reached rows are grown to a fixpoint, checkpointing every round.
     """
+    shared_dir(next(iter(tables.values())).sparkSession)
     names = list(tables)
     cascading = [k for k in keys if (k.delete_rule or NO_ACTION).upper() in cascade_rules
                  and k.child in tables and k.parent in tables]
     order = _order(names, cascading)
-    reached_cond: dict[str, DataFrame] = {}
+    reached: dict[str, DataFrame] = {}
+    key_sets: dict[str, DataFrame] = {}
 
-    def reach(t: str, current: dict[str, DataFrame]) -> DataFrame:
-        edges = [(k.columns, parent_keys(current[k.parent], k.ref_columns, k.columns))
-                 for k in cascading if k.child == t and k.parent in current]
+    def reach_from(t: str, parent_keys_of) -> DataFrame:
+        edges = [(k.columns, parent_keys_of(k)) for k in cascading if k.child == t]
         marked, hit = _marked(tables[t], edges)
-        root = roots.get(t, F.lit(False))
-        return marked.filter(hit | root).select(*tables[t].columns)
+        return marked.filter(hit | roots.get(t, F.lit(False))).select(*tables[t].columns)
 
     if order is not None:
         for t in order:
-            reached_cond[t] = reach(t, reached_cond)
+            reached[t] = reach_from(t, lambda k: key_sets[k.name])
+            for k in keys:
+                if k.parent == t and k.child in tables:
+                    key_sets[k.name] = parent_keys(reached[t], k.ref_columns, k.columns).checkpoint()
     else:
         current = {t: tables[t].filter(roots.get(t, F.lit(False))).checkpoint() for t in names}
         sizes = {t: current[t].count() for t in names}
         while True:
-            nxt = {t: reach(t, current).checkpoint() for t in names}
+            snapshot = dict(current)
+            nxt = {t: reach_from(t, lambda k: parent_keys(snapshot[k.parent], k.ref_columns, k.columns))
+                   .checkpoint() for t in names}
             new_sizes = {t: nxt[t].count() for t in names}
             current = nxt
             if new_sizes == sizes:
                 break
             sizes = new_sizes
-        reached_cond = current
+        reached = current
+        for k in keys:
+            if k.parent in tables and k.child in tables:
+                key_sets[k.name] = parent_keys(reached[k.parent], k.ref_columns, k.columns).checkpoint()
 
     survivors = {}
     for t in names:
-        edges = [(k.columns, parent_keys(reached_cond[k.parent], k.ref_columns, k.columns))
-                 for k in cascading if k.child == t]
+        edges = [(k.columns, key_sets[k.name]) for k in cascading if k.child == t]
         marked, hit = _marked(tables[t], edges)
         survivors[t] = marked.filter(~(hit | roots.get(t, F.lit(False)))).select(*tables[t].columns)
 
@@ -183,13 +195,12 @@ def cascade_delete(tables: dict[str, DataFrame], roots: dict[str, Column], keys:
         rule = (k.delete_rule or NO_ACTION).upper()
         if k.child not in tables or k.parent not in tables or rule in cascade_rules:
             continue
-        pk = parent_keys(reached_cond[k.parent], k.ref_columns, k.columns)
-        rows = matching(tables[k.child], k.columns, pk)
+        rows = matching(tables[k.child], k.columns, key_sets[k.name])
         if rule in (RESTRICT, NO_ACTION):
             blockers[k.child] = rows if k.child not in blockers else blockers[k.child].unionByName(rows)
         elif rule == SET_NULL:
             nulled[k.child] = rows
-    return CascadeResult(reached_cond, survivors, blockers, nulled)
+    return CascadeResult(reached, survivors, blockers, nulled)
 
 
 def remap_keys(child: DataFrame, cols: Sequence[str], mapping: DataFrame,
@@ -228,6 +239,7 @@ def assign_identity(df: DataFrame, column: str, order: Sequence[str], partitions
     back as a small broadcast. No global window puts all rows in one task.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order) + [c for c in df.columns if c not in order and c != column]
     sort_cols = [_ref(c).asc_nulls_first() for c in keys]
