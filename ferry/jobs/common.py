@@ -41,9 +41,16 @@ def source(spark: SparkSession, folder: str) -> ParquetSource:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder; data tables are spread over all cores when the scan has few splits."""
-    df = ParquetSource(spark, folder).read(name)
-    return df if name.startswith("catalog_") or name == "load_manifest" else spread(df)
+    return ParquetSource(spark, folder).read(name)
+
+
+def wide_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table for row-heavy work (rendering, parsing, hashing every column).
+
+    Spread over all cores when the scan has fewer splits than cores; a table
+    made of many files is returned as it is.
+    """
+    return spread(table(spark, folder, name))
 
 
 def shop_specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ferry.functions import values as V
 from ferry.operators import reconcile as RC
 from ferry.jobs import duck as D
-from ferry.jobs.common import DATA_TABLES, shop_specs, table, union_all
+from ferry.jobs.common import DATA_TABLES, shop_specs, union_all, wide_table
 from ferry.session import fresh_dir
 from ferry.sources import copytext as C
 from ferry.spec import TableSpec
@@ -19,14 +19,14 @@ def write_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     """refunds written as COPY text into a fresh folder; returns the lines read back."""
     spec = shop_specs(spark, folder, ["refunds"])["refunds"]
     out = fresh_dir(spark, "copy-refunds")
-    C.write_copy_text(table(spark, folder, "refunds"), spec, out)
+    C.write_copy_text(wide_table(spark, folder, "refunds"), spec, out)
     return C.read_copy_lines(spark, out)
 
 
 def read_copy_text(spark: SparkSession, folder: str) -> DataFrame:
     """refunds exported as COPY text and loaded back into their stored types."""
     spec = shop_specs(spark, folder, ["refunds"])["refunds"]
-    src = table(spark, folder, "refunds")
+    src = wide_table(spark, folder, "refunds")
     out = fresh_dir(spark, "copy-refunds")
     C.write_copy_text(src, spec, out)
     return C.read_copy_text(spark, out, spec, stored=src.schema)
@@ -42,7 +42,7 @@ def export_tables(spark: SparkSession, folder: str, specs: dict[str, TableSpec],
     reports = []
     for name in tables:
         target = f"{out}/{name}"
-        C.write_copy_text(table(spark, folder, name), specs[name], target)
+        C.write_copy_text(wide_table(spark, folder, name), specs[name], target)
         lines = C.read_copy_lines(spark, target)
         reports.append(lines.agg(
             F.count(F.lit(1)).alias("lines"),
@@ -87,7 +87,7 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "round-trip")
     reports = []
     for name in DATA_TABLES:
-        src = table(spark, folder, name)
+        src = wide_table(spark, folder, name)
         spec = specs[name]
         target = f"{out}/{name}"
         C.write_copy_text(src, spec, target)
@@ -97,9 +97,8 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         left = comparable(src, spec)
         digests_src = left.select(RC.row_digest(C.copy_line(left, spec, conformed=True)).alias("digest"))
         digests_back = back.select(RC.row_digest(C.copy_line(back, spec, conformed=True)).alias("digest"))
-        differing = RC.multiset_surplus(digests_src, digests_back).first()["surplus"]
-        rows_back = back.count()
-        reports.append((name, rows_out, rows_back, differing))
+        diff = RC.multiset_surplus(digests_src, digests_back).first()
+        reports.append((name, rows_out, diff["right_rows"], diff["surplus"]))
     return spark.createDataFrame(
         reports, "table_name string, rows_out bigint, rows_back bigint, differing_rows bigint")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ferry.jobs import duck as D
 from ferry.jobs.common import (DATA_TABLES, JSON_TEXT_COLUMNS, SHOP, one_row, shop_specs, source, table,
-                               union_all)
+                               union_all, wide_table)
 from ferry.jobs.keys import shop_foreign_keys
 from ferry.operators import catalog as K
 from ferry.operators import checks as CH
@@ -57,7 +57,7 @@ def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
             .select("table_name").distinct().collect())
     names = [r["table_name"] for r in base if r["table_name"] in DATA_TABLES]
     items = union_all([
-        RC.payload_size(table(spark, folder, t), specs[t]).select(
+        RC.payload_size(wide_table(spark, folder, t), specs[t]).select(
             F.lit(SHOP).alias("table_schema"), F.lit(t).alias("table_name"), "row_count", "size_mb",
             F.lit("pending").alias("status"))
         for t in names
@@ -86,7 +86,7 @@ def current_load_state(spark: SparkSession, folder: str) -> DataFrame:
 def table_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Order-free content checksums of payments and target_payments."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]
-    return union_all([RC.checksum(table(spark, folder, t), spec).select(
+    return union_all([RC.checksum(wide_table(spark, folder, t), spec).select(
         F.lit(t).alias("table_name"), "rows", "checksum") for t in ("payments", "target_payments")])
 
 
@@ -222,7 +222,7 @@ def migrate_table(spark: SparkSession, folder: str) -> DataFrame:
     """payments conformed, rule breakers quarantined, the typed target read back."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]
     target = fresh_target(spark, "migrate")
-    M.migrate_table(table(spark, folder, "payments"), spec, target).collect()
+    M.migrate_table(wide_table(spark, folder, "payments"), spec, target).collect()
     return target.table("payments").read()
 
 
@@ -254,7 +254,7 @@ def minimum_migration_slice(spark: SparkSession, folder: str) -> DataFrame:
     order-free checksum of both sides.
     """
     spec = shop_specs(spark, folder, ["payments"])["payments"]
-    payments = table(spark, folder, "payments")
+    payments = wide_table(spark, folder, "payments")
     conformed = CF.conform_types(payments, spec)
     out = fresh_dir(spark, "slice")
     C.write_copy_text(conformed, spec, f"{out}/copy", conformed=True)

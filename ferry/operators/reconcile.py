@@ -57,9 +57,11 @@ def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest")
     """
     lc = left.groupBy(digest).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(digest).agg(F.count(F.lit(1)).alias("_r"))
-    return lc.join(rc, digest, "left").agg(
-        F.coalesce(F.sum(F.greatest(F.col("_l") - F.coalesce(F.col("_r"), F.lit(0)), F.lit(0))), F.lit(0))
-        .cast("bigint").alias("surplus"))
+    return lc.join(rc, digest, "full_outer").agg(
+        F.coalesce(F.sum(F.greatest(F.coalesce(F.col("_l"), F.lit(0)) - F.coalesce(F.col("_r"), F.lit(0)),
+                                    F.lit(0))), F.lit(0)).cast("bigint").alias("surplus"),
+        F.coalesce(F.sum("_l"), F.lit(0)).cast("bigint").alias("left_rows"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("right_rows"))
 
 
 def per_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
