@@ -60,7 +60,8 @@ def unescape_text(c: Column) -> Column:
         p = F.replace(p, F.lit("\\n"), F.lit("\n"))
         return F.replace(p, F.lit("\\r"), F.lit("\r"))
 
-    return F.array_join(F.transform(pieces, undo), "\\")
+    # Most fields hold no escape at all; they skip the split and join.
+    return F.when(c.contains("\\"), F.array_join(F.transform(pieces, undo), "\\")).otherwise(c)
 
 
 def mark_null(rendered: Column) -> Column:

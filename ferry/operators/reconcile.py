@@ -67,19 +67,22 @@ def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest")
 def per_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key of either side: in source, target copies, and whether any copy differs.
 
-    Values compare NULL-safe, column by column.
+    The target is first reduced to one row per key (copies, smallest and
+    largest row), combined map-side, so a key written many times costs one row
+    in the shuffle. The join with the source then yields the verdict directly:
+    a target key differs when its smallest or largest copy is not equal to the
+    source row (values compare NULL-safe). The source holds one row per key.
     """
     cols = [c for c in source.columns if c != key]
-    s = source.select(_ref(key), *[_ref(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_s"))
-    t = target.select(_ref(key), *[_ref(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_t"))
+    row = F.struct(*[_ref(c) for c in cols])
+    s = source.select(_ref(key), row.alias("_s"))
+    t = target.groupBy(_ref(key)).agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"),
+                                      F.max(row).alias("_hi"))
     joined = s.join(t, key, "full_outer")
-    same = reduce(lambda a, b: a & b, [F.col(f"_s_{c}").eqNullSafe(F.col(f"_t_{c}")) for c in cols])
-    differs = F.col("_in_s").isNotNull() & F.col("_in_t").isNotNull() & ~same
-    return joined.groupBy(key).agg(
-        F.max(F.col("_in_s").isNotNull()).alias("in_source"),
-        F.count("_in_t").alias("copies"),
-        F.max(differs).alias("changed"),
-    )
+    in_s = F.col("_s").isNotNull()
+    copies = F.coalesce(F.col("copies"), F.lit(0))
+    changed = in_s & (copies > 0) & ~(F.col("_lo").eqNullSafe(F.col("_s")) & F.col("_hi").eqNullSafe(F.col("_s")))
+    return joined.select(key, in_s.alias("in_source"), copies.alias("copies"), changed.alias("changed"))
 
 
 def key_kind(keys: DataFrame) -> Column:
