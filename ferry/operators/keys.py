@@ -232,21 +232,23 @@ def assign_identity(df: DataFrame, column: str, order: Sequence[str], partitions
     """Keep supplied ids and number the other rows densely after the high-water mark.
 
     Rows with a NULL id are range-partitioned and sorted on ``order`` (NULLs
-    first, the remaining columns breaking ties so exact repeats sit together),
-    then written once as a checkpoint. A row's number is then the count of rows
-    in earlier partitions plus its position in its own partition: a per-partition
-    count (one row per partition) and a running sum over those counts, joined
-    back as a small broadcast. No global window puts all rows in one task.
+    first), then on the remaining columns, then on their scan position, and
+    written once as a checkpoint. Exact repeats therefore sit next to each
+    other, yet a very large group of them can still be split across range
+    partitions. A row's number is the count of rows in earlier partitions plus
+    its position in its own partition: a per-partition count (one row per
+    partition) and a running sum over those counts, joined back as a small
+    broadcast. No global window puts all rows in one task.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order) + [c for c in df.columns if c not in order and c != column]
-    sort_cols = [_ref(c).asc_nulls_first() for c in keys]
+    sort_cols = [_ref(c).asc_nulls_first() for c in keys] + [F.col("_scan_pos")]
     supplied = df.filter(_ref(column).isNotNull())
     start = high_water(df, column).select("max_value")
-    pending = (df.filter(_ref(column).isNull()).repartitionByRange(n, *sort_cols)
-               .sortWithinPartitions(*sort_cols)).checkpoint()
+    pending = (df.filter(_ref(column).isNull()).withColumn("_scan_pos", F.monotonically_increasing_id())
+               .repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)).checkpoint()
     numbered = pending.withColumns({"_part": F.spark_partition_id(),
                                     "_pos": F.monotonically_increasing_id()})
     numbered = numbered.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))

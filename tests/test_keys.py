@@ -79,3 +79,16 @@ def test_high_water_of_an_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "id bigint")
     r = KY.high_water(df, "id").first()
     assert r.max_value is None and r.next_value == 1
+
+
+def test_assign_identity_splits_a_huge_group_of_copies(spark):
+    # One exact row repeated many times next to a few others.
+    rows = [("hot", None, 1)] * 3000 + [("a", None, 2), ("z", None, 3), ("b", 4, 4)]
+    df = spark.createDataFrame(rows, "ref string, id bigint, n int")
+    out = KY.assign_identity(df, "id", ["ref", "n"], partitions=6)
+    ids = sorted(r.id for r in out.filter("ref = 'hot'").collect())
+    assert ids == list(range(6, 3006))
+    assert {r.ref: r.id for r in out.filter("ref in ('a', 'z')").collect()} == {"a": 5, "z": 3006}
+    pending = (df.filter("id is null").withColumn("_s", F.monotonically_increasing_id())
+               .repartitionByRange(6, "ref", "n", "_s"))
+    assert pending.rdd.glom().map(len).max() < 3000
