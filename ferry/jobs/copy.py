@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ferry.functions import values as V
 from ferry.operators import reconcile as RC
+from ferry.plans.parallel import per_table
 from ferry.jobs import duck as D
 from ferry.jobs.common import DATA_TABLES, shop_specs, union_all, wide_table
 from ferry.session import fresh_dir
@@ -39,16 +40,15 @@ def export_tables(spark: SparkSession, folder: str, specs: dict[str, TableSpec],
     The report is computed from the written files, so it describes what a bulk
     loader will actually read.
     """
-    reports = []
-    for name in tables:
+    def export(name: str) -> DataFrame:
         target = f"{out}/{name}"
         C.write_copy_text(wide_table(spark, folder, name), specs[name], target)
-        lines = C.read_copy_lines(spark, target)
-        reports.append(lines.agg(
+        return C.read_copy_lines(spark, target).agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum(F.octet_length(C.LINE) + 1), F.lit(0)).cast("bigint").alias("bytes"),
-        ).select(F.lit(name).alias("table_name"), "lines", "bytes"))
-    return union_all(reports)
+        ).select(F.lit(name).alias("table_name"), "lines", "bytes")
+
+    return union_all(per_table(export, tables))
 
 
 def export_copy_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +85,8 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each shop table exported as COPY text and loaded back; counts rows that differ."""
     specs = shop_specs(spark, folder)
     out = fresh_dir(spark, "round-trip")
-    reports = []
-    for name in DATA_TABLES:
+
+    def round_trip(name: str) -> tuple:
         src = wide_table(spark, folder, name)
         spec = specs[name]
         target = f"{out}/{name}"
@@ -98,7 +98,9 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         digests_src = left.select(RC.row_digest(C.copy_line(left, spec, conformed=True)).alias("digest"))
         digests_back = back.select(RC.row_digest(C.copy_line(back, spec, conformed=True)).alias("digest"))
         diff = RC.multiset_surplus(digests_src, digests_back).first()
-        reports.append((name, rows_out, diff["right_rows"], diff["surplus"]))
+        return (name, rows_out, diff["right_rows"], diff["surplus"])
+
+    reports = per_table(round_trip, DATA_TABLES)
     return spark.createDataFrame(
         reports, "table_name string, rows_out bigint, rows_back bigint, differing_rows bigint")
 

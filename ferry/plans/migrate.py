@@ -18,6 +18,7 @@ from ferry.operators import checks as CH
 from ferry.operators import conform as CF
 from ferry.operators import keys as KY
 from ferry.operators import reconcile as RC
+from ferry.plans.parallel import per_table
 from ferry.plans.targets import TargetTable, ensure_namespace
 from ferry.sources import copytext as C
 from ferry.sources.tables import ParquetSource
@@ -154,26 +155,33 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
     never removed. Reruns overwrite the same tables and give the same report.
     """
     target.create()
-    reports, seeds, dup_reports = [], [], []
-    for name, spec in specs.items():
+
+    def one_table(name: str):
+        spec = specs[name]
         src = source.read_if_present(name)
         if src is None:
-            t = target.table(name)
-            write_table(t, spark.createDataFrame([], spec.conformed_schema), spec)
+            write_table(target.table(name), spark.createDataFrame([], spec.conformed_schema), spec)
             summary = (name, 0, 0, 0, "done")
         else:
             summary = tuple(migrate_table(src, spec, target).first())
         loaded = target.table(name).read()
-        for index_name, cols in unique_keys.get(name, []):
-            dup_reports.append(KY.duplicate_keys(loaded, index_name, list(cols))
-                               .withColumn("table_name", F.lit(name)))
+        dups = [KY.duplicate_keys(loaded, index_name, list(cols)).withColumn("table_name", F.lit(name))
+                for index_name, cols in unique_keys.get(name, [])]
+        table_seeds = []
         for c in spec.columns:
             if c.is_identity:
                 hw = KY.high_water(loaded, c.name).first()
-                seeds.append((name, c.name, hw["max_value"], hw["next_value"]))
-        append_manifest(target, [(spec.schema, name, next_attempt(target, spec.schema, name), summary[2],
+                table_seeds.append((name, c.name, hw["max_value"], hw["next_value"]))
+        return summary, dups, table_seeds
+
+    reports, seeds, dup_reports = [], [], []
+    for summary, dups, table_seeds in per_table(one_table, list(specs)):
+        spec = specs[summary[0]]
+        append_manifest(target, [(spec.schema, spec.name, next_attempt(target, spec.schema, spec.name), summary[2],
                                   None, "done", dt.datetime.now())])
         reports.append(summary)
+        dup_reports.extend(dups)
+        seeds.extend(table_seeds)
 
     if dup_reports:
         dups = dup_reports[0]
