@@ -16,7 +16,6 @@ from ferry.jobs.common import (DATA_TABLES, JSON_TEXT_COLUMNS, SHOP, one_row, sh
                                union_all, wide_table)
 from ferry.jobs.keys import shop_foreign_keys
 from ferry.operators import catalog as K
-from ferry.operators import checks as CH
 from ferry.operators import conform as CF
 from ferry.operators import keys as KY
 from ferry.operators import layout as LY
@@ -281,9 +280,8 @@ def load_rows_by_position(spark: SparkSession, folder: str, target_name: str, ta
     """Fill the existing target table by position from payments, then re-seed its identity."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]
     t = TargetTable(spark, target_name, target_folder)
-    M.load_by_position(table(spark, folder, "payments"), spec, t)
-    seed = KY.high_water(t.read(), t.read().columns[0])
-    seed.write.mode("overwrite").parquet(f"{target_folder}/_identity_seed")
+    identity = t.read().columns[spec.names.index(next(c.name for c in spec.columns if c.is_identity))]
+    M.load_by_position(table(spark, folder, "payments"), spec, t, identity=identity)
     return t.read()
 
 
@@ -313,14 +311,6 @@ def cluster_by_index(spark: SparkSession, folder: str) -> DataFrame:
                                           "rows bigint, files bigint, ranges_disjoint boolean")
 
 
-def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Loaded and rejected row counts of payments under the row rules."""
-    spec = shop_specs(spark, folder, ["payments"])["payments"]
-    tagged = CH.with_reasons(table(spark, folder, "payments"), spec)
-    return tagged.agg(F.count_if(F.size(CH.REASONS) == 0).alias("loaded"),
-                      F.count_if(F.size(CH.REASONS) > 0).alias("rejected"))
-
-
 COUNT_ROWS_SQL = """
 SELECT 'merchants' AS table_name, count(*) AS row_count FROM merchants
 UNION ALL SELECT 'payments', count(*) FROM payments

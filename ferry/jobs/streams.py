@@ -33,7 +33,7 @@ def stream_reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "stream-counts")
     stream = SL.table_stream(spark, folder, "payments", schema)
     SL.run(SL.running_counts(stream, spec, f"{work}/counts", f"{work}/_checkpoint"))
-    return spark.read.parquet(f"{work}/counts").select(
+    return SL.latest_counts(spark, f"{work}/counts").select(
         "table_name", F.col("loaded").cast("bigint"), F.col("rejected").cast("bigint"))
 
 

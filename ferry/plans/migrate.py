@@ -172,6 +172,7 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
             if c.is_identity:
                 hw = KY.high_water(loaded, c.name).first()
                 table_seeds.append((name, c.name, hw["max_value"], hw["next_value"]))
+                target.table(name).set_property(f"identity.{c.name}.next_value", str(hw["next_value"]))
         return summary, dups, table_seeds
 
     reports, seeds, dup_reports = [], [], []
@@ -218,6 +219,9 @@ def load_by_position(source: DataFrame, spec: TableSpec, target: TargetTable,
         return False
     rows = CF.conform_types(source, spec)
     target.append(rows)
+    if identity is not None:
+        seed = KY.high_water(target.read(), identity).first()
+        target.set_property(f"identity.{identity}.next_value", str(seed["next_value"]))
     return True
 
 

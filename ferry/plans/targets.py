@@ -95,6 +95,16 @@ class TargetTable:
             if text:
                 self.spark.sql(f"ALTER TABLE {quote(self.name)} ALTER COLUMN `{col}` COMMENT {_sql_text(text)}")
 
+    def set_property(self, key: str, value: str) -> None:
+        """Record a table property, e.g. where an identity column continues."""
+        self.spark.sql(f"ALTER TABLE {quote(self.name)} SET TBLPROPERTIES ({_sql_text(key)} = {_sql_text(value)})")
+
+    def get_property(self, key: str) -> str | None:
+        for r in self.spark.sql(f"SHOW TBLPROPERTIES {quote(self.name)}").collect():
+            if r["key"] == key:
+                return r["value"]
+        return None
+
     def table_comment(self) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(self.name)}").collect()
         for r in rows:

@@ -1,9 +1,10 @@
 """Streaming loads: tables and COPY files ingested as they arrive, restartable without loss.
 
-Progress lives in the query's checkpoint. Every micro-batch writes its accepted
-and rejected rows into folders named after the batch id, replacing whatever a
-failed earlier attempt of the same batch left there. A restart replays exactly
-the batches the checkpoint has not committed, so each row lands once.
+Progress lives in each query's checkpoint, and the rows go to Structured
+Streaming's Parquet file sink, whose own commit log lists the files of every
+finished batch. A restart replays exactly the batches not yet committed, and
+readers of the folder see only committed files, so each row lands once and
+nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -36,14 +37,15 @@ def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
             .withColumnRenamed("value", C.LINE))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+def _to_files(rows: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    return (rows.writeStream.format("parquet").option("path", folder)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All rows written by the batches of a streaming load (empty before the first)."""
+    """The committed rows of a streaming load (empty before the first batch)."""
     try:
-        return spark.read.schema(schema).parquet(folder).drop(BATCH)
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
@@ -51,37 +53,34 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 
 def load_stream(stream: DataFrame, spec: TableSpec, target: str, quarantine: str,
-                checkpoint: str) -> StreamingQuery:
-    """Conform each micro-batch; accepted rows to ``target``, rule breakers to ``quarantine``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = CH.with_reasons(batch, spec)
-        _write_batch(CF.conform_types(CH.accepted_rows(tagged), spec), target, batch_id)
-        _write_batch(CH.rejected_rows(tagged), quarantine, batch_id)
+                checkpoint: str) -> list[StreamingQuery]:
+    """Conform each micro-batch; accepted rows to ``target``, rule breakers to ``quarantine``.
 
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    Two queries over the same source, each with its own checkpoint, so either
+    can stop and resume without touching the other.
+    """
+    tagged = CH.with_reasons(stream, spec)
+    accepted = CF.conform_types(CH.accepted_rows(tagged), spec)
+    return [_to_files(accepted, target, f"{checkpoint}/target"),
+            _to_files(CH.rejected_rows(tagged), quarantine, f"{checkpoint}/quarantine")]
 
 
 def import_copy_stream(stream: DataFrame, spec: TableSpec, target: str, quarantine: str,
-                       checkpoint: str) -> StreamingQuery:
-    """Parse COPY lines of each micro-batch; readable rows to ``target``, others with their reason."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = C.parse_copy_lines(batch, spec, keep_line=True)
-        _write_batch(parsed.filter(F.col("_reason").isNull()).drop(C.LINE, "_reason"), target, batch_id)
-        _write_batch(parsed.filter(F.col("_reason").isNotNull())
-                     .select(C.LINE, F.col("_reason").alias("reason")), quarantine, batch_id)
-
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+                       checkpoint: str) -> list[StreamingQuery]:
+    """Parse COPY lines as they arrive; readable rows to ``target``, others with their reason."""
+    parsed = C.parse_copy_lines(stream, spec, keep_line=True)
+    good = parsed.filter(F.col("_reason").isNull()).drop(C.LINE, "_reason")
+    bad = parsed.filter(F.col("_reason").isNotNull()).select(C.LINE, F.col("_reason").alias("reason"))
+    return [_to_files(good, target, f"{checkpoint}/target"),
+            _to_files(bad, quarantine, f"{checkpoint}/quarantine")]
 
 
 def running_counts(stream: DataFrame, spec: TableSpec, result: str, checkpoint: str) -> StreamingQuery:
     """Running loaded and rejected counts of a table while it streams in.
 
     A stateful streaming aggregate keeps the totals in the checkpointed state
-    store; each batch replaces the small result folder with the current totals.
+    store; each batch adds the current totals under its batch id, and
+    :func:`latest_counts` reads those of the last batch.
     """
     tagged = CH.with_reasons(stream, spec)
     counts = (tagged.select(F.lit(spec.name).alias("table_name"),
@@ -90,14 +89,26 @@ def running_counts(stream: DataFrame, spec: TableSpec, result: str, checkpoint:
               .groupBy("table_name").agg(F.sum("_ok").alias("loaded"), F.sum("_bad").alias("rejected")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        batch.write.mode("append").parquet(f"{result}/{BATCH}={batch_id}")
 
     return (counts.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run(query: StreamingQuery) -> None:
-    """Run an available-now query to its end, raising its error if it failed."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def latest_counts(spark: SparkSession, result: str) -> DataFrame:
+    """The totals written by the last batch of :func:`running_counts`.
+
+    A batch replayed after a restart may have added the same totals twice, so
+    equal rows are counted once.
+    """
+    counts = spark.read.parquet(result)
+    last = counts.agg(F.max(BATCH).alias(BATCH))
+    return counts.join(last, BATCH).drop(BATCH).distinct()
+
+
+def run(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Run available-now queries to their end, raising the first error."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()

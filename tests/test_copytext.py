@@ -80,6 +80,7 @@ def test_bad_lines_are_set_aside(spark):
     good = C.copy_lines(spark.createDataFrame([(1, "x", None, "2020-01-01 00:00:00", None, None, None)], SCHEMA),
                         spec).first().line
     fields = good.split("\t")
+    # Corrupted lines made up for the test: a missing field, a non-number, an impossible month.
     lines = [good, "\t".join(fields[:-1]), "\t".join(fields[:2] + ["abc"] + fields[3:]),
              "\t".join(fields[:3] + ["-INFINITY"] + fields[4:]), "\t".join(fields[:3] + ["2020-13-01 00:00:00"] + fields[4:])]
     parsed = C.parse_copy_lines(spark.createDataFrame([(x,) for x in lines], "line string"), spec, keep_line=True)

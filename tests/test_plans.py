@@ -81,3 +81,13 @@ def test_cluster_by_index_layouts(spark, sf001):
     assert LY.cluster_by_index(df, ["sku"], "HASH", f"{base}/h", partitions=4,
                                table_name=f"{ns.namespace}.lines") == LY.BUCKETED
     assert spark.table(f"{ns.namespace}.lines").count() == df.count()
+
+
+def test_identity_is_reseeded_after_a_load_by_position(spark, sf001):
+    spec = shop_specs(spark, sf001, ["payments"])["payments"]
+    target = L.fresh_target(spark, "reseed")
+    t = M.publish_table(target, spec)
+    src = table(spark, sf001, "payments")
+    M.load_by_position(src, spec, t, identity="payment_id")
+    expected = src.agg({"payment_id": "max"}).first()[0] + 1
+    assert t.get_property("identity.payment_id.next_value") == str(expected)

@@ -13,7 +13,7 @@ def one_col(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
-# Text with every character COPY must escape, and text that looks like an escape.
+# Made-up text with every character COPY must escape, and text that looks like an escape.
 EDGE_TEXT = [None, "", "\\N", "\\n", "trailing\\", "a\tb", "a\nb", "a\rb", "nul\u0000here", "emoji \U0001F600",
              "\\\\n", "\\\t", "mixed \\ \t \n \r \u0000 end"]
 
