@@ -192,16 +192,20 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
     seed_schema = "table_name string, column_name string, max_value bigint, next_value bigint"
     target.table("_identity_seeds").replace(spark.createDataFrame(seeds, seed_schema))
 
-    fk_rows = []
-    for fk in foreign_keys:
-        if fk.child not in specs or fk.parent not in specs:
-            continue
-        n = KY.orphans(target.table(fk.child).read(), fk.columns,
-                       target.table(fk.parent).read(), fk.ref_columns).count()
-        fk_rows.append((fk.child, fk.name, fk.parent, n, fk.update_rule, fk.delete_rule, n == 0))
-    target.table("_foreign_key_report").replace(spark.createDataFrame(
-        fk_rows, "table_name string, constraint_name string, ref_table string, orphan_rows bigint, "
-                 "update_rule string, delete_rule string, created boolean"))
+    fk_counts = [
+        KY.orphans(target.table(fk.child).read(), fk.columns, target.table(fk.parent).read(), fk.ref_columns)
+        .agg(F.count(F.lit(1)).alias("orphan_rows"))
+        .select(F.lit(fk.child).alias("table_name"), F.lit(fk.name).alias("constraint_name"),
+                F.lit(fk.parent).alias("ref_table"), "orphan_rows",
+                F.lit(fk.update_rule).cast("string").alias("update_rule"),
+                F.lit(fk.delete_rule).cast("string").alias("delete_rule"))
+        for fk in foreign_keys if fk.child in specs and fk.parent in specs
+    ]
+    if fk_counts:
+        report = fk_counts[0]
+        for other in fk_counts[1:]:
+            report = report.unionByName(other)
+        target.table("_foreign_key_report").replace(report.withColumn("created", F.col("orphan_rows") == 0))
     if views:
         target.table("_view_report").replace(create_views(target, views))
     return spark.createDataFrame(reports, REPORT_SCHEMA)
