@@ -56,7 +56,6 @@ INTEGER_TYPES = ("year", "tinyint", "smallint", "mediumint", "int", "bigint")
 FLOAT_TYPES = ("float", "double")
 DECIMAL_TYPES = ("numeric", "decimal")
 LENGTH_TYPES = ("char", "varchar")
-DATE_TYPES = ("date", "datetime", "timestamp")
 BINARY_TYPES = ("binary", "varbinary", "tinyblob", "mediumblob", "longblob", "blob")
 GEOMETRY_TYPES = (
     "geometry", "point", "linestring", "polygon",

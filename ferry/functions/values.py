@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # appears in a COPY field (two backslashes, then x), and the infinite date.
 NULL_MARK = "\\N"
 HEX_PREFIX_FIELD = "\\\\x"
-HEX_PREFIX_TEXT = "\\x"
 NEG_INFINITY = "-INFINITY"
 
 # Where zero dates land in typed targets: the smallest date, which keeps the

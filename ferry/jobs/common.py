@@ -32,8 +32,6 @@ DECLARED_FOREIGN_KEYS = (
     ("shop", "payments", "payments_merchant_id_foreign", ("merchant_id",), "merchants", ("merchant_id",)),
 )
 
-CATALOG_TABLES = ("catalog_tables", "catalog_columns", "catalog_indexes",
-                  "catalog_key_usage", "catalog_key_rules")
 
 
 def source(spark: SparkSession, folder: str) -> ParquetSource:
@@ -66,7 +64,3 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
     return spark.createDataFrame([values], schema)
-
-
-def lit_table(name: str):
-    return F.lit(name).alias("table_name")
