@@ -96,6 +96,11 @@ def tenant_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return K.schema_drift(table(spark, folder, "catalog_columns"), TENANT_PREFIXES)
 
 
+def check_default_literals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared default of every schema, its kind, and whether it reads into its column."""
+    return K.default_literals(table(spark, folder, "catalog_columns"))
+
+
 def load_order(spark: SparkSession, folder: str) -> DataFrame:
     """Parent-first load levels per schema, with tables on key cycles flagged."""
     return K.load_order(table(spark, folder, "catalog_tables"), table(spark, folder, "catalog_key_usage"))

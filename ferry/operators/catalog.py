@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions import types as ty
+from ferry.functions import values as V
 from ferry.session import shared_dir
 
 SCHEMA, TABLE = "table_schema", "table_name"
@@ -265,3 +266,79 @@ def migration_plan(tables: DataFrame, columns: DataFrame, key_usage: DataFrame)
                    F.coalesce("cyclic_tables", F.lit(0)).cast("bigint").alias("cyclic_tables"),
                    F.col("max_level").cast("int").alias("max_level")))
     return out.withColumn("ready", (F.col("unknown_types") == 0) & (F.col("cyclic_tables") == 0))
+
+
+# Integer target ranges, by target type name (bigint unsigned widens to 20 digits).
+INTEGER_RANGES = {"smallint": (-32768, 32767), "int": (-2147483648, 2147483647),
+                  "bigint": (-9223372036854775808, 9223372036854775807)}
+UNSIGNED_BIGINT_MAX = 18446744073709551615
+
+CLOCK_DEFAULT = r"^(CURRENT_TIMESTAMP|NOW|LOCALTIMESTAMP|UTC_TIMESTAMP|CURRENT_DATE|CURDATE)(\(\d*\))?$"
+BIT_DEFAULT = r"^[bB]'[01]+'$"
+HEX_DEFAULT = r"^0[xX][0-9A-Fa-f]+$"
+
+
+def _dec(v: int) -> Column:
+    return F.lit(str(v)).cast("decimal(38,0)")
+
+
+def _integer_fits(text: Column, target: Column, base: Column, widened: Column) -> Column:
+    value = text.try_cast("decimal(38,0)")
+    unsigned_big = (base == "bigint") & widened
+    fits = F.lit(False)
+    for name, (lo, hi) in INTEGER_RANGES.items():
+        fits = fits | ((target == name) & ~unsigned_big & value.between(_dec(lo), _dec(hi)))
+    fits = fits | (unsigned_big & value.between(_dec(0), _dec(UNSIGNED_BIGINT_MAX)))
+    return text.rlike(r"^-?\d+$") & fits
+
+
+def default_literals(columns: DataFrame) -> DataFrame:
+    """Every declared column default, what kind of literal it is, and whether it reads into the column.
+
+    Kinds: ``null``, ``clock`` (CURRENT_TIMESTAMP and friends), ``bit`` (b'101'),
+    ``hex`` (0x00FF), ``zero_date`` and ``literal``. ``readable`` is NULL for a
+    column whose type the map does not know.
+    """
+    rows = ty.map_types(columns.filter(F.col("column_default").isNotNull())).withColumns({
+        "_d": F.trim(F.col("column_default")),
+        "_widened": ty.is_widened(F.col("column_type")),
+        "_width": ty.width_part(F.col("column_type")),
+    })
+    d, base, target = F.col("_d"), F.col("base_type"), F.col("target_type")
+    n = F.regexp_extract(F.col("_width"), r"^\((\d+)", 1).try_cast("int")
+    scale = F.coalesce(F.regexp_extract(F.col("_width"), r"^\(\d+,\s*(\d+)", 1).try_cast("int"), F.lit(0))
+    kind = (F.when(F.upper(d) == "NULL", F.lit("null"))
+            .when(F.upper(d).rlike(CLOCK_DEFAULT), F.lit("clock"))
+            .when(d.rlike(BIT_DEFAULT), F.lit("bit"))
+            .when(d.rlike(HEX_DEFAULT), F.lit("hex"))
+            .when(V.is_all_zero_date(d), F.lit("zero_date"))
+            .otherwise(F.lit("literal")))
+    integer = base.isin(*ty.INTEGER_TYPES)
+    dates = base.isin("date", "datetime", "timestamp")
+    bits = F.regexp_extract(d, r"'([01]+)'", 1)
+    int_part = F.regexp_extract(d, r"^-?(\d*)", 1)
+    literal_ok = (
+        F.when(integer, _integer_fits(d, target, base, F.col("_widened")))
+        .when(base.isin(*ty.DECIMAL_TYPES),
+              d.rlike(r"^-?\d+(\.\d+)?$") & (F.length(F.ltrim(int_part, F.lit("0")))
+                                             <= F.coalesce(n, F.lit(10)) - scale))
+        .when(base.isin(*ty.FLOAT_TYPES), d.try_cast("double").isNotNull())
+        .when(base == "date", V.valid_date_text(d))
+        .when(base.isin("datetime", "timestamp"), V.valid_datetime_text(d))
+        .when(base.isin("enum", "set"), F.array_contains(ty.enum_labels(F.col("column_type")), d))
+        .when(base.isin(*ty.LENGTH_TYPES), F.char_length(d) <= F.greatest(F.coalesce(n, F.lit(1)), F.lit(1)))
+        .when(base == "json", V.is_json_document(d))
+        .when(base == "bit", F.lit(False))
+        .otherwise(F.lit(True))
+    )
+    readable = (
+        F.when(~F.col("known"), F.lit(None).cast("boolean"))
+        .when(kind == "null", F.col("is_nullable") != "NO")
+        .when(kind == "clock", dates)
+        .when(kind == "zero_date", dates | (~integer & literal_ok))
+        .when(kind == "bit", (base == "bit") & (F.length(bits) <= F.coalesce(n, F.lit(1))) | integer)
+        .when(kind == "hex", base.isin(*ty.BINARY_TYPES) | (base == "bit") | integer)
+        .otherwise(literal_ok)
+    )
+    return rows.select("table_schema", "table_name", "column_name", "column_default", "base_type",
+                       kind.alias("kind"), readable.alias("readable"))

@@ -61,3 +61,30 @@ def test_schema_drift_tie_goes_to_smallest(spark):
        "is_nullable string, column_default string, extra string, comment string")
     r = K.schema_drift(cols, ("tenant_", "Tenant_")).first()
     assert (r.schemas, r.declarations, r.most_common) == (4, 2, "bigint(20)")
+
+
+def test_default_literals(spark):
+    decls = [
+        ("a", "int(11)", "0", "NO", True), ("b", "tinyint(4)", "40000", "NO", False),
+        ("c", "int(10) unsigned", "4294967295", "NO", True), ("d", "bigint(20) unsigned", "18446744073709551615", "NO", True),
+        ("e", "decimal(4,2)", "12.50", "NO", True), ("f", "decimal(4,2)", "123.5", "NO", False),
+        ("g", "datetime", "CURRENT_TIMESTAMP", "NO", True), ("h", "varchar(8)", "CURRENT_TIMESTAMP", "NO", False),
+        ("i", "datetime", "0000-00-00 00:00:00", "NO", True), ("j", "bit(3)", "b'101'", "NO", True),
+        ("k", "bit(2)", "b'101'", "NO", False), ("l", "varbinary(4)", "0x00FF", "YES", True),
+        ("m", "text", "NULL", "YES", True), ("n", "int(11)", "NULL", "NO", False),
+        ("o", "enum('a','b')", "b", "NO", True), ("p", "enum('a','b')", "c", "NO", False),
+        ("q", "char(2)", "abc", "NO", False), ("r", "date", "2020-02-30", "NO", False),
+        ("s", "vector(3)", "0", "NO", None), ("u", "varchar(32)", "0000-00-00 00:00:00", "NO", True),
+        ("v", "int(11)", "0000-00-00", "NO", False), ("t", "int(11)", None, "YES", None),
+    ]
+    rows = [("s", "t", i + 1, name, decl, nullable, default, "", "")
+            for i, (name, decl, default, nullable, _) in enumerate(decls)]
+    cols = spark.createDataFrame(rows, "table_schema string, table_name string, position int, column_name string, "
+                                       "column_type string, is_nullable string, column_default string, "
+                                       "extra string, comment string")
+    got = {r.column_name: r for r in K.default_literals(cols).collect()}
+    assert "t" not in got
+    for name, _, _, _, expected in decls[:-1]:
+        assert got[name].readable == expected, name
+    assert got["g"].kind == "clock" and got["i"].kind == "zero_date" and got["j"].kind == "bit"
+    assert got["l"].kind == "hex" and got["m"].kind == "null" and got["a"].kind == "literal"
