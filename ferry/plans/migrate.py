@@ -8,6 +8,7 @@ stay on the executors.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -233,24 +234,36 @@ def import_copy_text(spark: SparkSession, lines: DataFrame, spec: TableSpec, tar
     """Load COPY lines into the typed table; set aside lines that do not parse.
 
     A line is rejected when its field count is wrong or a field does not read
-    into its column type. Loaded rows go to the table ``spec.name``, rejected
-    lines with their reason to its quarantine.
+    into its column type. Every line is parsed once: loaded rows and rejected
+    lines (with their reason) are written by one job, split by an ``accepted``
+    partition, and the table ``spec.name`` and its ``__rejected_lines`` table
+    are pointed at the two partitions.
     """
     target.create()
-    parsed = C.parse_copy_lines(lines, spec, keep_line=True)
-    table = target.table(spec.name)
-    write_table(table, parsed.filter(F.col("_reason").isNull()).drop(C.LINE, "_reason"), spec)
-    quarantine = target.table(f"{spec.name}__rejected_lines")
-    bad = parsed.filter(F.col("_reason").isNotNull()).select(C.LINE, F.col("_reason").alias("reason"))
-    if quarantine.exists():
-        quarantine.replace(bad)
-    else:
-        quarantine.create(bad)
-    read = lines.agg(F.count(F.lit(1)).alias("lines_read"))
-    loaded = table.read().agg(F.count(F.lit(1)).alias("rows_loaded"))
-    rejected = quarantine.read().agg(F.count(F.lit(1)).alias("rows_rejected"))
-    return read.crossJoin(loaded).crossJoin(rejected).select(
-        F.lit(spec.name).alias("table_name"), "lines_read", "rows_loaded", "rows_rejected")
+    parsed = C.parse_copy_lines(lines, spec, keep_line=True).select(
+        *spec.names, C.LINE, F.col("_reason").alias("reason"), F.col("_reason").isNull().alias("accepted"))
+    staged = f"{target.folder}/{spec.name}__import/v-{uuid.uuid4().hex[:12]}"
+    parsed.write.partitionBy("accepted").parquet(staged)
+    rejects_schema = T.StructType([T.StructField(C.LINE, T.StringType()), T.StructField("reason", T.StringType())])
+    outcomes = ((spec.name, "true", spec.conformed_schema),
+                (f"{spec.name}__rejected_lines", "false", rejects_schema))
+    for name, flag, schema in outcomes:
+        path = f"{staged}/accepted={flag}"
+        if not _has_files(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+        target.table(name).point_at(path, schema)
+    counts = spark.read.parquet(staged).agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("accepted")).alias("rows_loaded"),
+        F.count_if(~F.col("accepted")).alias("rows_rejected"))
+    return counts.select(F.lit(spec.name).alias("table_name"), "lines_read", "rows_loaded", "rows_rejected")
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:  # a partition with no rows was never written
+        return False
 
 
 def resume_load(spark: SparkSession, source: ParquetSource, specs: dict[str, TableSpec], target: Target,

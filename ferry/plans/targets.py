@@ -72,6 +72,14 @@ class TargetTable:
         self.spark.catalog.createTable(self.name, path=path, source="parquet", description=comment or None)
         return True
 
+    def point_at(self, path: str, schema: T.StructType) -> None:
+        """Make the Parquet files under ``path`` (read with ``schema``) the table's rows."""
+        if self.exists():
+            self.spark.sql(f"ALTER TABLE {quote(self.name)} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spark.catalog.createTable(self.name, path=path, source="parquet", schema=schema)
+
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the table's rows: written to a new version, then swapped in."""
         if not self.exists():

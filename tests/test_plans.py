@@ -91,3 +91,23 @@ def test_identity_is_reseeded_after_a_load_by_position(spark, sf001):
     M.load_by_position(src, spec, t, identity="payment_id")
     expected = src.agg({"payment_id": "max"}).first()[0] + 1
     assert t.get_property("identity.payment_id.next_value") == str(expected)
+
+
+def test_import_copy_text_writes_target_and_rejects_in_one_pass(spark, sf001):
+    from pyspark.sql import functions as F
+    from ferry.sources import copytext as C
+    spec = shop_specs(spark, sf001, ["payments"])["payments"]
+    lines = C.copy_lines(table(spark, sf001, "payments"), spec)
+    # Two corrupted lines made up for the test.
+    bad = spark.createDataFrame([("1\tnot enough fields",), ("x" * 5,)], "line string")
+    target = L.fresh_target(spark, "import_pass")
+    r = M.import_copy_text(spark, lines.unionByName(bad), spec, target).first()
+    loaded = target.table("payments").read()
+    rejected = target.table("payments__rejected_lines").read()
+    assert loaded.columns == spec.names and rejected.columns == ["line", "reason"]
+    assert (loaded.count(), rejected.count()) == (r.rows_loaded, r.rows_rejected)
+    assert rejected.filter(F.col("line").startswith("1\tnot")).count() == 1
+    clean = L.fresh_target(spark, "import_clean")
+    good = lines.filter(~F.col("line").contains("-00 ") & ~F.col("line").rlike("-00\t|-00$"))
+    r2 = M.import_copy_text(spark, good, spec, clean).first()
+    assert clean.table("payments__rejected_lines").read().count() == r2.rows_rejected
