@@ -80,31 +80,49 @@ def write_table(t: TargetTable, rows: DataFrame, spec: TableSpec) -> None:
         t.set_comments(spec.comment or None, column_comments(spec))
 
 
+RAW_PREFIX = "raw_"
+
+
 def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
                   quarantine_name: str | None = None) -> DataFrame:
     """Conform one table, load the rows that break no row rule, quarantine the rest.
 
-    The target table holds the accepted rows in their conformed types; the
-    quarantine holds rejected rows as read, with their ``reasons``. Returns one
+    The source is read once and written once: each row carries either its
+    conformed values (accepted) or its values as read, under a ``raw_`` prefix,
+    with its ``reasons`` (rejected), split by an ``accepted`` partition. The
+    target table and the quarantine point at the two partitions. Returns one
     report row, counted from what was written.
     """
     target.create()
     tagged = CH.with_reasons(source, spec)
-    accepted = CF.conform_types(CH.accepted_rows(tagged), spec)
-    table = target.table(spec.name)
-    write_table(table, accepted, spec)
-    quarantine = target.table(quarantine_name or f"{spec.name}__quarantine")
-    if quarantine.exists():
-        quarantine.replace(CH.rejected_rows(tagged))
-    else:
-        quarantine.create(CH.rejected_rows(tagged))
-    # Every source row is either accepted or rejected, so the source count is their sum.
-    loaded = table.read().agg(F.count(F.lit(1)).alias("loaded_rows"))
-    rejected = quarantine.read().agg(F.count(F.lit(1)).alias("rejected_rows"))
-    return (loaded.crossJoin(rejected)
-            .select(F.lit(spec.name).alias("table_name"),
-                    (F.col("loaded_rows") + F.col("rejected_rows")).alias("source_rows"),
-                    "loaded_rows", "rejected_rows", F.lit("done").alias("status")))
+    accepted = F.size(F.col(CH.REASONS)) == 0
+    stored = {f.name: f.dataType for f in tagged.schema.fields}
+    rows = tagged.select(
+        *[F.when(accepted, CF.conform_column(F.col(f"`{c.name}`"), c, stored[c.name])).alias(c.name)
+          for c in spec.columns],
+        *[F.when(~accepted, F.col(f"`{c}`")).alias(RAW_PREFIX + c) for c in source.columns],
+        F.when(~accepted, F.col(CH.REASONS)).alias(CH.REASONS),
+        accepted.alias("accepted"),
+    )
+    staged = f"{target.folder}/{spec.name}__load/v-{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy("accepted").parquet(staged)
+    raw_schema = T.StructType([T.StructField(RAW_PREFIX + f.name, f.dataType) for f in source.schema.fields]
+                              + [T.StructField(CH.REASONS, T.ArrayType(T.StringType()))])
+    outcomes = ((target.table(spec.name), "true", spec.conformed_schema),
+                (target.table(quarantine_name or f"{spec.name}__quarantine"), "false", raw_schema))
+    for table, flag, schema in outcomes:
+        path = f"{staged}/accepted={flag}"
+        if not _has_files(target.spark, path):
+            target.spark.createDataFrame([], schema).write.parquet(path)
+        created = not table.exists()
+        table.point_at(path, schema)
+        if created and flag == "true":
+            table.set_comments(spec.comment or None, column_comments(spec))
+    counts = target.spark.read.parquet(staged).agg(
+        F.count(F.lit(1)).alias("source_rows"), F.count_if(F.col("accepted")).alias("loaded_rows"),
+        F.count_if(~F.col("accepted")).alias("rejected_rows"))
+    return counts.select(F.lit(spec.name).alias("table_name"), "source_rows", "loaded_rows", "rejected_rows",
+                         F.lit("done").alias("status"))
 
 
 def append_manifest(target: Target, rows: list[tuple]) -> None:

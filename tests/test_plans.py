@@ -19,6 +19,10 @@ def test_migrate_database_twice_gives_same_report(spark, sf001):
     assert rows_first == {t: target.table(t).read().count() for t in DATA_TABLES}
     for r in first:
         assert r.loaded_rows + r.rejected_rows == r.source_rows == table(spark, sf001, r.table_name).count()
+    quarantine = target.table("payments__quarantine").read()
+    assert quarantine.columns == ["raw_" + c for c in table(spark, sf001, "payments").columns] + ["reasons"]
+    assert quarantine.filter("size(reasons) = 0").count() == 0
+    assert target.table("payments").read().columns == specs["payments"].names
 
 
 def test_resume_twice_changes_nothing(spark, sf001):
