@@ -12,12 +12,12 @@ from ferry.streaming import loads as SL
 
 
 def stream_payments_into(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Load payments as a stream into ``work/target`` (quarantine beside it); rerunnable."""
+    """Load payments as a stream into ``work/rows`` (accepted and quarantined, by partition); rerunnable."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]
     schema = table(spark, folder, "payments").schema
     stream = SL.table_stream(spark, folder, "payments", schema)
-    SL.run(SL.load_stream(stream, spec, f"{work}/target", f"{work}/quarantine", f"{work}/_checkpoint"))
-    return SL.read_batches(spark, f"{work}/target", spec.conformed_schema)
+    SL.run(SL.load_stream(stream, spec, f"{work}/rows", f"{work}/_checkpoint"))
+    return SL.read_outcome(spark, f"{work}/rows", spec.conformed_schema, accepted=True)
 
 
 def stream_load_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +41,8 @@ def import_copy_folder(spark: SparkSession, folder: str, incoming: str, work: st
     """Ingest the COPY files of payments that have arrived in ``incoming``; rerunnable."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]
     stream = SL.text_stream(spark, incoming)
-    SL.run(SL.import_copy_stream(stream, spec, f"{work}/target", f"{work}/rejected", f"{work}/_checkpoint"))
-    return SL.read_batches(spark, f"{work}/target", spec.conformed_schema)
+    SL.run(SL.import_copy_stream(stream, spec, f"{work}/rows", f"{work}/_checkpoint"))
+    return SL.read_outcome(spark, f"{work}/rows", spec.conformed_schema, accepted=True)
 
 
 

@@ -1,6 +1,6 @@
 """Streaming loads: tables and COPY files ingested as they arrive, restartable without loss.
 
-Progress lives in each query's checkpoint, and the rows go to Structured
+Progress lives in the query's checkpoint, and the rows go to Structured
 Streaming's Parquet file sink, whose own commit log lists the files of every
 finished batch. A restart replays exactly the batches not yet committed, and
 readers of the folder see only committed files, so each row lands once and
@@ -20,6 +20,8 @@ from ferry.operators import conform as CF
 from ferry.sources import copytext as C
 from ferry.spec import TableSpec
 
+RAW_PREFIX = "raw_"
+
 BATCH = "batch"
 
 
@@ -37,42 +39,59 @@ def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
             .withColumnRenamed("value", C.LINE))
 
 
+ACCEPTED = "accepted"
+
+
 def _to_files(rows: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
-    return (rows.writeStream.format("parquet").option("path", folder)
+    return (rows.writeStream.format("parquet").option("path", folder).partitionBy(ACCEPTED)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of a streaming load (empty before the first batch)."""
+def read_outcome(spark: SparkSession, folder: str, schema: T.StructType, accepted: bool) -> DataFrame:
+    """The committed accepted (or rejected) rows of a streaming load; empty before the first batch."""
     try:
-        return spark.read.schema(schema).parquet(folder)
+        rows = spark.read.parquet(folder)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
         raise
+    return rows.filter(F.col(ACCEPTED) == accepted).select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
-def load_stream(stream: DataFrame, spec: TableSpec, target: str, quarantine: str,
-                checkpoint: str) -> list[StreamingQuery]:
-    """Conform each micro-batch; accepted rows to ``target``, rule breakers to ``quarantine``.
+def load_stream(stream: DataFrame, spec: TableSpec, folder: str, checkpoint: str) -> StreamingQuery:
+    """Conform each micro-batch and write accepted and rejected rows in one pass.
 
-    Two queries over the same source, each with its own checkpoint, so either
-    can stop and resume without touching the other.
+    Accepted rows carry their conformed values, rejected rows their values as
+    read (under ``raw_``) and their reasons, split by an ``accepted`` partition
+    of one file sink.
     """
     tagged = CH.with_reasons(stream, spec)
-    accepted = CF.conform_types(CH.accepted_rows(tagged), spec)
-    return [_to_files(accepted, target, f"{checkpoint}/target"),
-            _to_files(CH.rejected_rows(tagged), quarantine, f"{checkpoint}/quarantine")]
-
-
-def import_copy_stream(stream: DataFrame, spec: TableSpec, target: str, quarantine: str,
-                       checkpoint: str) -> list[StreamingQuery]:
-    """Parse COPY lines as they arrive; readable rows to ``target``, others with their reason."""
-    parsed = C.parse_copy_lines(stream, spec, keep_line=True)
-    good = parsed.filter(F.col("_reason").isNull()).drop(C.LINE, "_reason")
-    bad = parsed.filter(F.col("_reason").isNotNull()).select(C.LINE, F.col("_reason").alias("reason"))
-    return [_to_files(good, target, f"{checkpoint}/target"),
-            _to_files(bad, quarantine, f"{checkpoint}/quarantine")]
+    ok = F.size(F.col(CH.REASONS)) == 0
+    stored = {f.name: f.dataType for f in stream.schema.fields}
+    rows = tagged.select(
+        *[F.when(ok, CF.conform_column(F.col(f"`{c.name}`"), c, stored[c.name])).alias(c.name)
+          for c in spec.columns],
+        *[F.when(~ok, F.col(f"`{c}`")).alias(RAW_PREFIX + c) for c in stream.columns],
+        F.when(~ok, F.col(CH.REASONS)).alias(CH.REASONS),
+        ok.alias(ACCEPTED),
+    )
+    return _to_files(rows, folder, checkpoint)
+
+
+def import_copy_stream(stream: DataFrame, spec: TableSpec, folder: str, checkpoint: str) -> StreamingQuery:
+    """Parse COPY lines as they arrive, once; readable rows and rejected lines split by ``accepted``."""
+    parsed = C.parse_copy_lines(stream, spec, keep_line=True).select(
+        *spec.names, C.LINE, F.col("_reason").alias("reason"), F.col("_reason").isNull().alias(ACCEPTED))
+    return _to_files(parsed, folder, checkpoint)
+
+
+def rejected_schema(source: T.StructType) -> T.StructType:
+    """Columns of the rejected rows of :func:`load_stream`."""
+    return T.StructType([T.StructField(RAW_PREFIX + f.name, f.dataType) for f in source.fields]
+                        + [T.StructField(CH.REASONS, T.ArrayType(T.StringType()))])
+
+
+REJECTED_LINES = T.StructType([T.StructField(C.LINE, T.StringType()), T.StructField("reason", T.StringType())])
 
 
 def running_counts(stream: DataFrame, spec: TableSpec, result: str, checkpoint: str) -> StreamingQuery:

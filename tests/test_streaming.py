@@ -22,13 +22,13 @@ def test_copy_files_arriving_one_by_one(spark, sf001):
     expected = payments.count()
     for i, part in enumerate(parts):
         spark.read.text(part).write.text(os.path.join(incoming, f"file-{i}"))
-        SL.run(SL.import_copy_stream(SL.text_stream(spark, incoming), spec, f"{work}/t", f"{work}/q", f"{work}/cp"))
+        SL.run(SL.import_copy_stream(SL.text_stream(spark, incoming), spec, f"{work}/rows", f"{work}/cp"))
         # A restart with nothing new changes nothing.
-        SL.run(SL.import_copy_stream(SL.text_stream(spark, incoming), spec, f"{work}/t", f"{work}/q", f"{work}/cp"))
-    loaded = SL.read_batches(spark, f"{work}/t", spec.conformed_schema).count()
-    rejected = spark.read.parquet(f"{work}/q").count()
-    assert loaded + rejected == expected
-    assert loaded == SL.read_batches(spark, f"{work}/t", spec.conformed_schema).select("payment_id").distinct().count()
+        SL.run(SL.import_copy_stream(SL.text_stream(spark, incoming), spec, f"{work}/rows", f"{work}/cp"))
+    loaded = SL.read_outcome(spark, f"{work}/rows", spec.conformed_schema, accepted=True)
+    rejected = SL.read_outcome(spark, f"{work}/rows", SL.REJECTED_LINES, accepted=False).count()
+    assert loaded.count() + rejected == expected
+    assert loaded.count() == loaded.select("payment_id").distinct().count()
 
 
 def test_table_stream_restart_is_exactly_once(spark, sf001):
@@ -36,7 +36,8 @@ def test_table_stream_restart_is_exactly_once(spark, sf001):
     schema = table(spark, sf001, "payments").schema
     work = tempfile.mkdtemp(prefix="stream-")
     for _ in range(2):
-        SL.run(SL.load_stream(SL.table_stream(spark, sf001, "payments", schema), spec,
-                              f"{work}/t", f"{work}/q", f"{work}/cp"))
-    loaded = SL.read_batches(spark, f"{work}/t", spec.conformed_schema)
-    assert loaded.count() + spark.read.parquet(f"{work}/q").count() == table(spark, sf001, "payments").count()
+        SL.run(SL.load_stream(SL.table_stream(spark, sf001, "payments", schema), spec, f"{work}/rows", f"{work}/cp"))
+    loaded = SL.read_outcome(spark, f"{work}/rows", spec.conformed_schema, accepted=True)
+    rejected = SL.read_outcome(spark, f"{work}/rows", SL.rejected_schema(schema), accepted=False)
+    assert loaded.count() + rejected.count() == table(spark, sf001, "payments").count()
+    assert rejected.filter("size(reasons) = 0").count() == 0
