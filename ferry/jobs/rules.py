@@ -11,7 +11,8 @@ from ferry.operators import catalog as K
 from ferry.operators import checks as CH
 from ferry.operators import conform as CF
 from ferry.operators import keys as KY
-from ferry.session import fresh_dir
+from ferry.plans import migrate as M
+from ferry.session import fresh_dir, fresh_namespace
 from ferry.sources.tables import scan_table as scan
 
 
@@ -78,11 +79,10 @@ def violation_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """merchants split into loaded rows and a quarantine with reasons; returns the quarantine."""
     spec = shop_specs(spark, folder, ["merchants"])["merchants"]
-    tagged = CH.with_reasons(table(spark, folder, "merchants"), spec)
-    out = fresh_dir(spark, "quarantine-merchants")
-    CF.conform_types(CH.accepted_rows(tagged), spec).write.parquet(f"{out}/target")
-    CH.rejected_rows(tagged).write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("merchant_id", CH.REASONS)
+    target = M.Target(spark, fresh_namespace("quarantine"), fresh_dir(spark, "quarantine"))
+    M.migrate_table(table(spark, folder, "merchants"), spec, target).collect()
+    return target.table("merchants__quarantine").read().select(
+        F.col(M.RAW_PREFIX + "merchant_id").alias("merchant_id"), CH.REASONS)
 
 
 def table_rules(df: DataFrame, spec, indexes: DataFrame) -> DataFrame:
