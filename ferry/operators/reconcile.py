@@ -1,7 +1,7 @@
 """Compare, checksum, de-duplicate and merge source and target tables by key.
 
 Source and target are joined once on the key (a shuffle of both sides on the
-key); every per-key verdict and every count is an aggregate over that one join,
+key); every per-key result and every count is an aggregate over that one join,
 which Spark runs without a second shuffle because the join output is already
 partitioned by the key.
 """
@@ -69,7 +69,7 @@ def per_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
     The target is first reduced to one row per key (copies, smallest and
     largest row), combined map-side, so a key written many times costs one row
-    in the shuffle. The join with the source then yields the verdict directly:
+    in the shuffle. The join with the source then yields the result directly:
     a target key differs when its smallest or largest copy is not equal to the
     source row (values compare NULL-safe). The source holds one row per key.
     """

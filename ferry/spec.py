@@ -129,7 +129,7 @@ def catalog_specs(columns: DataFrame, schema: str, tables: list[str] | None = No
                   table_comments: DataFrame | None = None) -> dict[str, TableSpec]:
     """Specs of the tables of ``schema`` (all, or those named), from catalog rows.
 
-    Only the declarations of the chosen tables reach the driver: a few rows per
+    Only the declarations of the chosen tables reach the Spark driver: a few rows per
     column, whatever the size of the data.
     """
     rows = columns.filter(F.col("table_schema") == schema)
