@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ferry.operators import checks as CH
 from ferry.operators import conform as CF
@@ -277,10 +278,11 @@ def import_copy_text(spark: SparkSession, lines: DataFrame, spec: TableSpec, tar
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a partition folder was written (a partition with no rows never is)."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:  # a partition with no rows was never written
+    except AnalysisException:
         return False
 
 

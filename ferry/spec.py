@@ -145,8 +145,10 @@ def catalog_specs(columns: DataFrame, schema: str, tables: list[str] | None = No
     ).dropDuplicates(["table_name", "position"])
     comments: dict[str, str] = {}
     if table_comments is not None:
-        for r in (table_comments.filter(F.col("table_schema") == schema)
-                  .select("table_name", "table_comment").collect()):
+        chosen = table_comments.filter(F.col("table_schema") == schema)
+        if tables is not None:
+            chosen = chosen.filter(F.col("table_name").isin(tables))
+        for r in chosen.select("table_name", "table_comment").collect():
             comments[r["table_name"]] = r["table_comment"] or ""
     by_table: dict[str, list[ColumnSpec]] = {}
     for r in mapped.collect():
