@@ -263,7 +263,10 @@ def minimum_migration_slice(spark: SparkSession, folder: str) -> DataFrame:
     dup = KY.duplicate_keys(loaded, "PRIMARY", ["payment_id"]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
     orph = KY.orphans(loaded, ["merchant_id"], table(spark, folder, "merchants"), ["merchant_id"]).agg(
         F.count(F.lit(1)).alias("orphan_rows"))
-    a = RC.checksum(conformed, spec).select(F.col("rows").alias("source_rows"), F.col("checksum").alias("_a"))
+    # The written lines are the canonical text of the conformed rows, so they are checksummed as they are.
+    a = C.read_copy_lines(spark, f"{out}/copy").agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.coalesce(F.sum(RC.row_hash(F.col(C.LINE))), F.lit(0)).cast("decimal(38,0)").alias("_a"))
     b = RC.checksum(loaded, spec).select(F.col("rows").alias("loaded_rows"), F.col("checksum").alias("_b"))
     return a.crossJoin(b).crossJoin(dup).crossJoin(orph).select(
         F.lit("payments").alias("table_name"), "source_rows", "loaded_rows", "duplicate_keys", "orphan_rows",
