@@ -311,3 +311,60 @@ JOIN ({MAP_CATALOG_TYPES_SQL}) m ON m.table_schema = c.table_schema AND m.table_
   AND m.position = c.position
 WHERE c.table_schema = 'shop'
 """
+
+CHECK_DEFAULT_LITERALS_SQL = r"""
+WITH b AS (
+  SELECT table_schema, table_name, column_name, column_default, column_type, is_nullable,
+         trim(column_default) AS d,
+         regexp_extract(lower(trim(column_type)), '^([^\s(]*)', 1) AS base,
+         (contains(lower(column_type), 'unsigned') OR contains(lower(column_type), 'zerofill')) AS widened,
+         regexp_extract(regexp_extract(lower(trim(column_type)), '^(\S*)', 1), '(\(.*)$', 1) AS width
+  FROM catalog_columns WHERE column_default IS NOT NULL),
+c AS (
+  SELECT *, try_cast(nullif(regexp_extract(width, '^\((\d+)', 1), '') AS INTEGER) AS n,
+         coalesce(try_cast(nullif(regexp_extract(width, '^\(\d+,\s*(\d+)', 1), '') AS INTEGER), 0) AS sc,
+         CASE WHEN upper(d) = 'NULL' THEN 'null'
+              WHEN regexp_matches(upper(d), '^(CURRENT_TIMESTAMP|NOW|LOCALTIMESTAMP|UTC_TIMESTAMP|CURRENT_DATE|CURDATE)(\(\d*\))?$') THEN 'clock'
+              WHEN regexp_matches(d, '^[bB]''[01]+''$') THEN 'bit'
+              WHEN regexp_matches(d, '^0[xX][0-9A-Fa-f]+$') THEN 'hex'
+              WHEN regexp_matches(d, '^0000-00-00( 00:00:00(\.0+)?)?$') THEN 'zero_date'
+              ELSE 'literal' END AS kind,
+         base IN ('json','bit','year','tinyint','smallint','mediumint','int','bigint','float','double','numeric',
+                  'decimal','char','varchar','date','time','datetime','timestamp','geometry','point','linestring',
+                  'polygon','enum','set','tinytext','mediumtext','longtext','text','binary','varbinary','tinyblob',
+                  'mediumblob','longblob','blob') AS known,
+         base IN ('year','tinyint','smallint','mediumint','int','bigint') AS is_int,
+         base IN ('date','datetime','timestamp') AS is_date
+  FROM b),
+l AS (
+  SELECT *,
+    CASE
+      WHEN is_int THEN regexp_matches(d, '^-?\d+$') AND CASE
+        WHEN base = 'bigint' AND widened THEN try_cast(d AS HUGEINT) BETWEEN 0 AND 18446744073709551615
+        WHEN base IN ('year','tinyint','smallint') AND NOT widened THEN try_cast(d AS HUGEINT) BETWEEN -32768 AND 32767
+        WHEN base IN ('year','tinyint','smallint') OR (base IN ('mediumint','int') AND NOT widened)
+          THEN try_cast(d AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+        ELSE try_cast(d AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807 END
+      WHEN base IN ('numeric','decimal') THEN regexp_matches(d, '^-?\d+(\.\d+)?$')
+        AND length(ltrim(regexp_extract(d, '^-?(\d*)', 1), '0')) <= coalesce(n, 10) - sc
+      WHEN base IN ('float','double') THEN try_cast(d AS DOUBLE) IS NOT NULL
+      WHEN base = 'date' THEN regexp_matches(d, '^\d{4}-\d{2}-\d{2}$') AND try_cast(d AS DATE) IS NOT NULL
+      WHEN base IN ('datetime','timestamp') THEN regexp_matches(d, '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$')
+        AND try_cast(d AS TIMESTAMP) IS NOT NULL
+      WHEN base IN ('enum','set') THEN list_contains(list_transform(
+        regexp_extract_all(column_type, '''((?:[^'']|'''')*)''', 1), lambda x: replace(x, '''''', '''')), d)
+      WHEN base IN ('char','varchar') THEN length(d) <= greatest(coalesce(n, 1), 1)
+      WHEN base = 'json' THEN json_valid(d) AND trim(d) <> ''
+      WHEN base = 'bit' THEN false
+      ELSE true END AS literal_ok
+  FROM c)
+SELECT table_schema, table_name, column_name, column_default, base AS base_type, kind,
+  CASE WHEN NOT known THEN NULL
+       WHEN kind = 'null' THEN is_nullable <> 'NO'
+       WHEN kind = 'clock' THEN is_date
+       WHEN kind = 'zero_date' THEN is_date OR (NOT is_int AND literal_ok)
+       WHEN kind = 'bit' THEN (base = 'bit' AND length(regexp_extract(d, '''([01]+)''', 1)) <= coalesce(n, 1)) OR is_int
+       WHEN kind = 'hex' THEN base IN ('binary','varbinary','tinyblob','mediumblob','longblob','blob','bit') OR is_int
+       ELSE literal_ok END AS readable
+FROM l
+"""
