@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm.tables import fold, read_table
-from ferry.llm.textbytes import Slice, SpanHash, Words, code_points, find_words, text_slices
+from ferry.llm.textbytes import Slice, SpanHash, Words, code_points, find_words, mix, text_slices
 
 BUCKETS = 1 << 18
 PREFIXES = (4, 5, 6)
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 4500
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 3000
 STEPS = 20
 QUIET = -12.0
 SCORED = "doc_id long, held_out boolean, score double, predicted int, spans string"
@@ -102,8 +102,8 @@ def label_tokens(features: np.ndarray, toxic: np.ndarray, rows: int, toxic_rows:
     labels = np.zeros(features.shape[1], bool)
     share = toxic_rows / max(1, rows)
     for kind in features:
-        pairs = np.unique(np.stack([kind[toxic], before[toxic]], axis=1), axis=0)[:, 0]
-        names, contexts = np.unique(pairs, return_counts=True)
+        places = np.unique(mix(kind[toxic] ^ mix(before[toxic])), return_index=True)[1]
+        names, contexts = np.unique(kind[toxic][places], return_counts=True)
         clean, counts = np.unique(kind[~toxic], return_counts=True)
         at = np.minimum(np.searchsorted(clean, names), max(0, len(clean) - 1))
         seen = np.where(clean[at] == names, counts[at], 0) if len(clean) else np.zeros(len(names))
@@ -112,43 +112,51 @@ def label_tokens(features: np.ndarray, toxic: np.ndarray, rows: int, toxic_rows:
     return labels & toxic
 
 
+def _gradient(weights: np.ndarray, edges: np.ndarray, buckets: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope of the log likelihood of some labelled chains, for the feature weights and for moves and start."""
+    moves = edges[:4].reshape(2, 2)
+    emission = weights[buckets].sum(axis=0)
+    odds, forward, backward = marginals(emission, first, edges[4], moves)
+    miss = labels - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    follows = ~first[1:]
+    x, m = np.exp(np.clip(emission[1:], -30, 30))[follows], np.exp(moves)
+    f, b = forward[:-1][follows], backward[1:][follows] * x
+    joint = np.stack([m[0, 0] + 0 * f, m[0, 1] * b, m[1, 0] * f, m[1, 1] * f * b])
+    seen = np.bincount(labels[:-1][follows] * 2 + labels[1:][follows], minlength=4)
+    moved = seen - (joint / joint.sum(axis=0)).sum(axis=1)
+    return sum(np.bincount(kind, miss, BUCKETS) for kind in buckets), np.append(moved, miss[first].sum())
+
+
 def train_chain(texts: pa.Array, toxic: np.ndarray) -> ChainModel:
     """Fit the model to labelled documents; without both kinds of them it scores everything as clean."""
-    moves, start = np.zeros((2, 2)), 0.0
     if toxic.all() or not toxic.any():
-        return ChainModel(np.full(BUCKETS, -3.0, np.float32), start, moves, 1.0, 0.0)
-    features, rows, firsts, offset = [], [], [], 0
+        return ChainModel(np.full(BUCKETS, -3.0, np.float32), 0.0, np.zeros((2, 2)), 1.0, 0.0)
+    features, rows = [], []
     for part in text_slices(texts):
         words = find_words(part.data, part.offsets)
         features.append(token_features(part.data, words))
         rows.append(words.row + part.first)
-        firsts.append(np.diff(words.row, prepend=-1) > 0)
-    features, row, first = np.concatenate(features, axis=1), np.concatenate(rows), np.concatenate(firsts)
-    labels = label_tokens(features, toxic[row], len(toxic), int(toxic.sum()))
-    buckets = _buckets(features)
-    del features
+    row = np.concatenate(rows)
+    labels = np.split(label_tokens(np.concatenate(features, axis=1), toxic[row], len(toxic), int(toxic.sum())), np.cumsum([len(r) for r in rows])[:-1])
+    slices = [(_buckets(f), np.diff(r, prepend=-1) > 0, y) for f, r, y in zip(features, rows, labels, strict=True) if len(r)]
+    del features, row
     weights, squares = np.full(BUCKETS, -1.0), np.full(BUCKETS, 1e-6)
-    edges, edge_squares = np.zeros(5), np.full(5, 1e-6)
-    follows = ~first[1:]
-    pair = np.bincount(labels[:-1][follows] * 2 + labels[1:][follows], minlength=4).reshape(2, 2)
+    edges, edge_squares = np.zeros(5), np.full(5, 1e-6)  # four moves, then the start
     for _ in range(STEPS):
-        emission = weights[buckets[0]] + sum(weights[b] for b in buckets[1:])
-        odds, forward, backward = marginals(emission, first, start, moves)
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        miss = labels - chance
-        slope = sum(np.bincount(b, miss, BUCKETS) for b in buckets) - 0.01 * weights
+        slope, push = -0.01 * weights, -0.01 * edges
+        for buckets, first, known in slices:
+            more, moved = _gradient(weights, edges, buckets, first, known)
+            slope += more
+            push += moved
         squares += slope**2
         weights += slope / np.sqrt(squares)
-        x, m = np.exp(np.clip(emission[1:], -30, 30))[follows], np.exp(moves)
-        f, b = forward[:-1][follows], backward[1:][follows] * x
-        joint = np.stack([m[0, 0] + 0 * f, m[0, 1] * b, m[1, 0] * f, m[1, 1] * f * b])
-        expected = (joint / joint.sum(axis=0)).sum(axis=1)
-        push = np.append(pair.ravel() - expected, miss[first].sum()) - 0.01 * np.append(moves.ravel(), start)
         edge_squares += push**2
-        step = 0.5 * push / np.sqrt(edge_squares)
-        moves, start = moves + step[:4].reshape(2, 2), start + step[4]
+        edges += 0.5 * push / np.sqrt(edge_squares)
+    moves, start = edges[:4].reshape(2, 2), float(edges[4])
     strongest = np.full(len(toxic), QUIET)
-    np.maximum.at(strongest, row, np.clip(odds, QUIET, -QUIET))
+    for (buckets, first, _), row in zip(slices, [r for r in rows if len(r)], strict=True):
+        odds = marginals(weights[buckets].sum(axis=0), first, start, moves)[0]
+        np.maximum.at(strongest, row, np.clip(odds, QUIET, -QUIET))
     slope, shift = 1.0, 0.0
     for _ in range(50):  # logistic regression on one value, by damped Newton steps
         chance = 1 / (1 + np.exp(-(slope * strongest + shift)))
