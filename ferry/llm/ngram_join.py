@@ -18,6 +18,7 @@ PERCENT = 75
 COMMON = 1 << 20
 UNIT_SHINGLES = 2_000_000
 LONG_LISTS = 0.5
+SHORT_LIST = 12
 
 
 def shingle_sets(part: Slice, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +65,9 @@ def _rows(ids: pa.Array, size: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of each document, so many that two linked documents must share one."""
+    """The rarest shingles of each document, so many that two linked documents must share one; once per batch for copies."""
     for batch in batches:
+        met: set[int] = set()
         for part in text_slices(batch.column(0)):
             row, value = shingle_sets(part, words)
             if not len(row):
@@ -79,8 +81,9 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
                 at = np.minimum(np.searchsorted(common, value), len(common) - 1)
                 often = np.where(common[at] == value, rank[at], 0)
                 value = value[np.argsort(row * (len(common) + 1) + often, kind="stable")]
+            new = np.array([n not in met and not met.add(n) for n in node.tolist()])
             place = np.arange(len(row)) - (end - size)[row]
-            chosen = place < (size - (size * percent + 99) // 100 + 1)[row]
+            chosen = new[row] & (place < (size - (size * percent + 99) // 100 + 1)[row])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value[chosen].view(np.int64)), pa.array(size[row[chosen]], pa.int32()), pa.array(node[row[chosen]])], names=["shingle", "size", "node"]
             )
@@ -162,8 +165,8 @@ def join_similar(
     word n-grams (A-Z lower-cased). No link is lost and no pairs are listed:
 
     1. Equal sets become one node, so copies cost one row each.
-    2. Nodes that share one of their rarest n-grams, and are close enough in size, may
-       link. Chains of such nodes form cells; linked nodes always lie in one cell.
+    2. Nodes that share enough of their rarest n-grams, and are close enough in size, may
+       link. Components of such nodes form cells; linked nodes always lie in one cell.
     3. Each cell is searched by :func:`occurrence_links`. A cell with more n-grams than
        a task should hold is cut into blocks by size, and every two blocks that can
        hold a link are searched together.
@@ -183,13 +186,7 @@ def join_similar(
     frequent = session.sparkContext.broadcast((common[by_value], rarity))
 
     prefixes = source.select("text").mapInArrow(lambda b: _prefixes(b, words, percent, *frequent.value), "shingle long, size int, node long")
-    chain = Window.partitionBy("shingle").orderBy("size", "node")
-    near = (
-        prefixes.select("shingle", "size", "node", F.lag("node").over(chain).alias("b"), F.lag("size").over(chain).alias("smaller"))
-        .where(f"b != node AND smaller * 100L >= size * {percent}L")
-        .select(F.col("node").alias("a"), "b")
-    )
-    cells = connected_components(near, "ngram-cells")
+    cells = connected_components(_candidates(prefixes, percent), "ngram-cells")
     representatives = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     placed = written(_units(cells.join(representatives, "node"), percent), "ngram-units")
     texts = source.join(placed, "doc_id").select("node", "text", "unit")
@@ -213,6 +210,34 @@ def join_similar(
     )
 
 
+def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Edges whose components hold every two nodes that may link.
+
+    Nodes of a and b n-grams that link have at least o = percent * (a + b) / (100 + percent)
+    in common. The rarest ones of a node, p of them, hold at most a - o that are not
+    common, so the nodes share p - (a - o) or more of their rarest. Short lists count
+    this for each pair. The nodes of a long list are chained in order of size instead,
+    which keeps all its pairs together.
+    """
+    ordered = Window.partitionBy("shingle").orderBy("size", "node")
+    whole = Window.partitionBy("shingle")
+    lists = prefixes.withColumn("copy", F.lag("node").over(ordered)).where("copy IS NULL OR copy != node")
+    lists = lists.withColumn("length", F.count("*").over(whole)).where("length > 1")
+    earlier = F.collect_list(F.struct(F.col("node").alias("b"), F.col("size").alias("smaller"))).over(ordered.rowsBetween(1 - SHORT_LIST, -1))
+    earlier = F.when(F.col("length") > SHORT_LIST, F.slice(earlier, -1, 1)).otherwise(earlier)
+    pairs = (
+        lists.withColumn("earlier", earlier).where("size(earlier) > 0")
+        .select(F.col("node").alias("a"), "size", (F.col("length") > SHORT_LIST).alias("chained"), F.inline("earlier"))
+        .where(f"smaller * 100L >= size * {percent}L")
+    )
+    common = f"ceil({percent}L * (size + smaller) / {100 + percent})"
+    rarest = [f"({n} - ceil({percent}L * {n} / 100) + 1 - {n} + {common})" for n in ("size", "smaller")]
+    return (
+        pairs.groupBy("a", "b", "size", "smaller").agg(F.count("*").alias("shared"), F.max("chained").alias("chained"))
+        .where(f"chained OR shared >= least({', '.join(rarest)})").select("a", "b")
+    )
+
+
 def _units(cells: DataFrame, percent: int) -> DataFrame:
     """Search units: small cells are dealt together, large ones cut into pairs of blocks by size."""
     upto = Window.partitionBy("component").orderBy("size", "node").rowsBetween(Window.unboundedPreceding, 0)
