@@ -56,7 +56,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             yield _rows(batch.column(0).slice(part.first, part.last - part.first), size, node)
         if held:
             value, count = np.unique(np.concatenate(held), return_counts=True)
-            often = count >= 4
+            often = count >= 2
             yield _rows(pa.nulls(int(often.sum()), pa.int64()), -count[often], value[often].view(np.int64))
 
 
