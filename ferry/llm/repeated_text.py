@@ -22,17 +22,30 @@ RUNS = "bucket int, common binary, rest binary, ids binary, places binary, room
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
-def anchors(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """(position, hash) of the grams that are the smallest of some 50-byte string of a row.
+class Anchors(NamedTuple):
+    """Grams that are the smallest of some 50-byte string of a row: place and row, hash of the gram, bytes of the row
+    before it and from it on as far as such strings reach, and a hash of all those bytes.
+    """
+
+    at: np.ndarray
+    row: np.ndarray
+    gram: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    context: np.ndarray
+
+
+def anchors(part: Slice) -> Anchors:
+    """Anchors of a slice. Equal strings have equal smallest grams, so wherever a string repeats, its anchor does too.
 
-    Equal strings have equal smallest grams, so wherever a string repeats, one of its
-    anchors does too. About one position in thirteen is an anchor.
+    About one position in thirteen is an anchor.
     """
     count = len(part.data) - GRAM + 1
     if count < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.arange(count)
-    grams = SpanHash(part.data, lower=False)(at, at + GRAM)
+        none = np.zeros(0, np.int64)
+        return Anchors(none, none, none.astype(np.uint64), none, none, none)
+    at, hashes = np.arange(count), SpanHash(part.data, lower=False)
+    grams = hashes(at, at + GRAM)
     least = _sliding(grams, np.minimum)
     fits = np.zeros(len(part.data) + 1, np.int8)
     long = np.diff(part.offsets) >= LENGTH
@@ -42,7 +55,10 @@ def anchors(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(count + WINDOW - 1, np.uint64)
     padded[WINDOW - 1 : WINDOW - 1 + len(least)] = least
     chosen = np.flatnonzero((_sliding(padded, np.maximum) == grams) & (grams > 0))
-    return chosen, mix(grams[chosen] + np.uint64(1))
+    row = np.searchsorted(part.offsets, chosen, "right") - 1
+    before, after = np.minimum(chosen - part.offsets[row], GRAM), np.minimum(part.offsets[row + 1] - chosen, LENGTH)
+    context = mix(hashes(chosen - before, chosen + after) + before.astype(np.uint64)).view(np.int64)
+    return Anchors(chosen, row, mix(grams[chosen] + np.uint64(1)), before, after, context)
 
 
 def _sliding(values: np.ndarray, best) -> np.ndarray:
@@ -73,30 +89,44 @@ def pack_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
     """Anchors of each text, packed per bucket."""
     for batch in batches:
         for part in text_slices(batch.column(1), 4 << 20):
-            at, hashes = anchors(part)
-            bucket, code = _codes(hashes, buckets)
-            ids = _ids(batch.column(0))[part.first + np.searchsorted(part.offsets, at, "right") - 1]
+            found = anchors(part)
+            bucket, code = _codes(found.gram, buckets)
             order = np.argsort(bucket, kind="stable")
-            bucket, code, ids = bucket[order], code[order], ids[order]
-            spans = _ends(bucket)
+            spans = _ends(bucket[order])
+            columns = (code[order], found.context[order], _ids(batch.column(0))[part.first + found.row[order]])
             yield pa.RecordBatch.from_arrays([
-                pa.array([bucket[a] for a, _ in spans], pa.int32()),
-                pa.array([code[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
-            ], names=["bucket", "codes", "ids"])
+                pa.array([bucket[order[a]] for a, _ in spans], pa.int32()), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in columns),
+            ], names=["bucket", "codes", "contexts", "ids"])
 
 
 def repeated_anchors(table: pa.Table) -> pa.Table:
-    """(document, anchor) for the anchors of a bucket that several documents hold."""
-    codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint32)
-    ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-    order = np.lexsort((ids, codes))
-    codes, ids = codes[order], ids[order]
-    first = np.flatnonzero(np.diff(codes.astype(np.int64), prepend=-1))
-    last = np.append(first[1:], len(codes)) - 1
-    several = np.repeat(ids[first] != ids[last], last - first + 1)
-    several[1:] &= (codes[1:] != codes[:-1]) | (ids[1:] != ids[:-1])
-    bucket = table.column("bucket")[0].as_py() if len(table) else 0
-    return pa.table({"doc_id": ids[several], "anchor": codes[several].astype(np.int64) | (bucket << 32)})
+    """What to do about the anchors of a bucket: (document, context, whether an earlier document holds the same context).
+
+    If one does, all strings around the anchor are repeats. Of documents with one
+    context only the first can lend text to others, and has to be compared with
+    them only where one gram stands in several contexts.
+    """
+    codes, contexts, ids = (np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in (("codes", np.uint32), ("contexts", np.int64), ("ids", np.int64)))
+    order = np.lexsort((ids, contexts, codes))
+    codes, contexts, ids = codes[order].astype(np.int64), contexts[order], ids[order]
+    gram = np.diff(codes, prepend=-1) != 0
+    fresh = gram.copy()
+    fresh[1:] |= contexts[1:] != contexts[:-1]
+    first = np.flatnonzero(fresh)
+    least = np.repeat(ids[first], np.diff(np.append(first, len(ids))))
+    group = np.cumsum(gram) - 1
+    several = np.bincount(group, fresh)[group] > 1 if len(ids) else gram
+    repeats = ids > least
+    chosen = repeats | (fresh & several)
+    chosen[1:] &= fresh[1:] | (ids[1:] != ids[:-1])
+    return pa.table({"doc_id": ids[chosen], "context": contexts[chosen], "repeats": repeats[chosen]})
+
+
+def _listed(found: Anchors, contexts: pa.Array) -> np.ndarray:
+    """Which anchors have a context that is listed for their row."""
+    owner = np.repeat(np.arange(len(contexts)), contexts.value_lengths().fill_null(0).to_numpy())
+    wanted = contexts.flatten().to_numpy()
+    return np.isin(mix(found.context.view(np.uint64) + mix(found.row)), mix(wanted.view(np.uint64) + mix(owner)))
 
 
 def suffix_runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -107,16 +137,12 @@ def suffix_runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
     """
     for batch in batches:
         for part in text_slices(batch.column(1)):
-            at, hashes = anchors(part)
-            bucket, code = _codes(hashes, buckets)
-            row = np.searchsorted(part.offsets, at, "right") - 1
-            wanted = batch.column(2).slice(part.first, part.last - part.first)
-            owner = np.repeat(np.arange(part.last - part.first), wanted.value_lengths().to_numpy())
-            keep = np.isin(mix(mix(bucket << 32 | code) + row.astype(np.uint64)), mix(mix(wanted.flatten().to_numpy()) + owner.astype(np.uint64)))
-            at, row, bucket = at[keep], row[keep], bucket[keep]
+            found = anchors(part)
+            keep = _listed(found, batch.column(2).slice(part.first, part.last - part.first))
+            at, row, before, after = found.at[keep], found.row[keep], found.before[keep], found.after[keep]
+            bucket = _codes(found.gram[keep], buckets)[0]
             if not len(at):
                 continue
-            before, after = np.minimum(at - part.offsets[row], GRAM), np.minimum(part.offsets[row + 1] - at, LENGTH)
             reach = np.concatenate([np.arange(LENGTH), -1 - np.arange(GRAM)])
             strings = part.data[np.clip(at[:, None] + reach, 0, len(part.data) - 1)]
             strings[:, :LENGTH][np.arange(LENGTH) >= after[:, None]] = 0
@@ -222,7 +248,7 @@ def repeated_windows(table: pa.Table) -> pa.Table:
     places = np.frombuffer(b"".join(columns["places"]), np.int64)[number]
     before, after = np.frombuffer(b"".join(columns["room"]), np.uint8).reshape(-1, 2)[number].T
     by_id = np.argsort(ids, kind="stable")
-    left, bits = np.zeros(len(ids), np.uint64), np.zeros(len(ids), np.int64)
+    left, bits = np.full(len(ids), len(ids) + (1 << 40), np.uint64), np.zeros(len(ids), np.int64)
     for back in range(WINDOW):
         if back:
             left = mix(left + strings[:, LENGTH + back - 1] + np.uint64(1))
@@ -257,6 +283,11 @@ def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = windows.flatten().to_numpy()
             which, back = np.nonzero(packed[:, None] >> np.arange(WINDOW) & 1)
             start = part.offsets[owner[which]] + (packed[which] >> WINDOW) - back
+            repeats = batch.column(3).slice(part.first, rows)
+            if repeats.null_count < rows:
+                found = anchors(part)
+                at, back = np.nonzero((np.arange(WINDOW) <= found.before[:, None]) & (LENGTH - np.arange(WINDOW) <= found.after[:, None]) & _listed(found, repeats)[:, None])
+                start = np.append(start, found.at[at] - back)
             size = len(part.data) + 1
             cover = np.cumsum(np.bincount(start, minlength=size) - np.bincount(start + LENGTH, minlength=size))[:-1] > 0
             gone = np.concatenate([[0], np.cumsum(cover)])[part.offsets]
@@ -278,8 +309,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     Overlapping strings count, and all are judged on the texts as they came. Sorting
     every suffix of a corpus would move fifty times its size, so only suffixes at
     anchors are sorted: each 50-byte string has one, in the same place in every copy.
-    Anchors that one document alone holds drop out by a 32-bit code. The suffixes at the
-    others are sorted where they are read, exchanged as front-coded runs and merged.
+    Anchors that one document alone holds drop out first, as do those with the same
+    bytes all around in an earlier document. The suffixes at the others are sorted
+    where they are read, exchanged as front-coded runs and merged.
 
     A NULL text is empty. Rows that share a key are taken as copies of one document; a
     document with a NULL key neither loses text nor marks that of others as repeated.
@@ -288,13 +320,18 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     source = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     keyed = source.where("doc_id IS NOT NULL")
     buckets = 8 + (source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET_BYTES
-    packed = keyed.mapInArrow(lambda b: pack_anchors(b, buckets), "bucket int, codes binary, ids binary")
-    shared = packed.groupBy("bucket").applyInArrow(repeated_anchors, "doc_id long, anchor long")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    runs = keyed.join(shared, "doc_id").select("doc_id", "text", "anchors").mapInArrow(lambda b: suffix_runs(b, buckets), RUNS)
+    packed = keyed.mapInArrow(lambda b: pack_anchors(b, buckets), "bucket int, codes binary, contexts binary, ids binary")
+    shared = packed.groupBy("bucket").applyInArrow(repeated_anchors, "doc_id long, context long, repeats boolean")
+    shared = shared.groupBy("doc_id").agg(
+        F.collect_list(F.when(~F.col("repeats"), F.col("context"))).alias("compared"), F.collect_list(F.when(F.col("repeats"), F.col("context"))).alias("repeats")
+    )
+    runs = keyed.join(shared, "doc_id").select("doc_id", "text", "compared").mapInArrow(lambda b: suffix_runs(b, buckets), RUNS)
     windows = runs.groupBy("bucket").applyInArrow(repeated_windows, "doc_id long, window long")
     windows = windows.distinct().groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
-    return source.join(windows, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(cut_windows, CLEANED)
+    # Both joins read one shuffle of the texts.
+    cut = keyed.join(shared, "doc_id", "left").join(windows, "doc_id", "left").select("doc_id", "text", "windows", "repeats")
+    nothing = F.lit(None).cast("array<long>")
+    return cut.union(source.where("doc_id IS NULL").select("doc_id", "text", nothing, nothing)).mapInArrow(cut_windows, CLEANED)
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
