@@ -189,7 +189,7 @@ def join_similar(
     cells = connected_components(_candidates(prefixes, percent), "ngram-cells")
     representatives = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     placed = written(_units(cells.join(representatives, "node"), percent), "ngram-units")
-    texts = source.join(placed, "doc_id").select("node", "text", "unit")
+    texts = source.join(placed.hint("merge"), "doc_id").select("node", "text", "unit")
     sets = texts.mapInArrow(lambda b: _sets(b, words), "node long, unit string, shingles binary")
 
     def search(table: pa.Table) -> pa.Table:
