@@ -193,7 +193,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
             buckets = histories(tokens)
             chances = class_chances(*shared.value, buckets)
             for kind in buckets:
-                by = np.argsort(kind, kind="stable")
+                by = np.argsort(kind.astype(np.uint16), kind="stable")
                 first = np.flatnonzero(np.diff(kind[by], prepend=-1))
                 total[kind[by[first]]] += np.add.reduceat(chances[by], first, axis=0)
 
