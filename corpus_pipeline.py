@@ -31,7 +31,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the document with the smallest id of each group of near copies; of rows that share an id, one."""
     groups = written(join_similar(docs), "near-copies")
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     mixed = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.expr("int(taken / size)").alias("mixed_copies"))
     copies = mixed.groupBy("mixed_id").agg(F.max("mixed_copies").alias("mixed_copies"))
     return (
-        docs.join(copies, F.col("doc_id") == F.col("mixed_id"))
+        docs.join(copies.hint("merge"), F.col("doc_id") == F.col("mixed_id"))
         .withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies")))
         .select(docs.columns)
     )
