@@ -25,8 +25,8 @@ ZERO_DATE_TEXT = "0000-00-00"
 ZERO_DATETIME_TEXT = "0000-00-00 00:00:00"
 
 ALL_ZERO_PATTERN = r"^0000-00-00( 00:00:00(\.0+)?)?$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 HEX_FIELD_PATTERN = r"^\\x([0-9A-Fa-f]{2})*$"
 BITS_PATTERN = r"^[01]+$"
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -151,11 +151,13 @@ def render_number(c: Column) -> Column:
 def is_json_document(c: Column) -> Column:
     """True when the text parses as exactly one JSON document.
 
-    Wrapping the text in brackets makes trailing content (a second value, stray
-    characters or an extra closing brace) a parse error.
+    The parser stops where its first value ends. The text must therefore be the only
+    element of an array and the only member of an object: an extra closing bracket or
+    brace ends one of them early, which leaves the other broken.
     """
-    wrapped = F.concat(F.lit("["), c, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False)) & (F.trim(c) != "")
+    element = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1
+    return F.coalesce(element & member, F.lit(False)) & (F.trim(c) != "")
 
 
 def decode_text(raw: Column, charset: str = "UTF-8") -> Column:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.sources.tables import ParquetSource, spread
+from ferry.sources.tables import ParquetSource
 from ferry.spec import TableSpec, catalog_specs
 
 SHOP = "shop"
@@ -48,7 +48,7 @@ def wide_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Spread over all cores when the scan has fewer splits than cores; a table
     made of many files is returned as it is.
     """
-    return spread(table(spark, folder, name))
+    return table(spark, folder, name)
 
 
 def shop_specs(spark: SparkSession, folder: str, tables=DATA_TABLES) -> dict[str, TableSpec]:

@@ -196,7 +196,7 @@ def key_edges(tables: DataFrame, key_usage: DataFrame) -> tuple[DataFrame, DataF
     return base, edges
 
 
-def load_order(tables: DataFrame, key_usage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def load_order(tables: DataFrame, key_usage: DataFrame) -> DataFrame:
     """Parent-first load level of every base table, and whether it lies on a key cycle.
 
     ``in_cycle`` comes from the transitive closure of the edges, grown by joins
@@ -212,7 +212,7 @@ def load_order(tables: DataFrame, key_usage: DataFrame, max_rounds: int = 10_000
     # Transitive closure (schema, a, b): a reaches b.
     reach = edges.select(SCHEMA, F.col("child").alias("a"), F.col("parent").alias("b")).checkpoint()
     size = reach.count()
-    for _ in range(max_rounds):
+    while True:
         step = (reach.join(edges.withColumnRenamed("child", "b"), [SCHEMA, "b"])
                 .select(SCHEMA, "a", F.col("parent").alias("b")))
         grown = reach.unionByName(step).distinct().checkpoint()
@@ -227,7 +227,7 @@ def load_order(tables: DataFrame, key_usage: DataFrame, max_rounds: int = 10_000
     levels = (base.join(nparents, [SCHEMA, TABLE], "left_anti")
               .withColumn("level", F.lit(0))).checkpoint()
     known = levels.count()
-    for _ in range(max_rounds):
+    while True:
         lv = levels.select(SCHEMA, F.col(TABLE).alias("parent"), F.col("level").alias("_pl"))
         ready = (edges.join(lv, [SCHEMA, "parent"], "left")
                  .groupBy(SCHEMA, F.col("child").alias(TABLE))

@@ -40,7 +40,7 @@ def payload_size(df: DataFrame, spec: TableSpec) -> DataFrame:
     line = copy_line(df, spec)
     return df.agg(F.count(F.lit(1)).alias("row_count"),
                   F.coalesce(F.sum(F.octet_length(line) + 1), F.lit(0)).alias("_bytes")).select(
-        "row_count", F.round(F.col("_bytes").cast("decimal(38,0)") / MIB, 2).cast("decimal(12,2)").alias("size_mb"))
+        "row_count", F.expr(f"CAST((_bytes * 100 + {MIB // 2}) DIV {MIB} AS DECIMAL(14,0)) / 100").cast("decimal(12,2)").alias("size_mb"))
 
 
 def row_digest(line: Column) -> Column:

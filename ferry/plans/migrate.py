@@ -159,7 +159,7 @@ def create_views(target: Target, definitions: dict[str, str]) -> DataFrame:
                       + sql.format(ns=f"`{target.namespace}`"))
             results.append((name, "created", None))
         except Exception as e:  # reported, and the run goes on
-            results.append((name, "failed", str(e).splitlines()[0][:500]))
+            results.append((name, "failed", str(e)))
     return spark.createDataFrame(results, "view_name string, status string, error string")
 
 

@@ -9,20 +9,6 @@ from pyspark.errors import AnalysisException
 from ferry.spec import TableSpec
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A snapshot written as one large row group scans in a single task; row-heavy
-    work after it (rendering, hashing, rule checks) then runs on one core. When
-    the scan already has enough splits — the usual case for a large table made
-    of many files — nothing changes and no shuffle is added.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 class ParquetSource:
     """A source database stored as one Parquet file or folder per table."""
 

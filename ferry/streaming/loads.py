@@ -26,17 +26,23 @@ BATCH = "batch"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files of table ``name`` as they appear in ``folder``."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A stream of table ``name``, stored in ``folder`` as one Parquet file or as a folder of them.
+
+    The braces make the path a pattern, which matches a file and a folder alike.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of text files as they appear anywhere below ``folder``."""
-    return (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").text(folder)
-            .withColumnRenamed("value", C.LINE))
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).withColumnRenamed("value", C.LINE)
 
 
 ACCEPTED = "accepted"

@@ -1,9 +1,9 @@
-"""Source helpers: missing tables, scan spreading and catalog column order."""
+"""Source helpers: missing tables and catalog column order."""
 
 from __future__ import annotations
 
 from ferry.jobs.common import shop_specs
-from ferry.sources.tables import ParquetSource, scan_table, spread
+from ferry.sources.tables import ParquetSource, scan_table
 
 
 def test_missing_table_reads_as_absent(spark, sf001):
@@ -12,14 +12,6 @@ def test_missing_table_reads_as_absent(spark, sf001):
     assert src.read_if_present("payments") is not None
 
 
-def test_spread_only_adds_splits_when_a_scan_has_too_few(spark, sf001):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert spread(few).rdd.getNumPartitions() >= cores
-
-
 def test_scan_keeps_catalog_order_and_every_row(spark, sf001):
     spec = shop_specs(spark, sf001, ["payment_lines"])["payment_lines"]
     df = ParquetSource(spark, sf001).read("payment_lines")

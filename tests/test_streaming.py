@@ -41,3 +41,12 @@ def test_table_stream_restart_is_exactly_once(spark, sf001):
     rejected = SL.read_outcome(spark, f"{work}/rows", SL.rejected_schema(schema), accepted=False)
     assert loaded.count() + rejected.count() == table(spark, sf001, "payments").count()
     assert rejected.filter("size(reasons) = 0").count() == 0
+
+
+def test_table_stream_reads_a_file_and_a_folder(spark, tiny, tmp_path):
+    rows = spark.read.parquet(f"{tiny}/payments.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/payments.parquet")
+    for number, folder in enumerate((tiny, str(tmp_path))):
+        stream = SL.table_stream(spark, folder, "payments", rows.schema)
+        stream.writeStream.format("memory").queryName(f"streamed_{number}").trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(f"streamed_{number}").count() == rows.count()

@@ -106,3 +106,9 @@ def test_transcode_flags_invalid_utf8(spark):
     df = spark.createDataFrame([(bytearray(v),) for v in vals], "v binary")
     rows = df.select(V.decode_text(F.col("v")).alias("t")).collect()
     assert [r.t for r in rows] == ["plain", "héllo", None, ""]
+
+
+def test_json_documents_with_trailing_content_are_refused(spark):
+    texts = ['{"a":1}', "[1,2]", "3", '{"a":1}]', "1],[2", '{"a":1}] garbage', '{"a":1}}', ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "c string").select(V.is_json_document(F.col("c")).alias("ok")).collect()
+    assert [r["ok"] for r in rows] == [True, True, True, False, False, False, False, False]
