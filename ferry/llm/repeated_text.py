@@ -322,16 +322,17 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     buckets = 8 + (source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0) // BUCKET_BYTES
     packed = keyed.mapInArrow(lambda b: pack_anchors(b, buckets), "bucket int, codes binary, contexts binary, ids binary")
     shared = packed.groupBy("bucket").applyInArrow(repeated_anchors, "doc_id long, context long, repeats boolean")
-    shared = shared.groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("repeats"), F.col("context"))).alias("compared"), F.collect_list(F.when(F.col("repeats"), F.col("context"))).alias("repeats")
-    )
-    runs = keyed.join(shared, "doc_id").select("doc_id", "text", "compared").mapInArrow(lambda b: suffix_runs(b, buckets), RUNS)
+    # One list for both joins, and no union above the texts before they are cut: so both read one shuffle of each side.
+    shared = shared.groupBy("doc_id").agg(F.collect_list(F.struct("context", "repeats")).alias("marks"))
+    compared = F.expr("transform(filter(marks, m -> NOT m.repeats), m -> m.context)").alias("compared")
+    repeats = F.expr("transform(filter(marks, m -> m.repeats), m -> m.context)").alias("repeats")
+    runs = keyed.join(shared, "doc_id").select("doc_id", "text", compared).mapInArrow(lambda b: suffix_runs(b, buckets), RUNS)
     windows = runs.groupBy("bucket").applyInArrow(repeated_windows, "doc_id long, window long")
     windows = windows.distinct().groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
-    # Both joins read one shuffle of the texts.
-    cut = keyed.join(shared, "doc_id", "left").join(windows, "doc_id", "left").select("doc_id", "text", "windows", "repeats")
+    cut = keyed.join(shared, "doc_id", "left").join(windows, "doc_id", "left").select("doc_id", "text", "windows", repeats)
     nothing = F.lit(None).cast("array<long>")
-    return cut.union(source.where("doc_id IS NULL").select("doc_id", "text", nothing, nothing)).mapInArrow(cut_windows, CLEANED)
+    whole = source.where("doc_id IS NULL").select("doc_id", "text", nothing.alias("windows"), nothing.alias("repeats"))
+    return cut.mapInArrow(cut_windows, CLEANED).union(whole.mapInArrow(cut_windows, CLEANED))
 
 
 def clean_documents(spark: SparkSession, folder: str) -> DataFrame:
