@@ -161,8 +161,19 @@ def is_json_document(c: Column) -> Column:
 
 
 def decode_text(raw: Column, charset: str = "UTF-8") -> Column:
-    """Bytes in ``charset`` to a string; NULL where they are not valid UTF-8 text."""
+    """Bytes in ``charset`` to a string; NULL where they are not valid in it.
+
+    ``latin1`` means windows-1252, as it does in MySQL; ISO-8859-1 has its own name.
+    """
     norm = charset.upper().replace("-", "").replace("_", "")
     if norm == "UTF8":
         return F.try_validate_utf8(raw)
+    if norm in ("USASCII", "ASCII"):
+        return F.when(~F.hex(raw).rlike("^(..)*[89A-F]"), F.decode(raw, "ISO-8859-1"))
+    if norm in ("WINDOWS1252", "CP1252", "LATIN1"):
+        upper = {b: bytes([b]).decode("cp1252", "ignore") for b in range(0x80, 0xA0)}
+        unused = "|".join(f"{b:02X}" for b, c in upper.items() if not c)
+        used = [b for b, c in upper.items() if c]
+        text = F.translate(F.decode(raw, "ISO-8859-1"), "".join(map(chr, used)), "".join(upper[b] for b in used))
+        return F.when(~F.hex(raw).rlike(f"^(..)*({unused})"), text)
     return F.decode(raw, charset)

@@ -95,8 +95,9 @@ def copy_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         back = C.parse_copy_lines(lines, spec, stored=src.schema).drop("_reason")
         rows_out = lines.count()
         left = comparable(src, spec)
-        digests_src = left.select(RC.row_digest(C.copy_line(left, spec, conformed=True)).alias("digest"))
-        digests_back = back.select(RC.row_digest(C.copy_line(back, spec, conformed=True)).alias("digest"))
+        digests_src = left.select(RC.row_digest(RC.value_text(left)).alias("digest"))
+        back = back.select(*left.columns)
+        digests_back = back.select(RC.row_digest(RC.value_text(back)).alias("digest"))
         diff = RC.multiset_surplus(digests_src, digests_back).first()
         return (name, rows_out, diff["right_rows"], diff["surplus"])
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.jobs import duck as D
 from ferry.jobs.common import (DATA_TABLES, JSON_TEXT_COLUMNS, SHOP, one_row, shop_specs, source, table,
@@ -263,11 +264,12 @@ def minimum_migration_slice(spark: SparkSession, folder: str) -> DataFrame:
     dup = KY.duplicate_keys(loaded, "PRIMARY", ["payment_id"]).agg(F.count(F.lit(1)).alias("duplicate_keys"))
     orph = KY.orphans(loaded, ["merchant_id"], table(spark, folder, "merchants"), ["merchant_id"]).agg(
         F.count(F.lit(1)).alias("orphan_rows"))
-    # The written lines are the canonical text of the conformed rows, so they are checksummed as they are.
-    a = C.read_copy_lines(spark, f"{out}/copy").agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.coalesce(F.sum(RC.row_hash(F.col(C.LINE))), F.lit(0)).cast("decimal(38,0)").alias("_a"))
-    b = RC.checksum(loaded, spec).select(F.col("rows").alias("loaded_rows"), F.col("checksum").alias("_b"))
+    # COPY text carries no NUL characters.
+    sent = conformed.select(*[
+        F.replace(F.col(f.name), F.lit("\u0000"), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in conformed.schema.fields])
+    a = RC.value_checksum(sent).select(F.col("rows").alias("source_rows"), F.col("checksum").alias("_a"))
+    b = RC.value_checksum(loaded.select(*sent.columns)).select(F.col("rows").alias("loaded_rows"), F.col("checksum").alias("_b"))
     return a.crossJoin(b).crossJoin(dup).crossJoin(orph).select(
         F.lit("payments").alias("table_name"), "source_rows", "loaded_rows", "duplicate_keys", "orphan_rows",
         ((F.col("_a") == F.col("_b")) & (F.col("source_rows") == F.col("loaded_rows"))).alias("checksum_match"))

@@ -109,6 +109,19 @@ def _marked(child: DataFrame, edges: list[tuple[Sequence[str], DataFrame]]) -> t
     return out, hit
 
 
+def clear_keys(child: DataFrame, edges: list[tuple[Sequence[str], DataFrame]]) -> tuple[DataFrame, DataFrame]:
+    """``child`` with every key that matches its parent key set made NULL, and the rows that change, as they were.
+
+    Several keys of one child are cleared together, each by its own set (columns named as the child's).
+    """
+    marked, hit = _marked(child, edges)
+    cleared = []
+    for c in child.columns:
+        hits = [F.col(f"_hit{i}").isNotNull() for i, (cols, _) in enumerate(edges) if c in cols]
+        cleared.append(F.when(~reduce(lambda a, b: a | b, hits), _ref(c)).alias(c) if hits else _ref(c))
+    return marked.select(*cleared), marked.filter(hit).select(*child.columns)
+
+
 def _order(tables: Sequence[str], keys: Sequence[ForeignKey]) -> list[str] | None:
     """Parents before children over the given keys, or None if they form a cycle."""
     parents = {t: {k.parent for k in keys if k.child == t and k.parent != t} for t in tables}
@@ -126,9 +139,9 @@ def _order(tables: Sequence[str], keys: Sequence[ForeignKey]) -> list[str] | Non
 @dataclass
 class CascadeResult:
     reached: dict[str, DataFrame]     # rows each table would lose
-    survivors: dict[str, DataFrame]   # rows each table keeps
+    survivors: dict[str, DataFrame]   # rows each table keeps, with SET NULL keys cleared
     blockers: dict[str, DataFrame]    # child rows that refuse the delete (restrict / no action)
-    nulled: dict[str, DataFrame]      # child rows whose key is set to NULL
+    nulled: dict[str, DataFrame]      # surviving child rows with a key set to NULL, as they were
 
 
 def cascade_delete(tables: dict[str, DataFrame], roots: dict[str, Column], keys: Sequence[ForeignKey],
@@ -191,15 +204,18 @@ def cascade_delete(tables: dict[str, DataFrame], roots: dict[str, Column], keys:
 
     blockers: dict[str, DataFrame] = {}
     nulled: dict[str, DataFrame] = {}
+    clearing: dict[str, list[tuple[Sequence[str], DataFrame]]] = {}
     for k in keys:
         rule = (k.delete_rule or NO_ACTION).upper()
         if k.child not in tables or k.parent not in tables or rule in cascade_rules:
             continue
-        rows = matching(tables[k.child], k.columns, key_sets[k.name])
         if rule in (RESTRICT, NO_ACTION):
+            rows = matching(tables[k.child], k.columns, key_sets[k.name])
             blockers[k.child] = rows if k.child not in blockers else blockers[k.child].unionByName(rows)
         elif rule == SET_NULL:
-            nulled[k.child] = rows
+            clearing.setdefault(k.child, []).append((k.columns, key_sets[k.name]))
+    for t, edges in clearing.items():
+        survivors[t], nulled[t] = clear_keys(survivors[t], edges)
     return CascadeResult(reached, survivors, blockers, nulled)
 
 

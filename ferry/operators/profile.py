@@ -33,10 +33,15 @@ def column_profile(df: DataFrame, table: str, rsd: float = 0.015) -> DataFrame:
                         F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("_h"))
                for c in df.columns]
     long = df.select(F.inline(F.array(*entries)))
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("_null").alias("nulls"),
         F.approx_count_distinct("_h", rsd).alias("approx_distinct"),
-    ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "approx_distinct")
+    )
+    # An empty table has no entries, but still a row of zeros per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "approx_distinct")])
 
 
 def duplicate_surplus(df: DataFrame, table: str, key: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -66,8 +71,8 @@ def sampled_size(df: DataFrame, spec: TableSpec, fraction: float = 0.01, min_row
                  seed: int = 17) -> DataFrame:
     """Estimated COPY text size in MiB from a uniform row sample.
 
-    The sample fraction is ``fraction``, raised so that about ``min_rows`` rows
-    are drawn (all rows of a smaller table). Only the sampled rows are rendered
+    The sample fraction is ``fraction``, raised so that ``min_rows`` rows or more
+    are drawn (all rows of a smaller table): it aims five standard deviations higher. Only the sampled rows are rendered
     as COPY lines. Their bytes per proxy byte (see :func:`raw_bytes`) scale the
     exact proxy total of the table: a ratio estimator, which stays accurate when
     a few rows hold very long texts that a plain mean would miss or overweight.
@@ -76,7 +81,7 @@ def sampled_size(df: DataFrame, spec: TableSpec, fraction: float = 0.01, min_row
     n = totals["n"]
     if not n:
         return df.sparkSession.createDataFrame([(0.0,)], "est_size_mb double")
-    frac = 1.0 if n <= min_rows else min(1.0, max(fraction, min_rows / n))
+    frac = 1.0 if n <= min_rows else min(1.0, max(fraction, (min_rows + 5 * min_rows**0.5) / n))
     sample = df if frac >= 1.0 else df.sample(withReplacement=False, fraction=frac, seed=seed)
     ratio = sample.agg((F.sum(F.octet_length(copy_line(df, spec)) + 1) / F.sum(raw_bytes(df))).alias("_r"))
     # Rounded to the two places of a manifest's size_mb.

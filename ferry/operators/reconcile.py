@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferry.sources.copytext import copy_line
 from ferry.spec import TableSpec
@@ -43,9 +44,27 @@ def payload_size(df: DataFrame, spec: TableSpec) -> DataFrame:
         "row_count", F.expr(f"CAST((_bytes * 100 + {MIB // 2}) DIV {MIB} AS DECIMAL(14,0)) / 100").cast("decimal(12,2)").alias("size_mb"))
 
 
-def row_digest(line: Column) -> Column:
+def value_text(df: DataFrame) -> Column:
+    """Every value of a row with its length, or a mark for NULL: equal only for rows equal in all columns.
+
+    It is built from the typed values alone, so it also shows faults of the COPY text encoder.
+    """
+    parts = []
+    for f in df.schema.fields:
+        value = F.hex(_ref(f.name)) if isinstance(f.dataType, T.BinaryType) else _ref(f.name).cast("string")
+        parts.append(F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-")))
+    return F.concat(*parts)
+
+
+def value_checksum(df: DataFrame) -> DataFrame:
+    """Row count and the order-free sum of row hashes of the table's typed values."""
+    return df.agg(F.count(F.lit(1)).alias("rows"),
+                  F.coalesce(F.sum(row_hash(value_text(df))), F.lit(0)).cast("decimal(38,0)").alias("checksum"))
+
+
+def row_digest(text: Column) -> Column:
     """A 128-bit digest of a row's canonical text, for exact multiset comparison."""
-    return F.unhex(F.md5(line))
+    return F.unhex(F.md5(text))
 
 
 def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ferry.operators import checks as CH
 from ferry.operators import conform as CF
 from ferry.operators import keys as KY
 from ferry.operators import reconcile as RC
-from ferry.plans.parallel import per_table
+from ferry.plans.parallel import as_finished
 from ferry.plans.targets import TargetTable, ensure_namespace
 from ferry.sources import copytext as C
 from ferry.sources.tables import ParquetSource
@@ -33,6 +34,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
+UNIQUE_KEY_REPORT_SCHEMA = "index_name string, key_text string, rows bigint, table_name string"
 REPORT_SCHEMA = "table_name string, source_rows bigint, loaded_rows bigint, rejected_rows bigint, status string"
 
 
@@ -85,9 +87,11 @@ RAW_PREFIX = "raw_"
 
 
 def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
-                  quarantine_name: str | None = None) -> DataFrame:
+                  quarantine_name: str | None = None, kept: DataFrame | None = None) -> DataFrame:
     """Conform one table, load the rows that break no row rule, quarantine the rest.
 
+    ``kept`` are rows already in conformed form that the table holds as well.
+
     The source is read once and written once: each row carries either its
     conformed values (accepted) or its values as read, under a ``raw_`` prefix,
     with its ``reasons`` (rejected), split by an ``accepted`` partition. The
@@ -105,6 +109,8 @@ def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
         F.when(~accepted, F.col(CH.REASONS)).alias(CH.REASONS),
         accepted.alias("accepted"),
     )
+    if kept is not None:
+        rows = rows.unionByName(kept.withColumn("accepted", F.lit(True)), allowMissingColumns=True)
     staged = f"{target.folder}/{spec.name}__load/v-{uuid.uuid4().hex[:12]}"
     rows.write.partitionBy("accepted").parquet(staged)
     raw_schema = T.StructType([T.StructField(RAW_PREFIX + f.name, f.dataType) for f in source.schema.fields]
@@ -115,9 +121,7 @@ def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
         path = f"{staged}/accepted={flag}"
         if not _has_files(target.spark, path):
             target.spark.createDataFrame([], schema).write.parquet(path)
-        created = not table.exists()
-        table.point_at(path, schema)
-        if created and flag == "true":
+        if table.point_at(path, schema) and flag == "true":
             table.set_comments(spec.comment or None, column_comments(spec))
     counts = target.spark.read.parquet(staged).agg(
         F.count(F.lit(1)).alias("source_rows"), F.count_if(F.col("accepted")).alias("loaded_rows"),
@@ -137,13 +141,13 @@ def append_manifest(target: Target, rows: list[tuple]) -> None:
         m.create(df)
 
 
-def next_attempt(target: Target, schema: str, table: str) -> int:
+def load_state(target: Target) -> dict[tuple[str, str], tuple[str, int]]:
+    """Status and number of the latest attempt at each table, by schema and name."""
     m = target.table("_load_manifest")
     if not m.exists():
-        return 1
-    row = (m.read().filter((F.col("table_schema") == schema) & (F.col("table_name") == table))
-           .agg(F.max("attempt").alias("a")).first())
-    return (row["a"] or 0) + 1
+        return {}
+    return {(r["table_schema"], r["table_name"]): (r["status"], r["attempt"])
+            for r in RC.latest_state(m.read()).collect()}
 
 
 def create_views(target: Target, definitions: dict[str, str]) -> DataFrame:
@@ -170,11 +174,16 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
 
     Per table: conform, quarantine rule breakers, write the typed table with its
     comments, report duplicate unique keys, seed identities from the column
-    maximum, and mark the manifest done last. Then check every foreign key over
-    the loaded tables and create the views. Orphans and duplicates are reported,
-    never removed. Reruns overwrite the same tables and give the same report.
+    maximum, and mark the manifest done last, as soon as the table is finished.
+    A table that fails is marked failed; the others still run, then its error is
+    raised. Then check every foreign key over the loaded tables and create the
+    views. Orphans and duplicates are reported, never removed. Reruns overwrite
+    the same tables and give the same report.
     """
     target.create()
+    attempts = load_state(target)
+    key_report = target.table("_unique_key_report")
+    key_report.replace(spark.createDataFrame([], UNIQUE_KEY_REPORT_SCHEMA))
 
     def one_table(name: str):
         spec = specs[name]
@@ -195,20 +204,25 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
                 target.table(name).set_property(f"identity.{c.name}.next_value", str(hw["next_value"]))
         return summary, dups, table_seeds
 
-    reports, seeds, dup_reports = [], [], []
-    for summary, dups, table_seeds in per_table(one_table, list(specs)):
-        spec = specs[summary[0]]
-        append_manifest(target, [(spec.schema, spec.name, next_attempt(target, spec.schema, spec.name), summary[2],
-                                  None, "done", dt.datetime.now())])
-        reports.append(summary)
-        dup_reports.extend(dups)
-        seeds.extend(table_seeds)
-
-    if dup_reports:
-        dups = dup_reports[0]
-        for d in dup_reports[1:]:
-            dups = dups.unionByName(d)
-        target.table("_unique_key_report").replace(dups)
+    reports, seeds, errors = [], [], []
+    for name, call in as_finished(one_table, specs):
+        spec = specs[name]
+        loaded_rows, status = None, "done"
+        try:
+            summary, dups, table_seeds = call.result()
+            if dups:
+                key_report.append(reduce(DataFrame.unionByName, dups))
+            reports.append(summary)
+            seeds.extend(table_seeds)
+            loaded_rows = summary[2]
+        except Exception as e:  # raised once the other tables are finished
+            errors.append(e)
+            status = "failed"
+        attempt = attempts.get((spec.schema, name), (None, 0))[1] + 1
+        append_manifest(target, [(spec.schema, name, attempt, loaded_rows, None, status, dt.datetime.now())])
+    if errors:
+        raise errors[0]
+
     seed_schema = "table_name string, column_name string, max_value bigint, next_value bigint"
     target.table("_identity_seeds").replace(spark.createDataFrame(seeds, seed_schema))
 
@@ -293,15 +307,15 @@ def resume_load(spark: SparkSession, source: ParquetSource, specs: dict[str, Tab
     The current state of a table is its manifest row with the highest attempt.
     ``done`` tables are skipped; ``loading`` tables are topped up (the target
     keeps one copy per key still in the source and gains the source rows it
-    lacks); any other state is loaded whole, replacing what is there. Each table
-    gets a ``loading`` attempt row before and a ``done`` row after, so a rerun
-    finds everything done and changes nothing.
+    lacks); any other state is loaded whole, replacing what is there. Rows are
+    loaded as :func:`migrate_table` does: conformed, with rule breakers in the
+    table's quarantine. Kept rows still in source form are conformed and checked
+    with them. ``rows_after`` counts the table and its quarantine. Each table gets
+    a ``loading`` attempt row before and a ``done`` row after, so a rerun finds
+    everything done and changes nothing.
     """
-    manifest = target.table("_load_manifest")
-    state = {}
-    if manifest.exists():
-        for r in RC.latest_state(manifest.read()).collect():
-            state[(r["table_schema"], r["table_name"])] = (r["status"], r["attempt"])
+    target.create()
+    state = load_state(target)
     out = []
     for name, spec in specs.items():
         status, attempt = state.get((spec.schema, name), (None, 0))
@@ -318,16 +332,16 @@ def resume_load(spark: SparkSession, source: ParquetSource, specs: dict[str, Tab
             kept = RC.dedupe(current, key).join(src.select(key).distinct(), key, "left_semi")
             added = RC.missing_rows(src, current, key)
             rows_added = added.count()
-            t.replace(kept.unionByName(added))
+            if [f.dataType for f in current.schema] == [f.dataType for f in spec.conformed_schema]:
+                report = migrate_table(added, spec, target, kept=kept).first()
+            else:
+                report = migrate_table(kept.unionByName(added), spec, target).first()
             action = "topped_up"
         else:
-            if t.exists():
-                t.replace(src)
-            else:
-                t.create(src)
+            report = migrate_table(src, spec, target).first()
             action = "loaded"
-            rows_added = t.read().count()
-        rows_after = t.read().count()
-        append_manifest(target, [(spec.schema, name, attempt + 2, rows_after, None, "done", dt.datetime.now())])
+            rows_added = report["source_rows"]
+        rows_after = report["source_rows"]
+        append_manifest(target, [(spec.schema, name, attempt + 2, report["loaded_rows"], None, "done", dt.datetime.now())])
         out.append((name, action, rows_added, rows_after))
     return spark.createDataFrame(out, "table_name string, action string, rows_added bigint, rows_after bigint")

@@ -72,13 +72,22 @@ class TargetTable:
         self.spark.catalog.createTable(self.name, path=path, source="parquet", description=comment or None)
         return True
 
-    def point_at(self, path: str, schema: T.StructType) -> None:
-        """Make the Parquet files under ``path`` (read with ``schema``) the table's rows."""
+    def point_at(self, path: str, schema: T.StructType) -> bool:
+        """Make the Parquet files under ``path`` (read with ``schema``) the table's rows; True when the table is new.
+
+        A table with other columns or types is registered anew. Its old files stay,
+        so this is refused for a managed table, which would lose them.
+        """
         if self.exists():
-            self.spark.sql(f"ALTER TABLE {quote(self.name)} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self.spark.catalog.createTable(self.name, path=path, source="parquet", schema=schema)
+            if [(f.name, f.dataType) for f in self.read().schema] == [(f.name, f.dataType) for f in schema]:
+                self.spark.sql(f"ALTER TABLE {quote(self.name)} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(self.name)
+                return False
+            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+                raise ValueError(f"{self.name} is a managed table with other column types")
+            self.spark.sql(f"DROP TABLE {quote(self.name)}")
+        self.spark.catalog.createTable(self.name, path=path, source="parquet", schema=schema)
+        return True
 
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the table's rows: written to a new version, then swapped in."""

@@ -36,3 +36,9 @@ def test_sampled_size_within_ten_percent(spark, sf001):
     exact = {r.table_name: float(r.size_mb) for r in loads.build_manifest(spark, sf001).collect()}
     for r in profile.sampled_size_estimate(spark, sf001).collect():
         assert abs(r.est_size_mb - exact[r.table_name]) <= 0.1 * max(exact[r.table_name], 0.01)
+
+
+def test_profile_of_an_empty_table_has_a_row_per_column(spark):
+    from ferry.operators.profile import column_profile
+    rows = column_profile(spark.createDataFrame([], "a int, b string"), "empty").collect()
+    assert sorted(tuple(r) for r in rows) == [("empty", "a", 0, 0, 0), ("empty", "b", 0, 0, 0)]

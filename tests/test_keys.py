@@ -92,3 +92,17 @@ def test_assign_identity_splits_a_huge_group_of_copies(spark):
     pending = (df.filter("id is null").withColumn("_s", F.monotonically_increasing_id())
                .repartitionByRange(6, "ref", "n", "_s"))
     assert pending.rdd.glom().map(len).max() < 3000
+
+
+def test_set_null_clears_every_key_that_matches(spark):
+    tables = {
+        "p": spark.createDataFrame([(1, "x"), (2, "y")], "id int, s string"),
+        "q": spark.createDataFrame([(7, "x"), (8, "y")], "id int, s string"),
+        "c": spark.createDataFrame([(10, 1, 7), (11, 1, 8), (12, 2, 7), (13, 2, 8), (14, None, 9)], "id int, pid int, qid int"),
+    }
+    keys = [KY.ForeignKey("c_p", "c", ("pid",), "p", ("id",), None, "SET NULL"),
+            KY.ForeignKey("c_q", "c", ("qid",), "q", ("id",), None, "SET NULL")]
+    res = KY.cascade_delete(tables, {"p": F.col("s") == "x", "q": F.col("s") == "x"}, keys)
+    got = {r.id: (r.pid, r.qid) for r in res.survivors["c"].collect()}
+    assert got == {10: (None, None), 11: (None, 8), 12: (2, None), 13: (2, 8), 14: (None, 9)}
+    assert sorted(tuple(r) for r in res.nulled["c"].collect()) == [(10, 1, 7), (11, 1, 8), (12, 2, 7)]

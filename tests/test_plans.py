@@ -115,3 +115,59 @@ def test_import_copy_text_writes_target_and_rejects_in_one_pass(spark, sf001):
     good = lines.filter(~F.col("line").contains("-00 ") & ~F.col("line").rlike("-00\t|-00$"))
     r2 = M.import_copy_text(spark, good, spec, clean).first()
     assert clean.table("payments__rejected_lines").read().count() == r2.rows_rejected
+
+
+def test_resume_finishes_a_real_migration(spark, sf001):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    specs = shop_specs(spark, sf001, ["merchants", "payments"])
+    target = L.fresh_target(spark, "resume_real")
+    M.migrate_database(spark, source(spark, sf001), specs, target, [], {})
+    names = ("merchants", "payments", "merchants__quarantine", "payments__quarantine")
+    before = {n: (target.table(n).read().schema.simpleString(), target.table(n).read().count()) for n in names}
+    # An interruption made up for the test: half of payments is missing, merchants failed.
+    payments = target.table("payments")
+    payments.replace(payments.read().filter(F.col("payment_id") % 2 == 0))
+    M.append_manifest(target, [(SHOP, n, 5, None, None, s, dt.datetime.now()) for n, s in (("payments", "loading"), ("merchants", "failed"))])
+    report = {r.table_name: r.action for r in M.resume_load(spark, source(spark, sf001), specs, target, {"payments": "payment_id"}).collect()}
+    assert report == {"payments": "topped_up", "merchants": "loaded"}
+    assert before == {n: (target.table(n).read().schema.simpleString(), target.table(n).read().count()) for n in names}
+    assert payments.read().agg(F.min("created_at"), F.max("amount")).first() is not None
+
+
+def test_a_failing_table_leaves_the_others_marked_done(spark, tiny):
+    import pytest
+
+    class Broken:
+        """A source made up for the test, with one unreadable table."""
+
+        def read_if_present(self, name):
+            if name == "refunds":
+                raise OSError("unreadable")
+            return source(spark, tiny).read_if_present(name)
+
+    target = L.fresh_target(spark, "one_fails")
+    specs = shop_specs(spark, tiny, ["refunds", "payments", "merchants"])
+    with pytest.raises(OSError, match="unreadable"):
+        M.migrate_database(spark, Broken(), specs, target, [], {})
+    assert {t: status for (_, t), (status, _) in M.load_state(target).items()} == {"payments": "done", "merchants": "done", "refunds": "failed"}
+
+
+def test_arrival_checks_see_a_faulty_encoder(spark, tiny, monkeypatch):
+    from pyspark.sql import functions as F
+    from ferry.functions import values as V
+    from ferry.jobs import copy as CJ
+    assert L.minimum_migration_slice(spark, tiny).first().checksum_match
+    assert all(r.differing_rows == 0 for r in CJ.copy_text_round_trip(spark, tiny).collect())
+    right = V.clean_text
+    monkeypatch.setattr(V, "clean_text", lambda c: F.lower(right(c)))
+    assert not L.minimum_migration_slice(spark, tiny).first().checksum_match
+    assert any(r.differing_rows > 0 for r in CJ.copy_text_round_trip(spark, tiny).collect())
+
+
+def test_a_failing_view_is_reported_whole_and_the_others_are_created(spark):
+    target = L.fresh_target(spark, "views_fail")
+    target.create()
+    rows = {r.view_name: r for r in M.create_views(target, {"bad": "SELECT nothing FROM {ns}.absent", "good": "SELECT 1 AS one"}).collect()}
+    assert rows["bad"].status == "failed" and "absent" in rows["bad"].error
+    assert rows["good"].status == "created" and spark.table(f"{target.namespace}.good").first().one == 1

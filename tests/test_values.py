@@ -112,3 +112,10 @@ def test_json_documents_with_trailing_content_are_refused(spark):
     texts = ['{"a":1}', "[1,2]", "3", '{"a":1}]', "1],[2", '{"a":1}] garbage', '{"a":1}}', ""]
     rows = spark.createDataFrame([(t,) for t in texts], "c string").select(V.is_json_document(F.col("c")).alias("ok")).collect()
     assert [r["ok"] for r in rows] == [True, True, True, False, False, False, False, False]
+
+
+def test_decode_text_in_single_byte_character_sets(spark):
+    df = spark.createDataFrame([(bytearray(b"caf\xe9 \x80"),), (bytearray(b"plain"),), (bytearray(b"\x81"),), (bytearray(b""),), (None,)], "raw binary")
+    got = df.select(V.decode_text(F.col("raw"), "windows-1252").alias("w"), V.decode_text(F.col("raw"), "US-ASCII").alias("a")).collect()
+    assert [r.w for r in got] == ["café €", "plain", None, "", None]
+    assert [r.a for r in got] == [None, "plain", None, "", None]
