@@ -67,6 +67,12 @@ def row_digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _digest_halves(df: DataFrame, names: tuple[str, str]) -> list[Column]:
+    """The first 30 hex digits of the MD5 of a row's values, as two integers."""
+    digest = F.md5(value_text(df))
+    return [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint").alias(n) for start, n in zip((1, 16), names)]
+
+
 def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest") -> DataFrame:
     """Rows of ``left`` without an equal row in ``right``, both given as row digests.
 
@@ -86,21 +92,23 @@ def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest")
 def per_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key of either side: in source, target copies, and whether any copy differs.
 
-    The target is first reduced to one row per key (copies, smallest and
-    largest row), combined map-side, so a key written many times costs one row
-    in the shuffle. The join with the source then yields the result directly:
-    a target key differs when its smallest or largest copy is not equal to the
-    source row (values compare NULL-safe). The source holds one row per key.
+    Rows are compared by a 120-bit digest of their values, held as two integers, so
+    no whole row is shuffled. The target is first reduced to one row per key
+    (copies, smallest and largest digest), combined map-side. The join with the
+    source then yields the result directly: a target key differs when any of these
+    is not the source row's digest. Target values are compared as the source's
+    types. The source holds one row per key.
     """
     cols = [c for c in source.columns if c != key]
-    row = F.struct(*[_ref(c) for c in cols])
-    s = source.select(_ref(key), row.alias("_s"))
-    t = target.groupBy(_ref(key)).agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"),
-                                      F.max(row).alias("_hi"))
+    typed = target.select(_ref(key), *[_ref(c).cast(source.schema[c].dataType).alias(c) for c in cols])
+    s = source.select(_ref(key), F.lit(True).alias("_s"), *_digest_halves(source.select(*map(_ref, cols)), ("_s1", "_s2")))
+    t = typed.select(_ref(key), *_digest_halves(typed.select(*map(_ref, cols)), ("_t1", "_t2"))).groupBy(_ref(key)).agg(
+        F.count(F.lit(1)).alias("copies"), *[f(h).alias(f"{n}{h}") for h in ("_t1", "_t2") for f, n in ((F.min, "lo"), (F.max, "hi"))])
     joined = s.join(t, key, "full_outer")
     in_s = F.col("_s").isNotNull()
     copies = F.coalesce(F.col("copies"), F.lit(0))
-    changed = in_s & (copies > 0) & ~(F.col("_lo").eqNullSafe(F.col("_s")) & F.col("_hi").eqNullSafe(F.col("_s")))
+    same = reduce(lambda a, b: a & b, [F.col(f"{n}_t{i}") == F.col(f"_s{i}") for i in (1, 2) for n in ("lo", "hi")])
+    changed = in_s & (copies > 0) & ~F.coalesce(same, F.lit(False))
     return joined.select(key, in_s.alias("in_source"), copies.alias("copies"), changed.alias("changed"))
 
 
