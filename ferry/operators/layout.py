@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RANGE = "range_sorted"
 BUCKETED = "bucketed"
@@ -26,7 +27,8 @@ def cluster_by_index(df: DataFrame, columns: Sequence[str], method: str, folder:
     """Write ``df`` laid out for lookups on ``columns``; returns the layout used.
 
     BTREE (and any other ordered method) gives ``partitions`` files, each
-    holding one key range sorted within. HASH gives ``partitions`` buckets
+    holding one key range sorted within; rows of one frequent key are spread over
+    several files by a hash of their other columns. HASH gives ``partitions`` buckets
     sorted on the key, registered as ``table_name`` so Spark knows the bucketing.
     """
     spark = df.sparkSession
@@ -39,7 +41,9 @@ def cluster_by_index(df: DataFrame, columns: Sequence[str], method: str, folder:
         (df.write.bucketBy(n, *columns).sortBy(*columns).option("path", folder)
          .format("parquet").saveAsTable(table_name))
     else:
-        df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.parquet(folder)
+        rest = [F.col(f"`{f.name}`") for f in df.schema.fields if f.name not in columns and not isinstance(f.dataType, T.MapType)]
+        ranges = [*cols, F.xxhash64(*rest)] if rest else cols
+        df.repartitionByRange(n, *ranges).sortWithinPartitions(*cols).write.parquet(folder)
     return layout
 
 

@@ -171,3 +171,14 @@ def test_a_failing_view_is_reported_whole_and_the_others_are_created(spark):
     rows = {r.view_name: r for r in M.create_views(target, {"bad": "SELECT nothing FROM {ns}.absent", "good": "SELECT 1 AS one"}).collect()}
     assert rows["bad"].status == "failed" and "absent" in rows["bad"].error
     assert rows["good"].status == "created" and spark.table(f"{target.namespace}.good").first().one == 1
+
+
+def test_range_layout_splits_a_frequent_key(spark):
+    import tempfile
+    from pyspark.sql import functions as F
+    from ferry.operators import layout as LY
+    df = spark.range(4000).select(F.when(F.col("id") < 3000, 5).otherwise(F.col("id")).alias("k"), "id")
+    path = f"{tempfile.mkdtemp(prefix='layout-')}/hot"
+    LY.cluster_by_index(df, ["k"], "BTREE", path, partitions=4)
+    ranges = LY.file_ranges(spark, path, "k")
+    assert ranges.agg(F.max("rows")).first()[0] < 2000 and LY.ranges_disjoint(ranges).first().disjoint
