@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm.decontamination import drop_contaminated
 from ferry.llm.mixing import mix_sources
-from ferry.llm.ngram_join import join_similar
+from ferry.llm.ngram_join import join_similar, row_key
 from ferry.llm.sharding import assign_shards
 from ferry.llm.tables import read_table, written
 from ferry.llm.toxicity import drop_toxic, learn_toxicity
@@ -28,14 +28,15 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; of rows that share an id, one."""
-    groups = written(join_similar(docs), "near-copies")
-    repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies; of rows with the same id and text, one."""
+    groups, this_row = written(join_similar(docs), "near-copies"), row_key(F.col("doc_id"), F.col("text"))
+    dropped = groups.where("row_key != kept_key").select(F.col("row_key").alias("dropped_row")).distinct()
+    kept = docs.join(dropped.hint("merge"), this_row == F.col("dropped_row"), "left_anti")
+    repeated = groups.groupBy("row_key").count().where("count > 1").select(F.col("row_key").alias("repeated_row"))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    once = kept.join(repeated, this_row == F.col("repeated_row"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, this_row == F.col("repeated_row"), "left_anti").union(once)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

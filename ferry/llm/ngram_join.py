@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.components import connected_components
@@ -41,6 +41,11 @@ def shingle_sets(part: Slice, words: int = WORDS) -> tuple[np.ndarray, np.ndarra
     return row[keep], value[keep]
 
 
+def row_key(key: Column, text: Column) -> Column:
+    """Hash that tells rows apart even where their key is repeated or missing."""
+    return F.xxhash64(key, text)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Size and set signature of each document, then the shingles that several documents of a batch hold."""
     for batch in batches:
@@ -53,15 +58,16 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             end = np.cumsum(size)
             held.append(value)
             node = mix(sums[end] - sums[end - size] + size.astype(np.uint64)).view(np.int64)
-            yield _rows(batch.column(0).slice(part.first, part.last - part.first), size, node)
+            yield _rows(*(batch.column(i).slice(part.first, part.last - part.first) for i in (0, 2)), size, node)
         if held:
             value, count = np.unique(np.concatenate(held), return_counts=True)
             often = count >= 2
-            yield _rows(pa.nulls(int(often.sum()), pa.int64()), -count[often], value[often].view(np.int64))
+            nothing = pa.nulls(int(often.sum()), pa.int64())
+            yield _rows(nothing, nothing, -count[often], value[often].view(np.int64))
 
 
-def _rows(ids: pa.Array, size: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([ids, pa.array(size, pa.int64()), pa.array(node)], names=["doc_id", "size", "node"])
+def _rows(ids: pa.Array, keys: pa.Array, size: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([ids, keys, pa.array(size, pa.int64()), pa.array(node)], names=["doc_id", "row_key", "size", "node"])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -171,13 +177,18 @@ def join_similar(
        a task should hold is cut into blocks by size, and every two blocks that can
        hold a link are searched together.
 
+    ``row_key`` names each row by :func:`row_key`, and ``kept_key`` is that of the one row
+    that stands for its group: the one with the smallest key.
+
     Texts that are NULL, empty or blank have size 0 and link with nothing, not even
-    with each other. Repeated rows are copies of each other. An empty table gives no
-    rows; other columns are left out.
+    with each other. Repeated rows are copies of each other. Rows that share a key but
+    not the text, or have a NULL key, are compared like all others; a group without any
+    key has a NULL ``component_id``. An empty table gives no rows; other columns are
+    left out.
     """
     session = documents.sparkSession
-    source = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    first = written(source.mapInArrow(lambda b: _signatures(b, words), "doc_id long, size long, node long"), "ngram-nodes")
+    source = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), row_key(F.col(key).cast("long"), F.col(text)).alias("row_key"))
+    first = written(source.mapInArrow(lambda b: _signatures(b, words), "doc_id long, row_key long, size long, node long"), "ngram-nodes")
     nodes = first.where("size >= 0")
     often = first.where("size < 0").groupBy("node").agg(F.sum("size").alias("size")).orderBy("size", "node").limit(COMMON).toArrow()
     common = often.column("node").to_numpy().astype(np.int64).view(np.uint64)
@@ -187,9 +198,10 @@ def join_similar(
 
     prefixes = source.select("text").mapInArrow(lambda b: _prefixes(b, words, percent, *frequent.value), "shingle long, size int, node long")
     cells = connected_components(_candidates(prefixes, percent), "ngram-cells")
-    representatives = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
+    smallest_row = F.coalesce(F.min_by("row_key", "doc_id"), F.min("row_key"))
+    representatives = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), smallest_row.alias("row_key"), F.first("size").alias("size"))
     placed = written(_units(cells.join(representatives, "node"), percent), "ngram-units")
-    texts = source.join(placed.hint("merge"), "doc_id").select("node", "text", "unit")
+    texts = source.join(placed.hint("merge"), "row_key").select("node", "text", "unit")
     sets = texts.mapInArrow(lambda b: _sets(b, words), "node long, unit string, shingles binary")
 
     def search(table: pa.Table) -> pa.Table:
@@ -202,11 +214,12 @@ def join_similar(
 
     links = sets.groupBy("unit").applyInArrow(search, "a long, b long")
     joined = connected_components(links, "ngram-links").withColumnRenamed("node", "member")
-    members = representatives.join(joined, F.col("node") == F.col("member"), "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(smallest, "component").select(F.col("node").alias("member"), "component_id")
+    members = representatives.join(joined, F.col("node") == F.col("member"), "left").select("node", "doc_id", "row_key", F.coalesce("component", "node").alias("component"))
+    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), smallest_row.alias("kept_key"))
+    named = members.join(smallest, "component").select(F.col("node").alias("member"), "component_id", "kept_key")
     return nodes.join(named, (F.col("node") == F.col("member")) & (F.col("size") > 0), "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        "row_key", F.coalesce("kept_key", "row_key").alias("kept_key"),
     )
 
 
@@ -248,7 +261,7 @@ def _units(cells: DataFrame, percent: int) -> DataFrame:
     large = spans.where("block > 0").select("component").distinct().withColumn("large", F.lit(True))
     marked = blocks.join(large, "component", "left")
     dealt = F.concat(F.lit("dealt-"), F.pmod(F.xxhash64("component"), F.lit(units)))
-    small = marked.where("large IS NULL").select("doc_id", "node", dealt.alias("unit"))
+    small = marked.where("large IS NULL").select("row_key", "node", dealt.alias("unit"))
     spans = spans.join(large, "component")
     pairs = spans.select("component", F.col("block").alias("one"), "high").join(
         spans.select(F.col("component").alias("in"), F.col("block").alias("two"), "low"),
@@ -256,7 +269,7 @@ def _units(cells: DataFrame, percent: int) -> DataFrame:
     )
     unit = F.concat_ws("-", "component", "one", "two")
     pairs = pairs.select("component", unit.alias("unit"), F.explode(F.array_distinct(F.array("one", "two"))).alias("block"))
-    return small.union(marked.where("large").join(pairs, ["component", "block"]).select("doc_id", "node", "unit"))
+    return small.union(marked.where("large").join(pairs, ["component", "block"]).select("row_key", "node", "unit"))
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:

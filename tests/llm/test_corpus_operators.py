@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ferry.llm.decontamination import drop_contaminated, match_passages
 from ferry.llm.language_model import score_texts
 from ferry.llm.mixing import mix_sources
@@ -59,6 +60,17 @@ def test_join_similar_finds_every_link(documents):
     assert found == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_rows_with_repeated_or_missing_keys_are_compared_like_others(spark):
+    bridge = prose(1, 60).split()
+    texts = [(1, prose(2, 60)), (1, prose(3, 60)), (5, prose(3, 60) + " new"), (None, " ".join(bridge)), (7, " ".join(bridge[4:])), (8, " ".join(bridge[:-4])), (None, prose(4, 40)), (9, None), (9, None)]
+    df = spark.createDataFrame([(k, t, "en", "s", 0) for k, t in texts], "doc_id long, text string, lang string, source string, row_key int")
+    rows = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in join_similar(df).collect()}
+    assert rows == {(1, 56, 1), (5, 57, 1), (None, 56, 7), (7, 52, 7), (8, 52, 7), (None, 36, None), (9, 0, 9)}
+    kept = corpus_pipeline.remove_near_copies(spark, df, "")
+    assert kept.columns == df.columns
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())) == sorted([(1, prose(2, 60)), (1, prose(3, 60)), (7, " ".join(bridge[4:])), (0, prose(4, 40)), (9, "")])
+
+
 def test_occurrence_links_match_all_pairs():
     rng = np.random.default_rng(5)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 25))).astype(np.uint64) for _ in range(120)]
