@@ -222,15 +222,16 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE, key: str = "d
     those that only the model finds, such as numbers written in an unusual form. The
     model scores whole spans of up to ``LONGEST`` words and picks boundaries and kinds
     together. It is fitted to the pattern spans of at most ``sample`` documents that
-    hold a digit or an @, chosen by a hash of their key; every document is searched.
+    hold digits or an @, chosen by a hash; every document is searched.
 
     Spans are ``kind:start:end`` in code points, by kind and start. NULL and empty
     texts have none. Repeated rows are searched each; an empty table gives no rows;
     other columns are left out.
     """
     session = documents.sparkSession
-    marked = documents.where(F.col(text).rlike(r"@[A-Za-z0-9]|[0-9]{3}") & (F.length(text) < 20_000)).select(F.xxhash64(key).alias("turn"), F.col(text).alias("body"))
-    chosen = marked.orderBy("turn", "body").limit(sample).collect()
+    marked = documents.where(F.col(text).rlike(r"@[A-Za-z0-9]|[0-9]{3}") & (F.length(text) < 20_000)).select(F.xxhash64(key, text).alias("turn"), F.col(text).alias("body"))
+    turns = marked.select("turn").distinct().orderBy("turn").limit(sample)  # hashes first, so that only the chosen texts move
+    chosen = marked.join(F.broadcast(turns), "turn").dropDuplicates(["turn"]).orderBy("turn").collect()
     shared = session.sparkContext.broadcast(train_spans([row["body"] for row in chosen]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
