@@ -34,21 +34,22 @@ def assign_shards(
     """Shard, shard after growth by one, and slot of every document.
 
     The key and the shard count alone decide the shard. Slots number a shard's rows
-    from 0 without gaps, in a fixed order: rows are dealt into bins by a hash of the
-    key, bins are numbered by their counts, so no task sorts a whole shard.
+    from 0 without gaps, in a fixed order: rows are dealt into bins by a hash of key and
+    text, bins are numbered by their counts, so no task sorts a whole shard.
     Size is the text's UTF-8 bytes plus 1. A NULL text counts as empty, a NULL key is
     a key like any other, and repeated keys share a shard but not a slot. Of the other
     columns only those named in ``carry`` are returned. An empty table gives no rows.
     """
     bins = row_bins(documents.count(), rows_each=20_000 * shards)
     key_column, body = F.col(key), F.coalesce(F.col(text), F.lit(""))
+    checksum = F.crc32(body.cast("binary"))
     placed = documents.select(
         key_column.alias("doc_id"),
         (F.octet_length(body).cast("long") + 1).alias("size"),
-        F.crc32(body.cast("binary")).alias("text_crc32"),
+        checksum.alias("text_crc32"),
         jump_shard(key_column, shards).alias("shard"),
         jump_shard(key_column, shards + 1).alias("grown_shard"),
-        F.pmod(F.xxhash64(key_column, F.lit("slot")), F.lit(bins)).alias("bin"),
+        F.pmod(F.xxhash64(key_column, checksum), F.lit(bins)).alias("bin"),
         *carry,
     )
     earlier = Window.partitionBy("shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
