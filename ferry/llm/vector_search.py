@@ -49,9 +49,9 @@ def choose_pivots(sample: np.ndarray, count: int = PIVOTS) -> np.ndarray:
 
 def search_annuli(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pivot: np.ndarray, distance: np.ndarray,
-    pivots: np.ndarray, longest: float, neighbours: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """(scores, ids) of each query's best rows among vectors sorted by pivot and distance; -inf where there are fewer.
+    pivots: np.ndarray, longest: float, best: np.ndarray, named: np.ndarray,
+) -> None:
+    """Improve each query's best scores and ids by rows of vectors sorted by pivot and distance; free places hold -inf.
 
     Annuli are short runs of rows around one pivot. By the triangle inequality no row of
     an annulus is nearer to a query than the query's distance to the pivot lies outside
@@ -64,8 +64,6 @@ def search_annuli(
     bound = np.maximum(0, np.maximum(reach - distance[ends - 1], distance[starts] - reach))
     order = np.argsort(bound, axis=1, kind="stable")
     length = (queries**2).sum(axis=1) + longest
-    best = np.full((len(queries), neighbours), -np.inf)
-    named = np.full((len(queries), neighbours), np.iinfo(np.int64).max)
     active = np.arange(len(queries))
     for turn in range(len(starts)):
         visited = order[active, turn]
@@ -80,9 +78,8 @@ def search_annuli(
             scores[query_ids[rows][:, None] == ids[span]] = -np.inf
             scores = np.concatenate([best[rows], scores], axis=1)
             names = np.concatenate([named[rows], np.broadcast_to(ids[span], (len(rows), ends[annulus] - starts[annulus]))], axis=1)
-            top = np.lexsort((names, -scores), axis=1)[:, :neighbours]
+            top = np.lexsort((names, -scores), axis=1)[:, : best.shape[1]]
             best[rows], named[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(names, top, 1)
-    return best, named
 
 
 def nearest_vectors(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -135,15 +132,17 @@ def nearest_vectors(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBO
 
             def search(batches: Iterator[pa.RecordBatch], asked=asked) -> Iterator[pa.RecordBatch]:
                 names, matrix = asked.value
+                best = np.full((len(names), neighbours), -np.inf)
+                found = np.full((len(names), neighbours), np.iinfo(np.int64).max)
                 for batch in batches:
                     if batch.num_rows:
                         ids, pivot, distance = (batch.column(i).to_numpy() for i in range(3))
                         rows = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.int64).reshape(len(ids), width).astype(np.float64)
-                        best, found = search_annuli(matrix, names, rows, ids, pivot, distance, shared.value, longest, neighbours)
-                        real = np.isfinite(best)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.repeat(names, real.sum(axis=1))), pa.array(found[real]), pa.array(best[real].astype(np.int64))], names=["query_id", "vec_id", "score"]
-                        )
+                        search_annuli(matrix, names, rows, ids, pivot, distance, shared.value, longest, best, found)
+                real = np.isfinite(best)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(names, real.sum(axis=1))), pa.array(found[real]), pa.array(best[real].astype(np.int64))], names=["query_id", "vec_id", "score"]
+                )
 
             result = result.union(index.mapInArrow(search, "query_id long, vec_id long, score long"))
     ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
