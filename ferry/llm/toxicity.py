@@ -33,6 +33,9 @@ class ChainModel(NamedTuple):
     shift: float
 
 
+QUIET_MODEL = ChainModel(np.full(BUCKETS, -3.0, np.float32), 0.0, np.zeros((2, 2)), 1.0, 0.0)
+
+
 def token_features(data: np.ndarray, words: Words) -> np.ndarray:
     """Hashed features of each word, one row per kind: the word without closing marks, and its first bytes."""
     hashes, end = SpanHash(data), words.end.copy()
@@ -90,26 +93,32 @@ def marginals(emission: np.ndarray, first: np.ndarray, start: float, moves: np.n
     return np.log(forward) + np.log(backward), forward, backward
 
 
-def label_tokens(features: np.ndarray, toxic: np.ndarray, rows: int, toxic_rows: int) -> np.ndarray:
-    """Which tokens of toxic documents are themselves toxic.
+def label_tokens(features: list[np.ndarray], toxic: list[np.ndarray], share: float) -> list[np.ndarray]:
+    """Which tokens of toxic documents are themselves toxic, slice by slice; ``share`` of the documents are toxic.
 
     A feature counts as toxic if it stands after so many different words in toxic
     documents, and so rarely in clean ones, that chance explains no feature of the
     sample. Counting neighbours, not documents, keeps copies of a toxic text from
     marking all its words.
     """
-    before = np.concatenate([[np.uint64(0)], features[0, :-1]])
-    labels = np.zeros(features.shape[1], bool)
-    share = toxic_rows / max(1, rows)
-    for kind in features:
-        places = np.unique(mix(kind[toxic] ^ mix(before[toxic])), return_index=True)[1]
-        names, contexts = np.unique(kind[toxic][places], return_counts=True)
-        clean, counts = np.unique(kind[~toxic], return_counts=True)
-        at = np.minimum(np.searchsorted(clean, names), max(0, len(clean) - 1))
-        seen = np.where(clean[at] == names, counts[at], 0) if len(clean) else np.zeros(len(names))
+    before = np.concatenate([np.append(np.uint64(0), f[0, :-1])[t] for f, t in zip(features, toxic, strict=True)])
+    labels = [np.zeros(len(t), bool) for t in toxic]
+    if not len(before):
+        return labels
+    for n in range(1 + len(PREFIXES)):
+        words = np.concatenate([f[n][t] for f, t in zip(features, toxic, strict=True)])
+        places = np.unique(mix(words ^ mix(before)), return_index=True)[1]
+        names, contexts = np.unique(words[places], return_counts=True)
+        seen = np.zeros(len(names))
+        for f, t in zip(features, toxic, strict=True):
+            clean = f[n][~t]
+            at = np.minimum(np.searchsorted(names, clean), len(names) - 1)
+            seen += np.bincount(at[names[at] == clean], minlength=len(names))
         needed = np.log(100.0 * max(2, len(names))) / -np.log(min(max(share, 1e-9), 0.9))
-        labels |= np.isin(kind, names[contexts - 10 * seen * share / (1 - min(share, 0.9)) >= needed])
-    return labels & toxic
+        marked = contexts - 10 * seen * share / (1 - min(share, 0.9)) >= needed
+        for f, t, known in zip(features, toxic, labels, strict=True):
+            known[t] |= marked[np.searchsorted(names, f[n][t])]
+    return labels
 
 
 def _gradient(weights: np.ndarray, edges: np.ndarray, buckets: np.ndarray, first: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,16 +139,17 @@ def _gradient(weights: np.ndarray, edges: np.ndarray, buckets: np.ndarray, first
 def train_chain(texts: pa.Array, toxic: np.ndarray) -> ChainModel:
     """Fit the model to labelled documents; without both kinds of them it scores everything as clean."""
     if toxic.all() or not toxic.any():
-        return ChainModel(np.full(BUCKETS, -3.0, np.float32), 0.0, np.zeros((2, 2)), 1.0, 0.0)
+        return QUIET_MODEL
     features, rows = [], []
     for part in text_slices(texts):
         words = find_words(part.data, part.offsets)
-        features.append(token_features(part.data, words))
-        rows.append(words.row + part.first)
-    row = np.concatenate(rows)
-    labels = np.split(label_tokens(np.concatenate(features, axis=1), toxic[row], len(toxic), int(toxic.sum())), np.cumsum([len(r) for r in rows])[:-1])
-    slices = [(_buckets(f), np.diff(r, prepend=-1) > 0, y) for f, r, y in zip(features, rows, labels, strict=True) if len(r)]
-    del features, row
+        if len(words.row):
+            features.append(token_features(part.data, words))
+            rows.append((words.row + part.first).astype(np.int32))
+    if not rows:
+        return QUIET_MODEL
+    labels = label_tokens(features, [toxic[r] for r in rows], toxic.mean())
+    slices = [(_buckets(features.pop(0)), np.diff(r, prepend=-1) > 0, y) for r, y in zip(rows, labels, strict=True)]
     weights, squares = np.full(BUCKETS, -1.0), np.full(BUCKETS, 1e-6)
     edges, edge_squares = np.zeros(5), np.full(5, 1e-6)  # four moves, then the start
     for _ in range(STEPS):
@@ -154,7 +164,7 @@ def train_chain(texts: pa.Array, toxic: np.ndarray) -> ChainModel:
         edges += 0.5 * push / np.sqrt(edge_squares)
     moves, start = edges[:4].reshape(2, 2), float(edges[4])
     strongest = np.full(len(toxic), QUIET)
-    for (buckets, first, _), row in zip(slices, [r for r in rows if len(r)], strict=True):
+    for (buckets, first, _), row in zip(slices, rows, strict=True):
         odds = marginals(weights[buckets].sum(axis=0), first, start, moves)[0]
         np.maximum.at(strongest, row, np.clip(odds, QUIET, -QUIET))
     slope, shift = 1.0, 0.0
