@@ -159,7 +159,7 @@ def spark_type_for(base: str, target: str | None, width: str, widened: bool) ->
     if base in INTEGER_TYPES:
         if base == "bigint" and widened:
             return T.DecimalType(20, 0)
-        return {"smallint": T.ShortType(), "int": T.IntegerType(), "bigint": T.LongType()}[target]
+        return {"smallint": T.ShortType(), "int": T.IntegerType(), "bigint": T.LongType()}.get(target, T.StringType())
     if base == "float":
         return T.DoubleType() if widened else T.FloatType()
     if base == "double":

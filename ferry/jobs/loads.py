@@ -234,16 +234,19 @@ def _shop_unique_keys(spark: SparkSession, folder: str) -> dict[str, list[tuple]
     return out
 
 
-def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Every shop base table moved into a typed target namespace, with rules, keys and views."""
+def migrate_database(spark: SparkSession, folder: str, target: M.Target | None = None, *, include=(), exclude=(),
+                     naming: M.Naming = M.Naming(), declared_keys=(), type_overrides=None, views=SHOP_VIEWS) -> DataFrame:
+    """Every shop base table moved into a typed target namespace, with rules, keys and views.
+
+    Tables can be picked by name, renamed, given further keys and other target types.
+    """
     cat_tables = table(spark, folder, "catalog_tables")
-    base = [r["table_name"] for r in K.select_relations(cat_tables.filter(F.col("table_schema") == SHOP))
+    base = [r["table_name"] for r in K.select_relations(cat_tables.filter(F.col("table_schema") == SHOP), include, exclude)
             .filter(F.col("kind") == "table").collect()]
-    specs = catalog_specs(table(spark, folder, "catalog_columns"), SHOP, base, cat_tables)
+    specs = catalog_specs(table(spark, folder, "catalog_columns"), SHOP, base, cat_tables, type_overrides)
     specs = {n: s.with_json(*JSON_TEXT_COLUMNS.get(n, ())) for n, s in specs.items()}
-    target = fresh_target(spark, "shop")
-    return M.migrate_database(spark, source(spark, folder), specs, target, shop_foreign_keys(spark, folder),
-                              _shop_unique_keys(spark, folder), SHOP_VIEWS)
+    return M.migrate_database(spark, source(spark, folder), specs, target or fresh_target(spark, "shop"),
+                              shop_foreign_keys(spark, folder), _shop_unique_keys(spark, folder), views, naming, declared_keys)
 
 
 def minimum_migration_slice(spark: SparkSession, folder: str) -> DataFrame:

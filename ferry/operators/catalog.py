@@ -199,30 +199,16 @@ def key_edges(tables: DataFrame, key_usage: DataFrame) -> tuple[DataFrame, DataF
 def load_order(tables: DataFrame, key_usage: DataFrame) -> DataFrame:
     """Parent-first load level of every base table, and whether it lies on a key cycle.
 
-    ``in_cycle`` comes from the transitive closure of the edges, grown by joins
-    one step per round until no new pair appears (each round checkpointed, so
-    the lineage stays short). ``level`` is assigned in rounds too: a table gets
-    1 + its highest parent level once all its parents have one. Tables on a
-    cycle, or reaching one, keep a NULL level. Rounds are bounded by the longest
-    key path of any schema, and every round runs on all schemas at once.
+    ``level`` is assigned in rounds: a table gets 1 + its highest parent level once
+    all its parents have one. Tables on a cycle, or reaching one, keep a NULL level.
+    Of these, tables that no other one refers to are taken off in rounds; only what
+    is left, the cycles and the paths between them, is searched for ``in_cycle``.
+    Rounds are bounded by the longest key path of any schema, each is checkpointed,
+    and every round runs on all schemas at once.
     """
     shared_dir(tables.sparkSession)
     base, edges = key_edges(tables, key_usage)
     edges = edges.checkpoint()
-    # Transitive closure (schema, a, b): a reaches b.
-    reach = edges.select(SCHEMA, F.col("child").alias("a"), F.col("parent").alias("b")).checkpoint()
-    size = reach.count()
-    while True:
-        step = (reach.join(edges.withColumnRenamed("child", "b"), [SCHEMA, "b"])
-                .select(SCHEMA, "a", F.col("parent").alias("b")))
-        grown = reach.unionByName(step).distinct().checkpoint()
-        new_size = grown.count()
-        reach = grown
-        if new_size == size:
-            break
-        size = new_size
-    cyclic = reach.filter(F.col("a") == F.col("b")).select(SCHEMA, F.col("a").alias(TABLE)).distinct()
-
     nparents = edges.groupBy(SCHEMA, F.col("child").alias(TABLE)).agg(F.count(F.lit(1)).alias("_np"))
     levels = (base.join(nparents, [SCHEMA, TABLE], "left_anti")
               .withColumn("level", F.lit(0))).checkpoint()
@@ -240,12 +226,37 @@ def load_order(tables: DataFrame, key_usage: DataFrame) -> DataFrame:
         if n == known:
             break
         known = n
+    cyclic = _on_cycles(edges.join(levels.withColumnRenamed(TABLE, "parent"), [SCHEMA, "parent"], "left_anti"))
     return (base.join(levels, [SCHEMA, TABLE], "left")
             .join(cyclic.withColumn("in_cycle", F.lit(True)), [SCHEMA, TABLE], "left")
             .select(SCHEMA, TABLE, F.col("level").cast("int").alias("level"),
                     F.coalesce(F.col("in_cycle"), F.lit(False)).alias("in_cycle")))
 
 
+def _on_cycles(edges: DataFrame) -> DataFrame:
+    """Tables that reach themselves along edges from child to parent."""
+    edges = edges.checkpoint()
+    size = edges.count()
+    while size:
+        referred = edges.select(SCHEMA, F.col("parent").alias("child")).distinct()
+        edges = edges.join(referred, [SCHEMA, "child"], "left_semi").checkpoint()
+        left = edges.count()
+        if left == size:
+            break
+        size = left
+    # (schema, a, b): a reaches b.
+    reach = edges.select(SCHEMA, F.col("child").alias("a"), F.col("parent").alias("b"))
+    while size:
+        step = (reach.join(edges.withColumnRenamed("child", "b"), [SCHEMA, "b"])
+                .select(SCHEMA, "a", F.col("parent").alias("b")))
+        reach = reach.unionByName(step).distinct().checkpoint()
+        grown = reach.count()
+        if grown == size:
+            break
+        size = grown
+    return reach.filter(F.col("a") == F.col("b")).select(SCHEMA, F.col("a").alias(TABLE)).distinct()
+
+
 def migration_plan(tables: DataFrame, columns: DataFrame, key_usage: DataFrame) -> DataFrame:
     """Per schema: base tables, their columns, unknown types, cyclic tables and the deepest level."""
     schemas = tables.select(SCHEMA).distinct()

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ferry.operators import reconcile as RC
 from ferry.plans.parallel import as_finished
 from ferry.plans.targets import TargetTable, ensure_namespace
 from ferry.sources import copytext as C
-from ferry.sources.tables import ParquetSource
+from ferry.sources.tables import JdbcSource, ParquetSource
 from ferry.spec import TableSpec
 
 MANIFEST_SCHEMA = T.StructType([
@@ -52,6 +53,28 @@ class Target:
         ensure_namespace(self.spark, self.namespace, f"{self.folder}/_namespace", comment)
 
 
+@dataclass(frozen=True)
+class Naming:
+    """Names in the target: exact-match rules for tables, and for columns by their table's source name; the first match wins."""
+    tables: Sequence[tuple[str, str]] = ()
+    columns: dict[str, Sequence[tuple[str, str]]] = field(default_factory=dict)
+
+    def table(self, name: str) -> str:
+        return CF.rename_table(name, self.tables)
+
+    def column_names(self, table: str, names: Sequence[str]) -> tuple[str, ...]:
+        return tuple(CF.rename_table(name, self.columns.get(table, ())) for name in names)
+
+    def spec(self, spec: TableSpec) -> TableSpec:
+        names = self.column_names(spec.name, spec.names)
+        return replace(spec, name=self.table(spec.name), extra_json=self.column_names(spec.name, spec.extra_json),
+                       columns=tuple(replace(c, name=n) for c, n in zip(spec.columns, names, strict=True)))
+
+    def key(self, key: KY.ForeignKey) -> KY.ForeignKey:
+        return replace(key, child=self.table(key.child), columns=self.column_names(key.child, key.columns),
+                       parent=self.table(key.parent), ref_columns=self.column_names(key.parent, key.ref_columns))
+
+
 def column_comments(spec: TableSpec) -> dict[str, str]:
     return {c.name: c.comment for c in spec.columns if c.comment}
 
@@ -167,11 +190,16 @@ def create_views(target: Target, definitions: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(results, "view_name string, status string, error string")
 
 
-def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str, TableSpec],
+def migrate_database(spark: SparkSession, source: ParquetSource | JdbcSource, specs: dict[str, TableSpec],
                      target: Target, foreign_keys: list[KY.ForeignKey], unique_keys: dict[str, list[tuple]],
-                     views: dict[str, str] | None = None) -> DataFrame:
+                     views: dict[str, str] | None = None, naming: Naming = Naming(),
+                     declared_keys: Sequence[KY.ForeignKey] = ()) -> DataFrame:
     """Move every table of ``specs`` into ``target`` and report each table's counts.
 
+    ``specs`` and keys carry source names, which ``naming`` turns into target names;
+    ``declared_keys``, which the source does not know, carry target names. Views,
+    reports and tables use target names, the manifest source names.
+
     Per table: conform, quarantine rule breakers, write the typed table with its
     comments, report duplicate unique keys, seed identities from the column
     maximum, and mark the manifest done last, as soon as the table is finished.
@@ -186,22 +214,23 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
     key_report.replace(spark.createDataFrame([], UNIQUE_KEY_REPORT_SCHEMA))
 
     def one_table(name: str):
-        spec = specs[name]
+        spec = naming.spec(specs[name])
+        table = target.table(spec.name)
         src = source.read_if_present(name)
         if src is None:
-            write_table(target.table(name), spark.createDataFrame([], spec.conformed_schema), spec)
-            summary = (name, 0, 0, 0, "done")
+            write_table(table, spark.createDataFrame([], spec.conformed_schema), spec)
+            summary = (spec.name, 0, 0, 0, "done")
         else:
-            summary = tuple(migrate_table(src, spec, target).first())
-        loaded = target.table(name).read()
-        dups = [KY.duplicate_keys(loaded, index_name, list(cols)).withColumn("table_name", F.lit(name))
+            summary = tuple(migrate_table(CF.rename_columns(src, name, naming.columns), spec, target).first())
+        loaded = table.read()
+        dups = [KY.duplicate_keys(loaded, index_name, list(naming.column_names(name, cols))).withColumn("table_name", F.lit(spec.name))
                 for index_name, cols in unique_keys.get(name, [])]
         table_seeds = []
         for c in spec.columns:
             if c.is_identity:
                 hw = KY.high_water(loaded, c.name).first()
-                table_seeds.append((name, c.name, hw["max_value"], hw["next_value"]))
-                target.table(name).set_property(f"identity.{c.name}.next_value", str(hw["next_value"]))
+                table_seeds.append((spec.name, c.name, hw["max_value"], hw["next_value"]))
+                table.set_property(f"identity.{c.name}.next_value", str(hw["next_value"]))
         return summary, dups, table_seeds
 
     reports, seeds, errors = [], [], []
@@ -226,6 +255,8 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
     seed_schema = "table_name string, column_name string, max_value bigint, next_value bigint"
     target.table("_identity_seeds").replace(spark.createDataFrame(seeds, seed_schema))
 
+    moved = {naming.table(name) for name in specs}
+    all_keys = {(fk.child, fk.name): fk for fk in [*map(naming.key, foreign_keys), *declared_keys]}
     fk_counts = [
         KY.orphans(target.table(fk.child).read(), fk.columns, target.table(fk.parent).read(), fk.ref_columns)
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
@@ -233,7 +264,7 @@ def migrate_database(spark: SparkSession, source: ParquetSource, specs: dict[str
                 F.lit(fk.parent).alias("ref_table"), "orphan_rows",
                 F.lit(fk.update_rule).cast("string").alias("update_rule"),
                 F.lit(fk.delete_rule).cast("string").alias("delete_rule"))
-        for fk in foreign_keys if fk.child in specs and fk.parent in specs
+        for fk in all_keys.values() if fk.child in moved and fk.parent in moved
     ]
     if fk_counts:
         report = fk_counts[0]
@@ -300,8 +331,8 @@ def _has_files(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def resume_load(spark: SparkSession, source: ParquetSource, specs: dict[str, TableSpec], target: Target,
-                key_of: dict[str, str]) -> DataFrame:
+def resume_load(spark: SparkSession, source: ParquetSource | JdbcSource, specs: dict[str, TableSpec], target: Target,
+                key_of: dict[str, str], naming: Naming = Naming()) -> DataFrame:
     """Finish an interrupted load from its manifest without duplicating rows.
 
     The current state of a table is its manifest row with the highest attempt.
@@ -312,22 +343,23 @@ def resume_load(spark: SparkSession, source: ParquetSource, specs: dict[str, Tab
     table's quarantine. Kept rows still in source form are conformed and checked
     with them. ``rows_after`` counts the table and its quarantine. Each table gets
     a ``loading`` attempt row before and a ``done`` row after, so a rerun finds
-    everything done and changes nothing.
+    everything done and changes nothing. ``naming`` is that of the interrupted load.
     """
     target.create()
     state = load_state(target)
     out = []
-    for name, spec in specs.items():
+    for name, source_spec in specs.items():
+        spec = naming.spec(source_spec)
         status, attempt = state.get((spec.schema, name), (None, 0))
         if status == "done":
             out.append((name, "skipped", 0, None))
             continue
-        src = source.read(name)
+        src = CF.rename_columns(source.read(name), name, naming.columns)
         now = dt.datetime.now()
         append_manifest(target, [(spec.schema, name, attempt + 1, None, None, "loading", now)])
-        t = target.table(name)
+        t = target.table(spec.name)
         if status == "loading" and t.exists() and name in key_of:
-            key = key_of[name]
+            key = naming.column_names(name, [key_of[name]])[0]
             current = t.read()
             kept = RC.dedupe(current, key).join(src.select(key).distinct(), key, "left_semi")
             added = RC.missing_rows(src, current, key)

@@ -37,23 +37,47 @@ def scan_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in spec.names])
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, *, key: str | None = None,
-              lower: int | None = None, upper: int | None = None, partitions: int = 1,
-              fetch_size: int = 30000, properties: dict[str, str] | None = None) -> DataFrame:
+class JdbcSource:
+    """A live source database. Tables with an integer key in ``keys`` are read by ``partitions`` tasks, a key range each."""
+
+    def __init__(self, spark: SparkSession, url: str, keys: dict[str, str] | None = None, partitions: int = 64,
+                 properties: dict[str, str] | None = None):
+        self.spark, self.url, self.keys = spark, url, keys or {}
+        self.partitions, self.properties = partitions, properties
+
+    def read(self, table: str) -> DataFrame:
+        key = self.keys.get(table)
+        lower, upper = key_bounds(self.spark, self.url, table, key, self.properties) if key else (None, None)
+        return read_jdbc(self.spark, self.url, table, key=key, lower=lower, upper=upper, partitions=self.partitions,
+                         properties=self.properties)
+
+    def read_if_present(self, table: str) -> DataFrame | None:
+        """The table, or None when the source's own catalog does not list it."""
+        name = table.replace("'", "''")
+        query = ("(SELECT COUNT(*) AS n FROM information_schema.tables "
+                 f"WHERE table_schema = DATABASE() AND table_name = '{name}') found")
+        found = read_jdbc(self.spark, self.url, query, properties=self.properties).first()["n"]
+        return self.read(table) if found else None
+
+
+def jdbc_options(url: str, table: str, *, key: str | None = None, lower: int | None = None, upper: int | None = None,
+                 partitions: int = 1, fetch_size: int = 30000, properties: dict[str, str] | None = None) -> dict[str, str]:
+    """Reader options; a read is split only when the key and its bounds are known."""
+    options = {"url": url, "dbtable": table, "fetchsize": str(fetch_size), "preferTimestampNTZ": "true"} | (properties or {})
+    if key is not None and lower is not None and upper is not None and partitions > 1:
+        options |= {"partitionColumn": key, "lowerBound": str(lower), "upperBound": str(upper),
+                    "numPartitions": str(partitions)}
+    return options
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, **options) -> DataFrame:
     """Read a table over JDBC, range-split on an integer key when one is given.
 
     Each of ``partitions`` tasks reads one key range through its own connection;
     ``fetch_size`` bounds the rows a task holds at once. Date-times are read as
-    TIMESTAMP_NTZ.
+    TIMESTAMP_NTZ. Takes the arguments of :func:`jdbc_options`.
     """
-    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-              .option("fetchsize", str(fetch_size)).option("preferTimestampNTZ", "true"))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if key is not None and lower is not None and upper is not None and partitions > 1:
-        reader = (reader.option("partitionColumn", key).option("lowerBound", str(lower))
-                  .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
-    return reader.load()
+    return spark.read.format("jdbc").options(**jdbc_options(url, table, **options)).load()
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str,

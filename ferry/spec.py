@@ -126,16 +126,19 @@ class TableSpec:
 
 
 def catalog_specs(columns: DataFrame, schema: str, tables: list[str] | None = None,
-                  table_comments: DataFrame | None = None) -> dict[str, TableSpec]:
+                  table_comments: DataFrame | None = None,
+                  type_overrides: dict[str, tuple[str, str, bool]] | None = None) -> dict[str, TableSpec]:
     """Specs of the tables of ``schema`` (all, or those named), from catalog rows.
 
+    ``type_overrides`` replaces or adds entries of the type map, by base type: target
+    type, target type of unsigned columns, and whether the declared width is kept.
     Only the declarations of the chosen tables reach the Spark driver: a few rows per
     column, whatever the size of the data.
     """
     rows = columns.filter(F.col("table_schema") == schema)
     if tables is not None:
         rows = rows.filter(F.col("table_name").isin(tables))
-    mapped = ty.map_types(rows).select(
+    mapped = ty.map_types(rows, ty.type_map_frame(columns.sparkSession, type_overrides)).select(
         "table_name", "position", "column_name", "column_type", "base_type",
         ty.width_part(F.col("column_type")).alias("width"),
         ty.is_widened(F.col("column_type")).alias("widened"),

@@ -34,6 +34,16 @@ def test_load_order_levels_and_cycles(spark):
     assert ("s", "v") not in got
 
 
+def test_load_order_of_a_long_chain_and_of_cycles_with_a_path_between(spark):
+    chain = [f"t{i}" for i in range(7)]
+    pairs = list(zip(chain[1:], chain, strict=False)) + [("a", "b"), ("b", "a"), ("m", "a"), ("c", "m"), ("c", "d"), ("d", "c"), ("leaf", "c")]
+    names = sorted({n for pair in pairs for n in pair})
+    tables = spark.createDataFrame([("s", n, "BASE TABLE", 1, "") for n in names], TABLES)
+    usage = spark.createDataFrame([("s", c, f"{c}_{p}", 1, "x", "s", p, "id") for c, p in pairs], USAGE)
+    got = {r.table_name: (r.level, r.in_cycle) for r in K.load_order(tables, usage).collect()}
+    assert got == {n: (i, False) for i, n in enumerate(chain)} | {n: (None, n in "abcd") for n in ("a", "b", "c", "d", "m", "leaf")}
+
+
 def test_group_index_ordinals_and_names(spark):
     idx = spark.createDataFrame([
         ("s", "t", "PRIMARY", 1, "id", 0, "BTREE"), ("s", "t", "b_idx", 2, "y", 1, "HASH"),

@@ -25,6 +25,26 @@ def test_migrate_database_twice_gives_same_report(spark, sf001):
     assert target.table("payments").read().columns == specs["payments"].names
 
 
+def test_migration_with_other_names_keys_and_types(spark, sf001):
+    from pyspark.sql import types as T
+    from ferry.operators.keys import ForeignKey
+    target = L.fresh_target(spark, "renamed")
+    naming = M.Naming((("payments", "charges"),), {"payments": (("payment_id", "charge_id"),)})
+    declared = [ForeignKey("refunds_charge", "refunds", ("payment_id",), "charges", ("charge_id",))]
+    report = L.migrate_database(spark, sf001, target, exclude=["payment_lines"], naming=naming, declared_keys=declared,
+                                type_overrides={"int": ("bigint", "bigint", False)}, views=None)
+    names = {r.table_name for r in report.collect()}
+    assert {"charges", "refunds", "merchants"} <= names and not names & {"payments", "payment_lines"}
+    charges = target.table("charges").read()
+    assert "charge_id" in charges.columns and "payment_id" not in charges.columns
+    assert not any(isinstance(f.dataType, T.IntegerType) and f.name in ("merchant_id", "charge_id") for f in charges.schema)
+    assert charges.count() + target.table("charges__quarantine").read().count() == table(spark, sf001, "payments").count()
+    keys = {(r.table_name, r.constraint_name): r.ref_table for r in target.table("_foreign_key_report").read().collect()}
+    assert keys["refunds", "refunds_charge"] == "charges" and "payment_lines" not in keys.values()
+    specs = shop_specs(spark, sf001, ["payments"])
+    assert M.resume_load(spark, source(spark, sf001), specs, target, {"payments": "payment_id"}, naming).first().action == "skipped"
+
+
 def test_resume_twice_changes_nothing(spark, sf001):
     from pyspark.sql import functions as F
     specs = shop_specs(spark, sf001)

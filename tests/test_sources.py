@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ferry.jobs.common import shop_specs
-from ferry.sources.tables import ParquetSource, scan_table
+from ferry.sources.tables import ParquetSource, jdbc_options, scan_table
 
 
 def test_missing_table_reads_as_absent(spark, sf001):
@@ -18,3 +18,11 @@ def test_scan_keeps_catalog_order_and_every_row(spark, sf001):
     out = scan_table(df.select(*reversed(df.columns)), spec)
     assert out.columns == spec.names
     assert out.count() == df.count()
+
+
+def test_jdbc_reads_are_split_only_with_known_bounds():
+    split = jdbc_options("jdbc:mysql://host/shop", "payments", key="payment_id", lower=1, upper=900, partitions=8, properties={"user": "reader"})
+    assert (split["partitionColumn"], split["lowerBound"], split["upperBound"], split["numPartitions"]) == ("payment_id", "1", "900", "8")
+    assert split["user"] == "reader" and split["preferTimestampNTZ"] == "true"
+    empty = jdbc_options("jdbc:mysql://host/shop", "payments", key="payment_id", partitions=8)
+    assert "partitionColumn" not in empty and "numPartitions" not in empty
