@@ -43,11 +43,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def wide_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table for row-heavy work (rendering, parsing, hashing every column).
-
-    Spread over all cores when the scan has fewer splits than cores; a table
-    made of many files is returned as it is.
-    """
+    """A table for row-heavy work (rendering, parsing, hashing every column)."""
     return table(spark, folder, name)
 
 
