@@ -51,14 +51,16 @@ def search_annuli(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, pivot: np.ndarray, distance: np.ndarray,
     pivots: np.ndarray, longest: float, best: np.ndarray, named: np.ndarray,
 ) -> None:
-    """Improve each query's best scores and ids by rows of vectors sorted by pivot and distance; free places hold -inf.
+    """Improve each query's best scores and ids by rows of vectors in runs sorted by pivot and distance; free places hold -inf.
 
-    Annuli are short runs of rows around one pivot. By the triangle inequality no row of
+    Annuli are short runs of rows around one pivot, in order of distance. Files of the
+    index may follow each other in any order, so one also begins where the distance falls. By the triangle inequality no row of
     an annulus is nearer to a query than the query's distance to the pivot lies outside
     the annulus. Each query visits its annuli from the nearest bound outwards, and stops
     once the bound exceeds the distance of its k-th best row.
     """
-    starts = np.flatnonzero((np.arange(len(ids)) % ANNULUS == 0) | (np.diff(pivot, prepend=-1) != 0))
+    falls = np.diff(distance, prepend=distance[:1]) < 0
+    starts = np.flatnonzero((np.arange(len(ids)) % ANNULUS == 0) | (np.diff(pivot, prepend=-1) != 0) | falls)
     ends = np.append(starts[1:], len(ids))
     reach = _distances(np.column_stack([queries, np.zeros(len(queries))]), pivots)[:, pivot[starts]]
     bound = np.maximum(0, np.maximum(reach - distance[ends - 1], distance[starts] - reach))

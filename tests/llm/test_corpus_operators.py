@@ -209,6 +209,27 @@ def test_nearest_vectors_are_exact(spark):
         assert [(-r["score"], r["vec_id"]) for r in found] == best
 
 
+def test_nearest_vectors_are_exact_over_many_index_files(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(size=(1500, 3)), [4, 0, 0] + rng.normal(size=(2500, 3))])
+    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {(r["query_id"], r["rank"]): (r["score"], r["vec_id"]) for r in nearest_vectors(df, "vec_id % 100 = 0").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    whole = np.floor(vectors * 1024).astype(int)
+    for query in range(0, len(whole), 100):
+        scores = whole @ whole[query]
+        best = [i for i in np.lexsort((np.arange(len(whole)), -scores)).tolist() if i != query][:10]
+        assert [found[query, rank] for rank in range(1, 11)] == [(scores[i], i) for i in best]
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
