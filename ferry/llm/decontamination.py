@@ -85,32 +85,32 @@ def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, in
     """(start, end, edits) of the closest match of a whole passage within a region, or None beyond the budget.
 
     The region is only a few budgets longer than the passage, so the matrix is a
-    band: row by row, column c of row i stands for region position i + c.
+    band: row by row, column c of row i stands for region position i + c. Bytes missing
+    from the start of a region put it behind the passage, so c begins at -budget.
     """
     exact = region.tobytes().find(passage.tobytes())
     if exact >= 0:
         return exact, exact + len(passage), 0
-    width = len(region) - len(passage) + budget + 1
-    if width <= 0:
+    if len(region) < len(passage) - budget:
         return None
-    slots, far = np.arange(width + 1), 1 << 20
-    cost = np.where(slots <= len(region), 0, far)
+    slots, far = np.arange(-budget, len(region) - len(passage) + budget + 2), 1 << 20
+    cost = np.where((slots >= 0) & (slots <= len(region)), 0, far)
     origin = slots.copy()
-    padded = np.concatenate([region.astype(np.int64), np.full(len(passage) + width + 1, -1)])
+    padded = np.concatenate([np.full(budget, -1), region.astype(np.int64), np.full(len(passage) + len(slots), -1)])
     for i, byte in enumerate(passage.tolist()):
-        same = cost + (padded[i : i + width + 1] != byte)
+        same = cost + (padded[i : i + len(slots)] != byte)
         skipped = np.append(cost[1:], far) + 1
         best = np.minimum(same, skipped)
         came = np.where(same <= skipped, origin, np.append(origin[1:], 0))
         slack = best - slots
         lowest = np.minimum.accumulate(slack)
-        source = np.maximum.accumulate(np.where(slack == lowest, slots, 0))
+        source = np.maximum.accumulate(np.where(slack == lowest, np.arange(len(slots)), 0))
         cost, origin = lowest + slots, came[source]
         if cost.min() > budget:
             return None
     cost = np.where(slots + len(passage) <= len(region), cost, far)
     end = int(cost.argmin())
-    return (int(origin[end]), end + len(passage), int(cost[end])) if cost[end] <= budget else None
+    return (int(origin[end]), int(slots[end]) + len(passage), int(cost[end])) if cost[end] <= budget else None
 
 
 def match_passages(

@@ -123,6 +123,16 @@ def test_passages_are_found_within_the_edit_budget(spark, documents):
     assert set(texts_of(documents)) - set(texts_of(drop_contaminated(documents, benchmark))) == {5}
 
 
+def test_passages_that_lack_bytes_are_found_at_the_start_of_a_text(spark):
+    passage = prose(5, 60)[20:160]
+    texts = [passage[:at] + passage[at + 1 :] + more for at in (0, 3, 70, 139) for more in ("", " " + prose(6, 40))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = {r["doc_id"]: (r["start"], r["edits"]) for r in match_passages(df, benchmark).collect()}
+    assert found == {i: (0, 1) for i in range(len(texts))}
+    assert drop_contaminated(df, benchmark).count() == 0
+
+
 def test_shards_are_stable_and_gapless(documents):
     rows = assign_shards(documents, 4).collect()
     assert len(rows) == documents.count()
