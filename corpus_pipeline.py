@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.decontamination import drop_contaminated
@@ -45,12 +45,20 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks: not at all, once or twice."""
-    mixed = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), F.expr("int(taken / size)").alias("mixed_copies"))
-    copies = mixed.groupBy("mixed_id").agg(F.max("mixed_copies").alias("mixed_copies"))
+    """Take each document as often as the mix of sources asks: not at all, once or twice.
+
+    Rows are told apart by id, text and source. Rows alike in all three share their
+    copies evenly, so each source still gives as many words as the mix takes from it.
+    """
+    this_row = F.xxhash64(row_key(F.col("doc_id"), F.col("text")), F.col("source"))
+    mixed = mix_sources(docs.withColumn("mixed_row", this_row), carry=("mixed_row",)).where("size > 0")
+    copies = mixed.groupBy("mixed_row").agg(F.sum(F.expr("taken div size")).alias("mixed_copies"), F.count("*").alias("mixed_rows")).where("mixed_copies > 0")
+    place = F.row_number().over(Window.partitionBy("mixed_row").orderBy(F.xxhash64(*docs.columns)))
+    share = F.expr("mixed_copies div mixed_rows") + F.when(place <= F.col("mixed_copies") % F.col("mixed_rows"), 1).otherwise(0)
     return (
-        docs.join(copies.hint("merge"), F.col("doc_id") == F.col("mixed_id"))
-        .withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies")))
+        docs.withColumn("mixed_row", this_row).join(copies.hint("merge"), "mixed_row")
+        .withColumn("mixed_copies", share).where("mixed_copies > 0")
+        .withColumn("mixed_copies", F.explode(F.sequence(F.lit(1).cast("long"), "mixed_copies")))
         .select(docs.columns)
     )
 

@@ -39,7 +39,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def mix_sources(
     documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, repeats: int = REPEATS, seed: int = 7,
-    key: str = "doc_id", source: str = "source", text: str = "text",
+    key: str = "doc_id", source: str = "source", text: str = "text", carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes (``taken``), repeats counted.
 
@@ -52,13 +52,13 @@ def mix_sources(
     A document without text or words has size 0 and takes nothing; a NULL source is a
     source of its own, served last among ties. Repeated rows queue one by one, ties
     fall to the smaller key. The same rows and seed always give the same mix. An empty
-    table gives no rows; other columns are left out.
+    table gives no rows; of the other columns, those named in ``carry`` are kept.
     """
     sized = written(
         documents.select(
             F.col(key).alias("doc_id"), F.col(source).alias("source"),
             F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64(F.col(key), F.lit(seed)).alias("turn"),
+            F.xxhash64(F.col(key), F.lit(seed)).alias("turn"), *carry,
         ),
         "mix-sizes",
     )
@@ -71,19 +71,19 @@ def mix_sources(
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, repeats).withColumnRenamed("source", "owner").withColumnRenamed("source_size", "owned")
-    within = Window.partitionBy("source", "bin").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "bin").orderBy("turn", "doc_id", "size", *carry).rowsBetween(Window.unboundedPreceding, 0)
     queued = written(
         sized.withColumn("upto", F.sum("size").over(within))
         .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("in_bin")))
         .join(targets, F.col("source").eqNullSafe(F.col("owner")))
-        .select("doc_id", "source", "size", "turn", F.col("owned").alias("source_size"), "target", (F.col("before") + F.col("upto")).alias("queued")),
+        .select("doc_id", "source", "size", "turn", F.col("owned").alias("source_size"), "target", (F.col("before") + F.col("upto")).alias("queued"), *carry),
         "mix-queues",
     )
     finishes = [F.try_divide(F.col("queued") + F.col("source_size") * n, F.col("target")) for n in range(repeats)]
     budget = queued.select("source", "target").distinct().agg(F.sum("target")).first()[0] or 0.0
     cut = _cut(queued, finishes, budget, bins)
     copies = sum((F.when(_before(finish, cut), 1).otherwise(0) for finish in finishes), F.lit(0))
-    return queued.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"))
+    return queued.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken"), *carry)
 
 
 def _order(finish):

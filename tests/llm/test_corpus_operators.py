@@ -155,6 +155,21 @@ def test_mix_meets_targets(documents):
     assert sorted(rows) == sorted(mix_sources(documents.repartition(2)).collect())
 
 
+def test_mixed_rows_with_repeated_or_missing_ids_come_as_often_as_taken(spark):
+    rows = [(None if i % 3 == 0 else i // 8, prose(i, 5 + i % 7), "en", f"s{i % 2}") for i in range(90)]
+    rows += [(500, prose(500, 9), "en", "s2")] * 7 + [(None, None, "en", "s2")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    asked = Counter()
+    for row in mix_sources(df).collect():
+        asked[row["doc_id"], row["size"]] += row["taken"]
+    given = Counter()
+    for row in (mixed := corpus_pipeline.mix(spark, df, "")).collect():
+        given[row["doc_id"], len(row["text"].split())] += len(row["text"].split())
+    assert mixed.columns == df.columns
+    assert any(key is None for key, _ in given)
+    assert given == +asked
+
+
 def test_language_model_baseline_and_gain(documents):
     rows = score_texts(documents, F.col("doc_id") % 5 == 1).collect()
     tokens = {k: [*re.sub("[A-Z]", lambda m: m[0].lower(), t).split(), None] for k, t in texts_of(documents).items()}
