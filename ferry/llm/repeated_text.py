@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.ngram_join import row_key
 from ferry.llm.tables import read_table
 from ferry.llm.textbytes import Slice, SpanHash, mix, text_slices
 
@@ -18,7 +19,7 @@ LENGTH = 50
 GRAM = 25
 WINDOW = LENGTH - GRAM + 1
 BUCKET_BYTES = 12 << 20
-RUNS = "bucket int, common binary, rest binary, ids binary, places binary, room binary"
+RUNS = "bucket int, common binary, rest binary, ids binary, rows binary, places binary, room binary"
 CLEANED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -157,12 +158,13 @@ def suffix_runs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
             common[[a for a, _ in spans]] = 0
             rest = np.arange(LENGTH + GRAM) >= common[:, None]
             ids, room = _ids(batch.column(0))[part.first + row[order]], np.stack([before, after], axis=1)[order].astype(np.uint8)
-            places, common = (at - part.offsets[row])[order].astype(np.int64), common.astype(np.uint8)
+            rows = batch.column(3).to_numpy()[part.first + row[order]]
+            places, common = (at - part.offsets[row])[order].astype(np.uint32), common.astype(np.uint8)
             yield pa.RecordBatch.from_arrays([
                 pa.array([bucket[a] for a, _ in spans], pa.int32()), pa.array([common[a:b].tobytes() for a, b in spans], pa.binary()),
                 pa.array([strings[a:b][rest[a:b]].tobytes() for a, b in spans], pa.binary()),
-                *(pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()) for values in (ids, places, room)),
-            ], names=["bucket", "common", "rest", "ids", "places", "room"])
+                *(pa.array([values[a:b].tobytes() for a, b in spans], pa.binary()) for values in (ids, rows, places, room)),
+            ], names=["bucket", "common", "rest", "ids", "rows", "places", "room"])
 
 
 class Merged(NamedTuple):
@@ -240,12 +242,13 @@ def merge_runs(runs: list[tuple[bytes, bytes]]) -> Merged:
 
 
 def repeated_windows(table: pa.Table) -> pa.Table:
-    """(document, anchor place and 26 bits): bit o is set if the string from o bytes before the anchor is in a document with a smaller id."""
-    columns = {name: table.column(name).to_pylist() for name in ("common", "rest", "ids", "places", "room")}
+    """(document, row, anchor place and 26 bits): bit o is set if the string from o bytes before the anchor is in a document with a smaller id."""
+    columns = {name: table.column(name).to_pylist() for name in ("common", "rest", "ids", "rows", "places", "room")}
     number, common = merge_runs(list(zip(columns["common"], columns["rest"], strict=True)))
     strings = _decode(columns["common"], columns["rest"])[number]
     ids = np.frombuffer(b"".join(columns["ids"]), np.int64)[number]
-    places = np.frombuffer(b"".join(columns["places"]), np.int64)[number]
+    row_keys = np.frombuffer(b"".join(columns["rows"]), np.int64)[number]
+    places = np.frombuffer(b"".join(columns["places"]), np.uint32)[number].astype(np.int64)
     before, after = np.frombuffer(b"".join(columns["room"]), np.uint8).reshape(-1, 2)[number].T
     by_id = np.argsort(ids, kind="stable")
     left, bits = np.full(len(ids), len(ids) + (1 << 40), np.uint64), np.zeros(len(ids), np.int64)
@@ -260,7 +263,7 @@ def repeated_windows(table: pa.Table) -> pa.Table:
             least = np.repeat(ids[rows[first]], np.diff(np.append(first, len(rows))))
             bits[rows[least < ids[rows]]] |= 1 << back
     found = bits > 0
-    return pa.table({"doc_id": ids[found], "window": places[found] << WINDOW | bits[found]})
+    return pa.table({"doc_id": ids[found], "row_key": row_keys[found], "window": places[found] << WINDOW | bits[found]})
 
 
 def _decode(common: list[bytes], rest: list[bytes]) -> np.ndarray:
@@ -313,7 +316,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     bytes all around in an earlier document. The suffixes at the others are sorted
     where they are read, exchanged as front-coded runs and merged.
 
-    A NULL text is empty. Rows that share a key are taken as copies of one document; a
+    A NULL text is empty. Rows that share a key are parts of one document: none is earlier
+    than another, and each loses what documents with smaller keys hold. A
     document with a NULL key neither loses text nor marks that of others as repeated.
     An empty table gives no rows; other columns are left out.
     """
@@ -326,10 +330,13 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     shared = shared.groupBy("doc_id").agg(F.collect_list(F.struct("context", "repeats")).alias("marks"))
     compared = F.expr("transform(filter(marks, m -> NOT m.repeats), m -> m.context)").alias("compared")
     repeats = F.expr("transform(filter(marks, m -> m.repeats), m -> m.context)").alias("repeats")
-    runs = keyed.join(shared, "doc_id").select("doc_id", "text", compared).mapInArrow(lambda b: suffix_runs(b, buckets), RUNS)
-    windows = runs.groupBy("bucket").applyInArrow(repeated_windows, "doc_id long, window long")
-    windows = windows.distinct().groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
-    cut = keyed.join(shared, "doc_id", "left").join(windows, "doc_id", "left").select("doc_id", "text", "windows", repeats)
+    # Places hold for one text only, while rows that share a key may differ in text.
+    this_row = row_key(F.col("doc_id"), F.col("text"))
+    runs = keyed.join(shared, "doc_id").select("doc_id", "text", compared, this_row.alias("row_key")).mapInArrow(lambda b: suffix_runs(b, buckets), RUNS)
+    windows = runs.groupBy("bucket").applyInArrow(repeated_windows, "doc_id long, row_key long, window long")
+    windows = windows.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("row_key", "window")).alias("windows"))
+    own = F.transform(F.filter("windows", lambda w: w["row_key"] == this_row), lambda w: w["window"]).alias("windows")
+    cut = keyed.join(shared, "doc_id", "left").join(windows, "doc_id", "left").select("doc_id", "text", own, repeats)
     nothing = F.lit(None).cast("array<long>")
     whole = source.where("doc_id IS NULL").select("doc_id", "text", nothing.alias("windows"), nothing.alias("repeats"))
     return cut.mapInArrow(cut_windows, CLEANED).union(whole.mapInArrow(cut_windows, CLEANED))

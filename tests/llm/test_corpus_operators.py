@@ -99,6 +99,21 @@ def test_repeats_are_removed_byte_by_byte(documents):
         assert row["n_spans"] == sum(i - 1 not in gone for i in gone)
 
 
+def test_repeats_are_removed_from_each_row_that_shares_a_key(spark):
+    shared, other = prose(50, 30), prose(51, 30)
+    texts = [(1, f"{shared} one"), (2, f"two {other}"), (7, f"{prose(52, 90)} {shared[9:-9]} {prose(53, 5)}"), (7, f"{other[5:-20]} end"), (7, prose(54, 12)), (7, f"{prose(52, 90)} last"), (9, prose(55, 40))]
+    df = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    expected = []
+    for key, text in texts:
+        body, gone = text.encode(), set()
+        for i in range(len(body) - 49):
+            if any(k < key and body[i : i + 50] in t.encode() for k, t in texts):
+                gone.update(range(i, i + 50))
+        expected.append((key, len(body), len(gone), hashlib.sha256(bytes(b for i, b in enumerate(body) if i not in gone)).hexdigest()))
+    assert sum(e[2] > 0 for e in expected) == 2
+    assert sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["kept_sha256"]) for r in remove_repeats(df).collect()) == sorted(expected)
+
+
 def test_merged_runs_are_sorted():
     rng = np.random.default_rng(2)
     strings = [sorted(bytes(rng.integers(97, 99, 75).tolist()) for _ in range(rng.integers(1, 40))) for _ in range(5)]
