@@ -81,7 +81,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, count: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64, kept for the next slice."""
-    if len(_POWERS.get(base, ())) < count:
+    if base not in _POWERS or len(_POWERS[base]) < count:
         steps = np.full(max(count, SLICE_BYTES + 1), base, np.uint64)
         steps[0] = 1
         if count > 4 * SLICE_BYTES:

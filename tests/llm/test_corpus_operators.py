@@ -9,10 +9,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ferry.llm import textbytes
 from ferry.llm.decontamination import drop_contaminated, match_passages
 from ferry.llm.language_model import score_texts
 from ferry.llm.mixing import mix_sources
@@ -45,6 +47,13 @@ def texts_of(df) -> dict[int, str]:
     return {r["doc_id"]: r["text"] or "" for r in df.collect()}
 
 
+def test_a_slice_without_bytes_in_a_fresh_worker(monkeypatch):
+    """The first texts that a worker meets may all be NULL or empty."""
+    monkeypatch.setattr(textbytes, "_POWERS", {})
+    for part in textbytes.text_slices(pa.array([None, "", None])):
+        assert not len(textbytes.word_hashes(part.data, textbytes.find_words(part.data, part.offsets)))
+
+
 def test_join_similar_finds_every_link(documents):
     sets = {}
     for key, text in texts_of(documents).items():
