@@ -164,6 +164,11 @@ def append_manifest(target: Target, rows: list[tuple]) -> None:
         m.create(df)
 
 
+def manifest_row(key: tuple[str, str], attempts: dict[tuple[str, str], tuple[str, int]], loaded_rows: int | None, status: str) -> tuple:
+    """The next attempt row of a table, given the latest ones."""
+    return *key, attempts.get(key, (None, 0))[1] + 1, loaded_rows, None, status, dt.datetime.now()
+
+
 def load_state(target: Target) -> dict[tuple[str, str], tuple[str, int]]:
     """Status and number of the latest attempt at each table, by schema and name."""
     m = target.table("_load_manifest")
@@ -247,8 +252,7 @@ def migrate_database(spark: SparkSession, source: ParquetSource | JdbcSource, sp
         except Exception as e:  # raised once the other tables are finished
             errors.append(e)
             status = "failed"
-        attempt = attempts.get((spec.schema, name), (None, 0))[1] + 1
-        append_manifest(target, [(spec.schema, name, attempt, loaded_rows, None, status, dt.datetime.now())])
+        append_manifest(target, [manifest_row((spec.schema, name), attempts, loaded_rows, status)])
     if errors:
         raise errors[0]
 

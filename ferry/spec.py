@@ -7,7 +7,7 @@ it and runs on the executors.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,14 +138,6 @@ def catalog_specs(columns: DataFrame, schema: str, tables: list[str] | None = No
     rows = columns.filter(F.col("table_schema") == schema)
     if tables is not None:
         rows = rows.filter(F.col("table_name").isin(tables))
-    mapped = ty.map_types(rows, ty.type_map_frame(columns.sparkSession, type_overrides)).select(
-        "table_name", "position", "column_name", "column_type", "base_type",
-        ty.width_part(F.col("column_type")).alias("width"),
-        ty.is_widened(F.col("column_type")).alias("widened"),
-        "target_type", "known", "is_nullable", "column_default", "extra", "comment",
-        F.when(ty.base_type(F.col("column_type")).isin("enum", "set"),
-               ty.enum_labels(F.col("column_type"))).alias("labels"),
-    ).dropDuplicates(["table_name", "position"])
     comments: dict[str, str] = {}
     if table_comments is not None:
         chosen = table_comments.filter(F.col("table_schema") == schema)
@@ -153,9 +145,22 @@ def catalog_specs(columns: DataFrame, schema: str, tables: list[str] | None = No
             chosen = chosen.filter(F.col("table_name").isin(tables))
         for r in chosen.select("table_name", "table_comment").collect():
             comments[r["table_name"]] = r["table_comment"] or ""
-    by_table: dict[str, list[ColumnSpec]] = {}
+    return {name: replace(spec, comment=comments.get(name, "")) for (_, name), spec in specs_by_table(rows, type_overrides).items()}
+
+
+def specs_by_table(columns: DataFrame, type_overrides: dict[str, tuple[str, str, bool]] | None = None) -> dict[tuple[str, str], TableSpec]:
+    """Specs of all tables that ``columns`` declares, by schema and name, read in one job."""
+    mapped = ty.map_types(columns, ty.type_map_frame(columns.sparkSession, type_overrides)).select(
+        "table_schema", "table_name", "position", "column_name", "column_type", "base_type",
+        ty.width_part(F.col("column_type")).alias("width"),
+        ty.is_widened(F.col("column_type")).alias("widened"),
+        "target_type", "known", "is_nullable", "column_default", "extra", "comment",
+        F.when(ty.base_type(F.col("column_type")).isin("enum", "set"),
+               ty.enum_labels(F.col("column_type"))).alias("labels"),
+    ).dropDuplicates(["table_schema", "table_name", "position"])
+    by_table: dict[tuple[str, str], list[ColumnSpec]] = {}
     for r in mapped.collect():
-        by_table.setdefault(r["table_name"], []).append(
+        by_table.setdefault((r["table_schema"], r["table_name"]), []).append(
             ColumnSpec(
                 name=r["column_name"], position=r["position"], column_type=r["column_type"],
                 base_type=r["base_type"], width=r["width"], widened=bool(r["widened"]),
@@ -165,10 +170,7 @@ def catalog_specs(columns: DataFrame, schema: str, tables: list[str] | None = No
                 labels=tuple(r["labels"] or ()),
             )
         )
-    return {
-        t: TableSpec(schema, t, tuple(sorted(cols, key=lambda c: c.position)), comments.get(t, ""))
-        for t, cols in by_table.items()
-    }
+    return {key: TableSpec(*key, tuple(sorted(cols, key=lambda c: c.position))) for key, cols in by_table.items()}
 
 
 def table_spec(columns: DataFrame, schema: str, table: str,
