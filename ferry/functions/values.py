@@ -24,7 +24,7 @@ ZERO_TIMESTAMP = "0001-01-01 00:00:00"
 ZERO_DATE_TEXT = "0000-00-00"
 ZERO_DATETIME_TEXT = "0000-00-00 00:00:00"
 
-ALL_ZERO_PATTERN = r"^0000-00-00( 00:00:00(\.0+)?)?$"
+ALL_ZERO_PATTERN = r"^0000-00-00( 00:00:00(\.0+)?)?\z"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 HEX_FIELD_PATTERN = r"^\\x([0-9A-Fa-f]{2})*$"
@@ -63,6 +63,14 @@ def unescape_text(c: Column) -> Column:
     return F.when(c.contains("\\"), F.array_join(F.transform(pieces, undo), "\\")).otherwise(c)
 
 
+def source_equality(c: Column) -> Column:
+    """Texts that the source compares as equal, made equal: without trailing blanks, each letter lower-cased by itself.
+
+    The capital sigma is lower-cased first, as its small letter depends on its place in a word.
+    """
+    return F.lower(F.replace(F.rtrim(c), F.lit("\u03a3"), F.lit("\u03c3")))
+
+
 def mark_null(rendered: Column) -> Column:
     """NULL becomes the two characters backslash-N."""
     return F.coalesce(rendered, F.lit(NULL_MARK))

@@ -113,8 +113,12 @@ SHOP_ROW_RULES = {
 }
 
 
-def any_violation(table: str) -> str:
-    return "(" + " OR ".join(f"coalesce({cond}, false)" for _, _, cond in SHOP_ROW_RULES[table]) + ")"
+# Rules whose breach no repair of a value mends.
+LASTING_RULES = ("not_null", "enum")
+
+
+def any_violation(table: str, rules: tuple[str, ...] = (*LASTING_RULES, "type_fit")) -> str:
+    return "(" + " OR ".join(f"coalesce({cond}, false)" for _, rule, cond in SHOP_ROW_RULES[table] if rule in rules) + ")"
 
 
 def reasons(table: str) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.jobs import duck as D
-from ferry.jobs.common import (DATA_TABLES, JSON_TEXT_COLUMNS, SHOP, one_row, shop_specs, source, table,
-                               union_all, wide_table)
+from ferry.jobs.common import (COLUMN_RENAMES, DATA_TABLES, JSON_TEXT_COLUMNS, SHOP, TABLE_RENAMES, one_row, shop_specs,
+                               source, table, union_all, wide_table)
 from ferry.jobs.keys import shop_foreign_keys
 from ferry.operators import catalog as K
 from ferry.operators import conform as CF
@@ -22,6 +22,8 @@ from ferry.operators import keys as KY
 from ferry.operators import layout as LY
 from ferry.operators import reconcile as RC
 from ferry.plans import migrate as M
+from ferry.plans import quarantine as Q
+from ferry.plans.inserts import insert_rows
 from ferry.plans.targets import TargetTable
 from ferry.session import fresh_dir, fresh_namespace
 from ferry.sources import copytext as C
@@ -39,6 +41,9 @@ SHOP_VIEWS = {"merchant_daily": MERCHANT_DAILY_VIEW}
 PAYMENT_KEY = "payment_id"
 
 
+ROWS_PER_READER = 30_000
+
+
 def fresh_target(spark: SparkSession, label: str) -> M.Target:
     return M.Target(spark, fresh_namespace(label), fresh_dir(spark, label))
 
@@ -67,6 +72,12 @@ def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def plan_read_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Key ranges of equal row counts for parallel readers of merchants and payments."""
+    return union_all([KY.key_ranges(table(spark, folder, t), key, ROWS_PER_READER).select(F.lit(t).alias("table_name"), "range_no", "lower_id", "upper_id", "row_count")
+                      for t, key in (("merchants", "merchant_id"), ("payments", PAYMENT_KEY))])
+
+
 def probe_nonempty(spark: SparkSession, folder: str) -> DataFrame:
     """Whether target_payments and refunds hold any row (reads at most one row each)."""
     return union_all([
@@ -249,6 +260,70 @@ def migrate_database(spark: SparkSession, folder: str, target: M.Target | None =
                               shop_foreign_keys(spark, folder), _shop_unique_keys(spark, folder), views, naming, declared_keys)
 
 
+# The source's long texts hold JSON documents; the target checks them as such.
+LONG_TEXT_AS_JSON = {"longtext": ("json", "json", False)}
+RENAMED_KEYS = (KY.ForeignKey("refunds_payment_foreign", "refunds", ("payment_id",), "renamed_payments", ("renamed_payment_id",)),)
+
+
+def migrate_with_config(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop moved under settings: other names, a left-out table, a further foreign key and another target type.
+
+    One row per table, with its keys and the loaded rows that break any of them.
+    """
+    target, naming = fresh_target(spark, "configured"), M.Naming(TABLE_RENAMES, COLUMN_RENAMES)
+    report = migrate_database(spark, folder, target, exclude=["schema_migrations"], naming=naming, declared_keys=RENAMED_KEYS,
+                              type_overrides=LONG_TEXT_AS_JSON)
+    originals = {naming.table(r["table_name"]): r["table_name"] for r in
+                 table(spark, folder, "catalog_tables").filter(F.col("table_schema") == SHOP).select("table_name").distinct().collect()}
+    keys = {(fk.child, fk.name): fk for fk in [*map(naming.key, shop_foreign_keys(spark, folder)), *RENAMED_KEYS]}
+    rows = []
+    for r in report.collect():
+        own = [fk for fk in keys.values() if fk.child == r["table_name"]]
+        edges = [(fk.columns, KY.parent_keys(target.table(fk.parent).read(), fk.ref_columns, fk.columns)) for fk in own if target.table(fk.parent).exists()]
+        orphans = KY.orphan_rows(target.table(r["table_name"]).read(), edges).first()["orphan_rows"] if edges else 0
+        rows.append((r["table_name"], originals[r["table_name"]], r["source_rows"], r["loaded_rows"], r["rejected_rows"], len(own), orphans))
+    return spark.createDataFrame(rows, "table_name string, original_name string, source_rows bigint, loaded_rows bigint, "
+                                       "rejected_rows bigint, foreign_keys bigint, orphan_rows bigint")
+
+
+def insert_payments(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    """Migrate payments, then insert new ones that name only some columns; returns these as the table holds them."""
+    spec = shop_specs(spark, folder, ["payments"])["payments"]
+    target = fresh_target(spark, "inserts")
+    M.migrate_table(table(spark, folder, "payments"), spec, target)
+    inserted = insert_rows(target.table("payments"), rows)
+    return inserted.select("merchant_id", "payment_id", "amount", "currency", "status", "risk_flags", "created_at", "note")
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate the shop, then load the quarantined rows whose long texts or impossible dates can be mended."""
+    target = fresh_target(spark, "replay")
+    migrate_database(spark, folder, target, views=None)
+    return union_all([Q.replay_quarantine(target, spec) for spec in shop_specs(spark, folder).values()])
+
+
+def create_views(spark: SparkSession, folder: str, definitions: dict[str, str]) -> DataFrame:
+    """Create views, which use the source's names, over payments and merchants loaded whole, payments under a new name.
+
+    One row per view: its status and, once created, its rows and the sum of their ``total``.
+    """
+    specs = shop_specs(spark, folder, ["payments", "merchants"])
+    target, naming = fresh_target(spark, "views"), M.Naming(TABLE_RENAMES, COLUMN_RENAMES)
+    for name, spec in specs.items():
+        renamed = naming.spec(spec)
+        M.publish_table(target, renamed, CF.conform_types(CF.rename_columns(table(spark, folder, name), name, naming.columns), renamed))
+    created = M.create_views(target, definitions, M.source_names(target, specs, naming))
+    target.table("_view_report").create(created)
+    rows = []
+    for r in created.collect():
+        totals = (None, None)
+        if r["status"] == "created":
+            totals = spark.table(f"`{target.namespace}`.`{r['view_name']}`").agg(
+                F.count(F.lit(1)), F.coalesce(F.sum(F.col("total").cast("decimal(38,2)")), F.lit(0)).cast("decimal(38,2)")).first()
+        rows.append((r["view_name"], r["status"], *totals))
+    return spark.createDataFrame(rows, "view_name string, status string, row_count bigint, total decimal(38,2)")
+
+
 def minimum_migration_slice(spark: SparkSession, folder: str) -> DataFrame:
     """payments end to end through COPY text, with key checks and one reconciliation row.
 
@@ -326,13 +401,20 @@ UNION ALL SELECT 'payment_lines', count(*) FROM payment_lines
 UNION ALL SELECT 'refunds', count(*) FROM refunds
 """
 
+PLAN_READ_RANGES_SQL = """
+WITH n AS (
+    SELECT 'merchants' AS table_name, merchant_id AS id, row_number() OVER (ORDER BY merchant_id) AS n FROM merchants
+    UNION ALL SELECT 'payments', payment_id, row_number() OVER (ORDER BY payment_id) FROM payments)
+SELECT table_name, (n - 1) // 30000 AS range_no, min(id) AS lower_id, max(id) AS upper_id, count(*) AS row_count FROM n GROUP BY 1, 2
+"""
+
 PROBE_NONEMPTY_SQL = """
 SELECT 'target_payments' AS table_name, EXISTS (SELECT 1 FROM target_payments) AS has_rows
 UNION ALL SELECT 'refunds', EXISTS (SELECT 1 FROM refunds)
 """
 
 CURRENT_LOAD_STATE_SQL = """
-SELECT table_schema, table_name, count(DISTINCT attempt) AS attempts,
+SELECT table_schema, table_name, count(*) AS attempts,
        arg_max(status, attempt) AS status, arg_max(row_count, attempt) AS row_count,
        arg_max(size_mb, attempt) AS size_mb
 FROM load_manifest GROUP BY table_schema, table_name
@@ -411,8 +493,7 @@ RESYNC_TARGET_SQL = _KEYS + """
 SELECT 'payments' AS table_name,
        (SELECT count(*) FROM sk WHERE payment_id NOT IN (SELECT payment_id FROM tk)) AS inserted,
        (SELECT count(*) FROM ch) AS updated,
-       (SELECT CAST(coalesce(sum(copies - 1), 0) AS BIGINT) FROM tk WHERE payment_id IN (SELECT payment_id FROM sk))
-         AS removed_copies,
+       (SELECT CAST(coalesce(sum(copies - 1), 0) AS BIGINT) FROM tk) AS removed_copies,
        (SELECT CAST(coalesce(sum(copies), 0) AS BIGINT) FROM tk WHERE payment_id NOT IN (SELECT payment_id FROM sk))
          AS deleted,
        (SELECT count(*) FROM payments) AS rows_after
@@ -449,6 +530,30 @@ MIGRATE_DATABASE_SQL = "\nUNION ALL ".join(
      for t in DATA_TABLES]
     + ["SELECT 'schema_migrations', 0, 0, 0, 'done'"])
 
+_REFUSED = {t: f"({D.any_violation(t)})" for t in DATA_TABLES}
+_REFUSED["payments"] = f"({_REFUSED['payments']} OR (meta IS NOT NULL AND NOT json_valid(meta)))"
+
+MIGRATE_WITH_CONFIG_SQL = "WITH " + ", ".join(f"loaded_{t} AS (SELECT * FROM {t} WHERE NOT {bad})" for t, bad in _REFUSED.items()) + """,
+orphans AS (
+    SELECT 'payments' AS original_name, 1 AS foreign_keys, count(*) AS orphan_rows FROM loaded_payments
+    WHERE merchant_id IS NOT NULL AND merchant_id NOT IN (SELECT merchant_id FROM loaded_merchants)
+    UNION ALL SELECT 'payment_lines', 1, count(*) FROM loaded_payment_lines WHERE payment_id NOT IN (SELECT payment_id FROM loaded_payments)
+    UNION ALL SELECT 'refunds', 2, count(*) FROM loaded_refunds r
+    WHERE payment_id NOT IN (SELECT payment_id FROM loaded_payments)
+       OR (line_no IS NOT NULL AND NOT EXISTS (SELECT 1 FROM loaded_payment_lines l WHERE l.payment_id = r.payment_id AND l.line_no = r.line_no))
+    UNION ALL SELECT 'merchants', 0, 0),
+sizes AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS original_name, count(*) AS source_rows, count(*) FILTER (WHERE {bad}) AS rejected_rows FROM {t}" for t, bad in _REFUSED.items()) + """)
+SELECT CASE original_name WHEN 'payments' THEN 'renamed_payments' ELSE original_name END AS table_name, original_name, source_rows,
+       source_rows - rejected_rows AS loaded_rows, rejected_rows, foreign_keys, orphan_rows
+FROM sizes JOIN orphans USING (original_name)
+"""
+
+REPLAY_QUARANTINE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE {D.any_violation(t)}) AS quarantined_rows, "
+    f"count(*) FILTER (WHERE {D.any_violation(t)}) - count(*) FILTER (WHERE {D.any_violation(t, D.LASTING_RULES)}) AS repaired_rows, "
+    f"count(*) FILTER (WHERE {D.any_violation(t, D.LASTING_RULES)}) AS remaining_rows FROM {t}" for t in DATA_TABLES)
+
 MINIMUM_MIGRATION_SLICE_SQL = """
 SELECT 'payments' AS table_name, count(*) AS source_rows, count(*) AS loaded_rows,
        (SELECT count(*) FROM (SELECT payment_id FROM payments WHERE payment_id IS NOT NULL

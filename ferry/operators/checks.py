@@ -96,7 +96,7 @@ def column_checks(col: ColumnSpec, stored: T.DataType, rules=ROW_RULES,
             out.append(Check(TYPE_FIT, FIT_RANGE, col.name, range_broken(c, col.spark_type)))
         if FIT_DATE in fit_rules and col.kind in (S.KIND_DATE, S.KIND_DATETIME) and is_text:
             out.append(Check(TYPE_FIT, FIT_DATE, col.name, date_broken(c, col.kind)))
-        if FIT_JSON in fit_rules and is_text and (col.kind == S.KIND_JSON or col.name in json_columns):
+        if is_text and (col.kind == S.KIND_JSON or (FIT_JSON in fit_rules and col.name in json_columns)):
             out.append(Check(TYPE_FIT, FIT_JSON, col.name, json_broken(c)))
     return out
 

@@ -93,11 +93,22 @@ def rename_columns(df: DataFrame, table: str,
     return df.select(*[_ref(c).alias(new_name(c)) for c in df.columns])
 
 
+def clock_sql(default: str | None) -> str | None:
+    """The Spark SQL of a default that is a clock function, else None."""
+    upper = (default or "").strip().upper()
+    if upper.startswith(("CURRENT_TIMESTAMP", "NOW(", "LOCALTIMESTAMP")):
+        return "localtimestamp()"
+    if upper.startswith("UTC_TIMESTAMP"):
+        return "convert_timezone('UTC', localtimestamp())"
+    return "current_date()" if upper in ("CURRENT_DATE", "CURDATE()") else None
+
+
 def default_value(col: ColumnSpec) -> Column:
     """The declared default of a column as a typed literal (or clock expression).
 
     Handles NULL, bit literals ``b'101'``, hex literals ``0x00FF``, the clock
-    functions, zero dates and plain literals; the result has the conformed type.
+    functions, zero dates and plain literals; the result has the conformed type, NULL
+    where the type cannot hold the default.
     """
     raw = col.default
     target = col.spark_type
@@ -105,12 +116,8 @@ def default_value(col: ColumnSpec) -> Column:
         return F.lit(None).cast(target)
     text = raw.strip()
     upper = text.upper()
-    if upper.startswith("CURRENT_TIMESTAMP") or upper.startswith("NOW(") or upper == "LOCALTIMESTAMP":
-        return F.localtimestamp().cast(target)
-    if upper.startswith("UTC_TIMESTAMP"):
-        return F.convert_timezone(F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")).cast(target)
-    if upper in ("CURRENT_DATE", "CURDATE()"):
-        return F.current_date().cast(target)
+    if clock := clock_sql(raw):
+        return F.expr(clock).cast(target)
     if upper.startswith("B'") and text.endswith("'"):
         digits = text[2:-1].lstrip("0") or "0"
         if col.kind == S.KIND_BITS:
@@ -127,7 +134,7 @@ def default_value(col: ColumnSpec) -> Column:
         return V.date_from_text(F.lit(text))
     if col.kind == S.KIND_DATETIME:
         return V.timestamp_from_text(F.lit(text))
-    return F.lit(text).cast(target)
+    return F.lit(text).try_cast(target)
 
 
 def apply_defaults(df: DataFrame, spec: TableSpec, omitted: Iterable[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ferry.functions.values import source_equality
 from ferry.session import shared_dir
 
 CASCADE = "CASCADE"
@@ -62,6 +63,18 @@ def duplicate_keys(df: DataFrame, index_name: str, cols: Sequence[str]) -> DataF
             .select(F.lit(index_name).alias("index_name"), key_text(cols).alias("key_text"), "rows"))
 
 
+def case_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that the source compares as equal but the target keeps apart: column_name, first_spelling, spellings, row_count.
+
+    Rows are first counted per value, which combines map-side, so a frequent value costs one entry per partition.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _ref(c).alias("value")) for c in columns])
+    values = df.select(F.inline(entries)).where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    groups = values.groupBy("column_name", source_equality(F.col("value")).alias("equal")).agg(
+        F.min("value").alias("first_spelling"), F.count(F.lit(1)).alias("spellings"), F.sum("rows").alias("row_count"))
+    return groups.where("spellings > 1").drop("equal")
+
+
 def unique_violations(df: DataFrame, cols: Sequence[str], primary: bool) -> Column:
     """Rows beyond the first per key (no NULL part), plus NULL-keyed rows for a primary key.
 
@@ -244,6 +257,23 @@ def high_water(df: DataFrame, column: str) -> DataFrame:
         "max_value", F.coalesce(F.col("max_value") + 1, F.lit(1)).cast("bigint").alias("next_value"))
 
 
+def number_rows(rows: DataFrame, column: str, after: DataFrame) -> DataFrame:
+    """Number checkpointed rows densely in their present order, from one above the ``max_value`` of ``after``.
+
+    A row's number is the count of rows in earlier partitions plus its position in its
+    own partition: a per-partition count (one row per partition) and a running sum over
+    those counts, joined back as a small broadcast. No global window puts all rows in one task.
+    """
+    numbered = rows.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    numbered = numbered.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    offsets = offsets.crossJoin(after.select("max_value"))
+    return numbered.join(F.broadcast(offsets), "_part").withColumn(
+        column, (F.coalesce(F.col("max_value"), F.lit(0)) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+
+
 def assign_identity(df: DataFrame, column: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Keep supplied ids and number the other rows densely after the high-water mark.
 
@@ -251,10 +281,7 @@ def assign_identity(df: DataFrame, column: str, order: Sequence[str], partitions
     first), then on the remaining columns, then on their scan position, and
     written once as a checkpoint. Exact repeats therefore sit next to each
     other, yet a very large group of them can still be split across range
-    partitions. A row's number is the count of rows in earlier partitions plus
-    its position in its own partition: a per-partition count (one row per
-    partition) and a running sum over those counts, joined back as a small
-    broadcast. No global window puts all rows in one task.
+    partitions. Then :func:`number_rows` numbers them.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -262,16 +289,31 @@ def assign_identity(df: DataFrame, column: str, order: Sequence[str], partitions
     keys = list(order) + [c for c in df.columns if c not in order and c != column]
     sort_cols = [_ref(c).asc_nulls_first() for c in keys] + [F.col("_scan_pos")]
     supplied = df.filter(_ref(column).isNotNull())
-    start = high_water(df, column).select("max_value")
     pending = (df.filter(_ref(column).isNull()).withColumn("_scan_pos", F.monotonically_increasing_id())
                .repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)).checkpoint()
-    numbered = pending.withColumns({"_part": F.spark_partition_id(),
-                                    "_pos": F.monotonically_increasing_id()})
-    numbered = numbered.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    offsets = offsets.crossJoin(start)
-    out = numbered.join(F.broadcast(offsets), "_part").withColumn(
-        column, (F.coalesce(F.col("max_value"), F.lit(0)) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-    return supplied.unionByName(out.select(*df.columns))
+    return supplied.unionByName(number_rows(pending, column, high_water(df, column)).select(*df.columns))
+
+
+def key_ranges(df: DataFrame, key: str, rows_each: int) -> DataFrame:
+    """Ranges of an integer key that hold ``rows_each`` rows each, the last one the rest: range_no, lower_id, upper_id, row_count.
+
+    Only the keys are sorted, across partitions, and numbered by partition counts.
+    """
+    shared_dir(df.sparkSession)
+    keys = df.select(_ref(key).cast("bigint").alias("_key")).where("_key IS NOT NULL").repartitionByRange("_key").sortWithinPartitions("_key").checkpoint()
+    none = df.sparkSession.sql("SELECT 0 AS max_value")
+    return number_rows(keys, "_number", none).groupBy(F.expr(f"(_number - 1) DIV {rows_each}").alias("range_no")).agg(
+        F.min("_key").alias("lower_id"), F.max("_key").alias("upper_id"), F.count(F.lit(1)).alias("row_count"))
+
+
+def orphan_rows(child: DataFrame, edges: Sequence[tuple[Sequence[str], DataFrame]]) -> DataFrame:
+    """One row: child rows that break any of several foreign keys, each counted once.
+
+    ``edges`` holds each key's columns and its distinct parent keys, named alike.
+    """
+    columns = list(dict.fromkeys(c for cols, _ in edges for c in cols))
+    out, broken = child.select(*map(_ref, columns)), F.lit(False)
+    for i, (cols, keys) in enumerate(edges):
+        out = out.join(keys.withColumn(f"_hit{i}", F.lit(True)), on=list(cols), how="left")
+        broken = broken | (no_null_part(cols) & F.col(f"_hit{i}").isNull())
+    return out.agg(F.count_if(broken).alias("orphan_rows"))

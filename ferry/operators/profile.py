@@ -84,6 +84,4 @@ def sampled_size(df: DataFrame, spec: TableSpec, fraction: float = 0.01, min_row
     frac = 1.0 if n <= min_rows else min(1.0, max(fraction, (min_rows + 5 * min_rows**0.5) / n))
     sample = df if frac >= 1.0 else df.sample(withReplacement=False, fraction=frac, seed=seed)
     ratio = sample.agg((F.sum(F.octet_length(copy_line(df, spec)) + 1) / F.sum(raw_bytes(df))).alias("_r"))
-    # Rounded to the two places of a manifest's size_mb.
-    return ratio.select(F.round(F.coalesce(F.col("_r"), F.lit(1.0)) * F.lit(float(totals["proxy"])) / F.lit(MIB), 2)
-                        .alias("est_size_mb"))
+    return ratio.select((F.coalesce(F.col("_r"), F.lit(1.0)) * F.lit(float(totals["proxy"])) / F.lit(MIB)).alias("est_size_mb"))

@@ -67,10 +67,10 @@ def row_digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
-def _digest_halves(df: DataFrame, names: tuple[str, str]) -> list[Column]:
-    """The first 30 hex digits of the MD5 of a row's values, as two integers."""
-    digest = F.md5(value_text(df))
-    return [F.conv(F.substring(digest, start, 15), 16, 10).cast("bigint").alias(n) for start, n in zip((1, 16), names)]
+def _row_hashes(df: DataFrame, names: tuple[str, str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row's typed values; a NULL counts by its place."""
+    values = [part for c in df.columns for part in (_ref(c), _ref(c).isNull())]
+    return [F.xxhash64(F.lit(salt), *values).alias(name) for salt, name in enumerate(names)]
 
 
 def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest") -> DataFrame:
@@ -92,17 +92,17 @@ def multiset_surplus(left: DataFrame, right: DataFrame, digest: str = "digest")
 def per_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per key of either side: in source, target copies, and whether any copy differs.
 
-    Rows are compared by a 120-bit digest of their values, held as two integers, so
-    no whole row is shuffled. The target is first reduced to one row per key
-    (copies, smallest and largest digest), combined map-side. The join with the
+    Rows are compared by two 64-bit hashes of their values, so no whole row is
+    shuffled. The target is first reduced to one row per key
+    (copies, smallest and largest hashes), combined map-side. The join with the
     source then yields the result directly: a target key differs when any of these
-    is not the source row's digest. Target values are compared as the source's
+    is not the source row's hash. Target values are compared as the source's
     types. The source holds one row per key.
     """
     cols = [c for c in source.columns if c != key]
     typed = target.select(_ref(key), *[_ref(c).cast(source.schema[c].dataType).alias(c) for c in cols])
-    s = source.select(_ref(key), F.lit(True).alias("_s"), *_digest_halves(source.select(*map(_ref, cols)), ("_s1", "_s2")))
-    t = typed.select(_ref(key), *_digest_halves(typed.select(*map(_ref, cols)), ("_t1", "_t2"))).groupBy(_ref(key)).agg(
+    s = source.select(_ref(key), F.lit(True).alias("_s"), *_row_hashes(source.select(*map(_ref, cols)), ("_s1", "_s2")))
+    t = typed.select(_ref(key), *_row_hashes(typed.select(*map(_ref, cols)), ("_t1", "_t2"))).groupBy(_ref(key)).agg(
         F.count(F.lit(1)).alias("copies"), *[f(h).alias(f"{n}{h}") for h in ("_t1", "_t2") for f, n in ((F.min, "lo"), (F.max, "hi"))])
     joined = s.join(t, key, "full_outer")
     in_s = F.col("_s").isNotNull()
@@ -143,24 +143,19 @@ def reconcile(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 def merge_plan(source: DataFrame, target: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The target's rows after a merge by key, and the merge counts.
 
-    Unchanged keys keep one target copy; inserted and updated keys take the
-    source row; keys absent from the source and surplus copies go. The result
-    equals the source as a multiset.
+    Missing rows are inserted and changed ones updated; keys absent from the source and
+    copies beyond the first of any key go. What is left equals the source, so the
+    source's rows are written and the comparison yields the counts alone.
     """
     keys = per_key(source, target, key)
     counts = keys.agg(
         F.count_if(F.col("in_source") & (F.col("copies") == 0)).alias("inserted"),
         F.count_if(F.col("changed")).alias("updated"),
-        F.coalesce(F.sum(F.when(F.col("in_source") & (F.col("copies") > 1), F.col("copies") - 1)),
-                   F.lit(0)).cast("bigint").alias("removed_copies"),
+        F.coalesce(F.sum(F.when(F.col("copies") > 1, F.col("copies") - 1)), F.lit(0)).cast("bigint").alias("removed_copies"),
         F.coalesce(F.sum(F.when(~F.col("in_source"), F.col("copies"))), F.lit(0)).cast("bigint")
         .alias("deleted"),
     )
-    unchanged = keys.filter(F.col("in_source") & (F.col("copies") > 0) & ~F.col("changed")).select(key)
-    take_source = keys.filter(F.col("in_source") & ((F.col("copies") == 0) | F.col("changed"))).select(key)
-    kept = target.dropDuplicates([key]).join(unchanged, key, "left_semi")
-    fresh = source.join(take_source, key, "left_semi")
-    return kept.unionByName(fresh), counts
+    return source.select(*[_ref(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]), counts
 
 
 def dedupe(target: DataFrame, key: str) -> DataFrame:
@@ -185,6 +180,6 @@ def latest_state(manifest: DataFrame, keys=("table_schema", "table_name"), order
     """The current row per table: the highest attempt wins, whatever its clock says."""
     rest = [c for c in manifest.columns if c not in keys]
     return manifest.groupBy(*keys).agg(
-        F.countDistinct(order).alias("attempts"),
+        F.count(F.lit(1)).alias("attempts"),
         F.max_by(F.struct(*rest), F.col(order)).alias("_cur"),
     ).select(*keys, "attempts", "_cur.*")

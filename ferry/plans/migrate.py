@@ -8,6 +8,7 @@ stay on the executors.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
@@ -16,14 +17,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 
 from ferry.operators import checks as CH
 from ferry.operators import conform as CF
 from ferry.operators import keys as KY
 from ferry.operators import reconcile as RC
 from ferry.plans.parallel import as_finished
-from ferry.plans.targets import TargetTable, ensure_namespace
+from ferry.plans.targets import TargetTable, ensure_namespace, quote, sql_text
 from ferry.sources import copytext as C
 from ferry.sources.tables import JdbcSource, ParquetSource
 from ferry.spec import TableSpec
@@ -79,6 +80,28 @@ def column_comments(spec: TableSpec) -> dict[str, str]:
     return {c.name: c.comment for c in spec.columns if c.comment}
 
 
+def column_defaults(spark: SparkSession, spec: TableSpec) -> dict[str, str]:
+    """Declared defaults in Spark SQL; a column without one, or whose type cannot hold it, has none."""
+    clocks = {c.name: CF.clock_sql(c.default) for c in spec.columns}
+    fixed = [c for c in spec.columns if c.default is not None and not clocks[c.name]]
+    as_text = [F.hex(v) if isinstance(c.spark_type, T.BinaryType) else v.cast("string") for c, v in zip(fixed, map(CF.default_value, fixed), strict=True)]
+    values = spark.sql("SELECT 1").select(*as_text).first() if fixed else ()
+    defaults = {name: sql for name, sql in clocks.items() if sql}
+    for c, value in zip(fixed, values, strict=True):
+        if value is not None:
+            defaults[c.name] = f"X'{value}'" if isinstance(c.spark_type, T.BinaryType) else f"CAST({sql_text(value)} AS {c.spark_type.simpleString()})"
+    return defaults
+
+
+def declare(table: TargetTable, spec: TableSpec) -> None:
+    """Keep a new table's comments and column defaults with it."""
+    table.set_comments(spec.comment or None, column_comments(spec))
+    table.set_defaults(column_defaults(table.spark, spec))
+
+
+IDENTITY = "identity.{}.next_value"
+
+
 def publish_table(target: Target, spec: TableSpec, rows: DataFrame | None = None,
                   name: str | None = None) -> TargetTable:
     """Create the table with its mapped types and comments unless it exists already.
@@ -93,7 +116,7 @@ def publish_table(target: Target, spec: TableSpec, rows: DataFrame | None = None
             t.create_empty(spec.conformed_schema, spec.comment or None)
         else:
             t.create(rows, spec.comment or None)
-        t.set_comments(spec.comment or None, column_comments(spec))
+        declare(t, spec)
     return t
 
 
@@ -103,7 +126,7 @@ def write_table(t: TargetTable, rows: DataFrame, spec: TableSpec) -> None:
         t.replace(rows)
     else:
         t.create(rows, spec.comment or None)
-        t.set_comments(spec.comment or None, column_comments(spec))
+        declare(t, spec)
 
 
 RAW_PREFIX = "raw_"
@@ -119,7 +142,8 @@ def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
     conformed values (accepted) or its values as read, under a ``raw_`` prefix,
     with its ``reasons`` (rejected), split by an ``accepted`` partition. The
     target table and the quarantine point at the two partitions. Returns one
-    report row, counted from what was written.
+    report row, counted from what was written. The table keeps its column defaults and
+    where its identities continue, above the ids of quarantined rows as well.
     """
     target.create()
     tagged = CH.with_reasons(source, spec)
@@ -142,15 +166,17 @@ def migrate_table(source: DataFrame, spec: TableSpec, target: Target,
                 (target.table(quarantine_name or f"{spec.name}__quarantine"), "false", raw_schema))
     for table, flag, schema in outcomes:
         path = f"{staged}/accepted={flag}"
-        if not _has_files(target.spark, path):
+        if not has_files(target.spark, path):
             target.spark.createDataFrame([], schema).write.parquet(path)
         if table.point_at(path, schema) and flag == "true":
-            table.set_comments(spec.comment or None, column_comments(spec))
-    counts = target.spark.read.parquet(staged).agg(
-        F.count(F.lit(1)).alias("source_rows"), F.count_if(F.col("accepted")).alias("loaded_rows"),
-        F.count_if(~F.col("accepted")).alias("rejected_rows"))
-    return counts.select(F.lit(spec.name).alias("table_name"), "source_rows", "loaded_rows", "rejected_rows",
-                         F.lit("done").alias("status"))
+            declare(table, spec)
+    identities = [c.name for c in spec.columns if c.is_identity]
+    written = target.spark.read.schema(rows.schema).parquet(staged).agg(
+        F.count(F.lit(1)), F.count_if(F.col("accepted")), F.count_if(~F.col("accepted")),
+        *[F.max(F.greatest(F.col(f"`{c}`"), F.col(f"`{RAW_PREFIX}{c}`"))) for c in identities]).first()
+    for column, largest in zip(identities, written[3:], strict=True):
+        target.table(spec.name).set_property(IDENTITY.format(column), str((largest or 0) + 1))
+    return target.spark.createDataFrame([(spec.name, *written[:3], "done")], REPORT_SCHEMA)
 
 
 def append_manifest(target: Target, rows: list[tuple]) -> None:
@@ -178,17 +204,55 @@ def load_state(target: Target) -> dict[tuple[str, str], tuple[str, int]]:
             for r in RC.latest_state(m.read()).collect()}
 
 
-def create_views(target: Target, definitions: dict[str, str]) -> DataFrame:
-    """Create each view from its Spark SQL (``{ns}`` names the target namespace).
+def source_names(target: Target, specs: dict[str, TableSpec], naming: Naming) -> str:
+    """A namespace in which all tables have the names of the source, for views written with them."""
+    namespace = f"{target.namespace}_source_names"
+    ensure_namespace(target.spark, namespace, f"{target.folder}/_source_names")
+    for name, spec in specs.items():
+        renamed = naming.spec(spec)
+        columns = ", ".join(f"`{new}` AS `{old}`" for new, old in zip(renamed.names, spec.names, strict=True))
+        target.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT {columns} FROM {quote(target.table(renamed.name).name)}")
+    return namespace
 
-    A view that fails is reported with its error and the others still run.
+
+def views_read(spark: SparkSession, definitions: dict[str, str], namespace: str) -> dict[str, set[str]]:
+    """The other views that each view reads, directly or through others; itself among them where it is part of a cycle."""
+    reads = {}
+    for name, sql in definitions.items():
+        try:
+            plan = spark.sql(f"EXPLAIN EXTENDED {sql}").first()[0].partition("== Analyzed Logical Plan ==")[0]
+        except ParseException:  # creating the view reports it
+            plan = ""
+        found = re.findall(r"'UnresolvedRelation \[(.+?)\], \[", plan)
+        reads[name] = {view for view in definitions if f"{namespace}, {view}" in found}
+    while True:
+        wider = {name: seen.union(*(reads[view] for view in seen)) for name, seen in reads.items()}
+        if wider == reads:
+            return reads
+        reads = wider
+
+
+def create_views(target: Target, definitions: dict[str, str], namespace: str | None = None) -> DataFrame:
+    """Create views from their Spark SQL, given in any order: view_name, status and error.
+
+    ``{ns}`` in a definition stands for ``namespace``, in which it finds tables and other
+    views: that of the target, or one with the source's names (:func:`source_names`).
+    Views that others read come first. A view that reads itself through others has the
+    status ``cycle``, any other that can't be created ``failed``; the rest still run.
     """
     spark = target.spark
+    namespace = namespace or target.namespace
+    texts = {name: sql.format(ns=f"`{namespace}`") for name, sql in definitions.items()}
+    reads = views_read(spark, texts, namespace)
     results = []
-    for name, sql in definitions.items():
+    for name in sorted(texts, key=lambda view: len(reads[view])):
+        if name in reads[name]:
+            results.append((name, "cycle", f"{name} reads itself through {', '.join(sorted(reads[name]))}"))
+            continue
         try:
-            spark.sql(f"CREATE OR REPLACE VIEW `{target.namespace}`.`{name}` AS "
-                      + sql.format(ns=f"`{target.namespace}`"))
+            spark.sql(f"CREATE OR REPLACE VIEW `{target.namespace}`.`{name}` AS {texts[name]}")
+            if namespace != target.namespace:
+                spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM `{target.namespace}`.`{name}`")
             results.append((name, "created", None))
         except Exception as e:  # reported, and the run goes on
             results.append((name, "failed", str(e)))
@@ -202,8 +266,8 @@ def migrate_database(spark: SparkSession, source: ParquetSource | JdbcSource, sp
     """Move every table of ``specs`` into ``target`` and report each table's counts.
 
     ``specs`` and keys carry source names, which ``naming`` turns into target names;
-    ``declared_keys``, which the source does not know, carry target names. Views,
-    reports and tables use target names, the manifest source names.
+    ``declared_keys``, which the source does not know, carry target names. Reports and
+    tables use target names, the manifest and the definitions of views source names.
 
     Per table: conform, quarantine rule breakers, write the typed table with its
     comments, report duplicate unique keys, seed identities from the column
@@ -233,9 +297,8 @@ def migrate_database(spark: SparkSession, source: ParquetSource | JdbcSource, sp
         table_seeds = []
         for c in spec.columns:
             if c.is_identity:
-                hw = KY.high_water(loaded, c.name).first()
-                table_seeds.append((spec.name, c.name, hw["max_value"], hw["next_value"]))
-                table.set_property(f"identity.{c.name}.next_value", str(hw["next_value"]))
+                next_value = int(table.get_property(IDENTITY.format(c.name)) or 1)
+                table_seeds.append((spec.name, c.name, next_value - 1 or None, next_value))
         return summary, dups, table_seeds
 
     reports, seeds, errors = [], [], []
@@ -276,7 +339,8 @@ def migrate_database(spark: SparkSession, source: ParquetSource | JdbcSource, sp
             report = report.unionByName(other)
         target.table("_foreign_key_report").replace(report.withColumn("created", F.col("orphan_rows") == 0))
     if views:
-        target.table("_view_report").replace(create_views(target, views))
+        names = source_names(target, specs, naming) if naming.tables or naming.columns else None
+        target.table("_view_report").replace(create_views(target, views, names))
     return spark.createDataFrame(reports, REPORT_SCHEMA)
 
 
@@ -294,7 +358,7 @@ def load_by_position(source: DataFrame, spec: TableSpec, target: TargetTable,
     target.append(rows)
     if identity is not None:
         seed = KY.high_water(target.read(), identity).first()
-        target.set_property(f"identity.{identity}.next_value", str(seed["next_value"]))
+        target.set_property(IDENTITY.format(identity), str(seed["next_value"]))
     return True
 
 
@@ -317,7 +381,7 @@ def import_copy_text(spark: SparkSession, lines: DataFrame, spec: TableSpec, tar
                 (f"{spec.name}__rejected_lines", "false", rejects_schema))
     for name, flag, schema in outcomes:
         path = f"{staged}/accepted={flag}"
-        if not _has_files(spark, path):
+        if not has_files(spark, path):
             spark.createDataFrame([], schema).write.parquet(path)
         target.table(name).point_at(path, schema)
     counts = spark.read.parquet(staged).agg(
@@ -326,7 +390,7 @@ def import_copy_text(spark: SparkSession, lines: DataFrame, spec: TableSpec, tar
     return counts.select(F.lit(spec.name).alias("table_name"), "lines_read", "rows_loaded", "rows_rejected")
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
+def has_files(spark: SparkSession, path: str) -> bool:
     """Whether a partition folder was written (a partition with no rows never is)."""
     try:
         spark.read.parquet(path)

@@ -29,7 +29,7 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(sql)
 
 
-def _sql_text(s: str) -> str:
+def sql_text(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -107,20 +107,25 @@ class TargetTable:
     def set_comments(self, table_comment: str | None, column_comments: dict[str, str]) -> None:
         """Set the table comment and the non-empty column comments."""
         if table_comment:
-            self.spark.sql(f"COMMENT ON TABLE {quote(self.name)} IS {_sql_text(table_comment)}")
+            self.spark.sql(f"COMMENT ON TABLE {quote(self.name)} IS {sql_text(table_comment)}")
         for col, text in column_comments.items():
             if text:
-                self.spark.sql(f"ALTER TABLE {quote(self.name)} ALTER COLUMN `{col}` COMMENT {_sql_text(text)}")
+                self.spark.sql(f"ALTER TABLE {quote(self.name)} ALTER COLUMN `{col}` COMMENT {sql_text(text)}")
+
+    def set_defaults(self, defaults: dict[str, str]) -> None:
+        """Let inserts that leave a column out give it the value of its expression, in Spark SQL."""
+        for col, expression in defaults.items():
+            self.spark.sql(f"ALTER TABLE {quote(self.name)} ALTER COLUMN `{col}` SET DEFAULT {expression}")
 
     def set_property(self, key: str, value: str) -> None:
         """Record a table property, e.g. where an identity column continues."""
-        self.spark.sql(f"ALTER TABLE {quote(self.name)} SET TBLPROPERTIES ({_sql_text(key)} = {_sql_text(value)})")
+        self.spark.sql(f"ALTER TABLE {quote(self.name)} SET TBLPROPERTIES ({sql_text(key)} = {sql_text(value)})")
+
+    def properties(self) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {quote(self.name)}").collect()}
 
     def get_property(self, key: str) -> str | None:
-        for r in self.spark.sql(f"SHOW TBLPROPERTIES {quote(self.name)}").collect():
-            if r["key"] == key:
-                return r["value"]
-        return None
+        return self.properties().get(key)
 
     def table_comment(self) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {quote(self.name)}").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -37,16 +39,35 @@ def scan_table(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in spec.names])
 
 
+def range_conditions(key: str, uppers: Sequence[int]) -> list[str]:
+    """SQL conditions, one a reader, that cut a table at the upper keys of planned ranges.
+
+    The first and the last are open, so rows that arrive after planning are read as well.
+    """
+    inner = list(uppers)[:-1]
+    if not inner:
+        return [f"{key} IS NOT NULL"]
+    between = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(inner, inner[1:])]
+    return [f"{key} <= {inner[0]}", *between, f"{key} > {inner[-1]}"]
+
+
 class JdbcSource:
-    """A live source database. Tables with an integer key in ``keys`` are read by ``partitions`` tasks, a key range each."""
+    """A live source database. Tables with an integer key in ``keys`` are read by several tasks, a key range each.
+
+    The ranges are those planned with equal row counts where ``uppers`` has a table's upper
+    keys (:func:`ferry.operators.keys.key_ranges`), else ``partitions`` equal shares of the key's span.
+    """
 
     def __init__(self, spark: SparkSession, url: str, keys: dict[str, str] | None = None, partitions: int = 64,
-                 properties: dict[str, str] | None = None):
+                 properties: dict[str, str] | None = None, uppers: dict[str, Sequence[int]] | None = None):
         self.spark, self.url, self.keys = spark, url, keys or {}
-        self.partitions, self.properties = partitions, properties
+        self.partitions, self.properties, self.uppers = partitions, properties, uppers or {}
 
     def read(self, table: str) -> DataFrame:
         key = self.keys.get(table)
+        if key and table in self.uppers:
+            options = {k: v for k, v in jdbc_options(self.url, table, properties=self.properties).items() if k not in ("url", "dbtable")}
+            return self.spark.read.jdbc(self.url, table, predicates=range_conditions(key, self.uppers[table]), properties=options)
         lower, upper = key_bounds(self.spark, self.url, table, key, self.properties) if key else (None, None)
         return read_jdbc(self.spark, self.url, table, key=key, lower=lower, upper=upper, partitions=self.partitions,
                          properties=self.properties)

@@ -68,7 +68,7 @@ class ColumnSpec:
             return KIND_GEOMETRY
         if b == "enum":
             return KIND_ENUM
-        if b == "json":
+        if b == "json" or self.target_type == "json":
             return KIND_JSON
         return KIND_TEXT
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from tests.compare import duckdb_rows
+from pyspark.sql import functions as F
 
-from ferry.jobs import loads, profile
+from ferry.jobs import profile
+from ferry.jobs.common import shop_specs, table
+from ferry.sources.copytext import copy_line
+from tests.compare import duckdb_rows
 
 
 def test_column_profile_within_five_percent(spark, sf001):
@@ -32,10 +35,14 @@ def test_duplicate_surplus_within_five_percent_of_rows(spark, sf001):
         assert abs(r.approx_surplus - surplus) <= 0.05 * rows
 
 
-def test_sampled_size_within_ten_percent(spark, sf001):
-    exact = {r.table_name: float(r.size_mb) for r in loads.build_manifest(spark, sf001).collect()}
-    for r in profile.sampled_size_estimate(spark, sf001).collect():
-        assert abs(r.est_size_mb - exact[r.table_name]) <= 0.1 * max(exact[r.table_name], 0.01)
+def test_sampled_size_within_ten_percent(spark, sf001, tiny):
+    """Small tables are rendered whole, so their size is exact and not rounded."""
+    for folder in (sf001, tiny):
+        specs = shop_specs(spark, folder)
+        for r in profile.sampled_size_estimate(spark, folder).collect():
+            rows = table(spark, folder, r.table_name)
+            exact = rows.agg(F.sum(F.octet_length(copy_line(rows, specs[r.table_name])) + 1)).first()[0] / 1048576
+            assert abs(r.est_size_mb - exact) <= (1e-9 if rows.count() <= 1000 else 0.1 * exact)
 
 
 def test_profile_of_an_empty_table_has_a_row_per_column(spark):

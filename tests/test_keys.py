@@ -106,3 +106,26 @@ def test_set_null_clears_every_key_that_matches(spark):
     got = {r.id: (r.pid, r.qid) for r in res.survivors["c"].collect()}
     assert got == {10: (None, None), 11: (None, 8), 12: (2, None), 13: (2, 8), 14: (None, 9)}
     assert sorted(tuple(r) for r in res.nulled["c"].collect()) == [(10, 1, 7), (11, 1, 8), (12, 2, 7)]
+
+
+def test_key_ranges_cut_at_equal_counts(spark):
+    """Keys with gaps, in any order and over several partitions; an empty table has no range."""
+    keys = spark.range(0, 700, 7).union(spark.range(-3, 0)).repartition(5)
+    ranges = KY.key_ranges(keys, "id", 40).orderBy("range_no").collect()
+    assert [tuple(r) for r in ranges] == [(0, -3, 252, 40), (1, 259, 532, 40), (2, 539, 693, 23)]
+    assert KY.key_ranges(keys.limit(0), "id", 40).collect() == []
+
+
+def test_case_variants(spark):
+    """Letters are lower-cased one by one, also a sigma at a word's end; accents, other blanks and inner ones keep texts apart."""
+    texts = ["ABC", "abc ", "abc", "Abc  ", "abc", "abc\t", " abc", "a bc", "ÉTÉ", "été", "ete", "ΟΔΟΣ", "οδοσ", "οδος", "", "  ", None, "x", "x"]
+    df = spark.createDataFrame([(t, "same") for t in texts], "t string, other string").repartition(3)
+    got = {tuple(r) for r in KY.case_variants(df, ["t", "other"]).collect()}
+    assert got == {("t", "ABC", 4, 5), ("t", "ÉTÉ", 2, 2), ("t", "ΟΔΟΣ", 2, 2), ("t", "", 2, 2)}
+
+
+def test_a_row_that_breaks_several_keys_counts_once(spark):
+    child = spark.createDataFrame([(1, 1, 9), (2, 9, 9), (3, None, 1), (4, 9, None), (4, 9, None), (5, None, None), (6, 1, 1)], "id int, a int, b int")
+    parents = spark.createDataFrame([(1,), (2,)], "a int")
+    edges = [(["a"], parents), (["b"], parents.withColumnRenamed("a", "b")), (["a", "b"], spark.createDataFrame([(1, 9), (1, 1)], "a int, b int"))]
+    assert KY.orphan_rows(child, edges).first().orphan_rows == 4

@@ -202,3 +202,21 @@ def test_range_layout_splits_a_frequent_key(spark):
     LY.cluster_by_index(df, ["k"], "BTREE", path, partitions=4)
     ranges = LY.file_ranges(spark, path, "k")
     assert ranges.agg(F.max("rows")).first()[0] < 2000 and LY.ranges_disjoint(ranges).first().disjoint
+
+
+def test_views_in_any_order_under_the_source_names(spark, tiny):
+    """Definitions made up for the test: views before those they read, cycles, and tables that do not exist."""
+    specs = shop_specs(spark, tiny, ["payments"])
+    target, naming = L.fresh_target(spark, "ordered"), M.Naming((("payments", "charges"),), {"payments": (("payment_id", "charge_id"),)})
+    M.migrate_database(spark, source(spark, tiny), specs, target, [], {}, naming=naming)
+    definitions = {
+        "top": "WITH m AS (SELECT * FROM {ns}.middle) SELECT count(*) AS n FROM m WHERE payment_id IN (SELECT payment_id FROM {ns}.low)",
+        "middle": "SELECT payment_id, '{{ns}}.loop' AS text FROM {ns}.low", "low": "SELECT payment_id FROM {ns}.payments",
+        "self": "SELECT * FROM {ns}.self", "left": "SELECT * FROM {ns}.right, {ns}.nowhere", "right": "SELECT * FROM {ns}.third", "third": "SELECT * FROM {ns}.left",
+        "above": "SELECT * FROM {ns}.left", "broken": "SELECT FROM (", "lost": "SELECT * FROM {ns}.nowhere",
+    }
+    names = M.source_names(target, specs, naming)
+    for _ in range(2):
+        status = {r.view_name: r.status for r in M.create_views(target, definitions, names).collect()}
+        assert status == dict.fromkeys(("top", "middle", "low"), "created") | dict.fromkeys(("self", "left", "right", "third"), "cycle") | dict.fromkeys(("above", "broken", "lost"), "failed")
+    assert spark.table(f"{target.namespace}.top").first().n == target.table("charges").read().count()

@@ -18,6 +18,20 @@ def frames(spark):
     return source, target
 
 
+def test_copies_of_keys_that_the_source_lacks_are_removed_as_copies(spark):
+    source, _ = frames(spark)
+    target = spark.createDataFrame([(9, "z", 9)] * 3, SCHEMA)
+    counts = RC.merge_plan(source, target, "id")[1].first()
+    assert (counts.inserted, counts.updated, counts.removed_copies, counts.deleted) == (4, 0, 2, 3)
+
+
+def test_a_null_counts_by_its_place(spark):
+    schema = "id int, a string, b string"
+    source = spark.createDataFrame([(1, None, "x"), (2, "", None), (3, None, None)], schema)
+    target = spark.createDataFrame([(1, "x", None), (2, None, ""), (3, None, None)], schema)
+    assert [r.id for r in RC.differences(source, target, "id").orderBy("id").collect()] == [1, 2]
+
+
 def test_differences(spark):
     source, target = frames(spark)
     got = sorted(tuple(r) for r in RC.differences(source, target, "id").collect())
@@ -67,3 +81,4 @@ def test_latest_state_ignores_clock(spark):
                               "table_schema string, table_name string, attempt int, status string, updated_at timestamp_ntz")
     r = RC.latest_state(m).first()
     assert (r.attempts, r.status) == (2, "failed")
+    assert RC.latest_state(m.union(m.where("attempt = 1"))).first().attempts == 3

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ferry.jobs.common import shop_specs
-from ferry.sources.tables import ParquetSource, jdbc_options, scan_table
+from ferry.sources.tables import ParquetSource, jdbc_options, range_conditions, scan_table
 
 
 def test_missing_table_reads_as_absent(spark, sf001):
@@ -26,3 +26,11 @@ def test_jdbc_reads_are_split_only_with_known_bounds():
     assert split["user"] == "reader" and split["preferTimestampNTZ"] == "true"
     empty = jdbc_options("jdbc:mysql://host/shop", "payments", key="payment_id", partitions=8)
     assert "partitionColumn" not in empty and "numPartitions" not in empty
+
+
+def test_range_conditions_read_every_key_once():
+    for uppers in ([], [5], [5, 9], [5, 9, 20, 31]):
+        conditions = range_conditions("k", uppers)
+        assert len(conditions) == max(1, len(uppers))
+        for k in (-1, 5, 6, 9, 10, 20, 31, 99):
+            assert sum(eval(c.replace("AND", "and").replace("IS NOT NULL", "is not None"), {"k": k}) for c in conditions) == 1

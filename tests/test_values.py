@@ -46,11 +46,12 @@ def test_mark_null_distinguishes_null_empty_and_marker_text(spark):
 
 def test_zero_dates(spark):
     vals = ["0000-00-00", "0000-00-00 00:00:00", "0000-00-00 00:00:00.000000", "2020-00-15", "2020-01-00 10:00:00",
-            "2020", "2020-02-30 00:00:00", "9999-12-31 23:59:59.999999", None]
+            "2020", "2020-02-30 00:00:00", "9999-12-31 23:59:59.999999", None, "0000-00-00\n"]
     rows = one_col(spark, vals).select(
         "v", V.normalize_zero_date(F.col("v")).alias("n"), V.timestamp_from_text(F.col("v")).alias("t"),
         V.date_from_text(F.col("v")).alias("d")).collect()
     got = {r.v: r for r in rows}
+    assert got["0000-00-00\n"].n == "0000-00-00\n" and got["0000-00-00\n"].d is None
     for z in vals[:3]:
         assert got[z].n == "-INFINITY"
         assert got[z].t == dt.datetime(1, 1, 1)
