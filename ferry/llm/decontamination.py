@@ -10,8 +10,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm.tables import read_table
-from ferry.llm.textbytes import LOWER, SpanHash, code_points, text_slices
+from ferry.llm.tables import WORD, read_table
+from ferry.llm.textbytes import LOWER, SpanHash, code_points, find_words, text_slices
 
 Q = 12
 EDIT_RATE = 0.05
@@ -21,15 +21,24 @@ MATCHES = "doc_id long, item_id long, start int, end int, edits int"
 
 
 class PassageIndex:
-    """Sorted q-grams of a block of passages, each with its edit budget and the q-grams any match must share."""
+    """Sorted q-grams of a block of passages, each with its edit budget and the q-grams any match must share.
 
-    def __init__(self, ids: list[int], texts: list[str], q: int, edit_rate: float):
-        self.q, self.ids = q, np.array(ids, np.int64)
-        self.bytes = [LOWER[np.frombuffer(t.encode(), np.uint8)] for t in texts]
+    Passages under ``shortest`` bytes follow the others in ``ids``; ``lines`` has their sorted hashes.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str], q: int, edit_rate: float, shortest: int = 0):
+        passages = [(i, LOWER[np.frombuffer(t.encode(), np.uint8)]) for i, t in zip(ids, texts, strict=True)]
+        short = [(i, b) for i, b in passages if len(b) < max(shortest, q)]
+        passages = [(i, b) for i, b in passages if len(b) >= max(shortest, q)]
+        hashed = [(h, i) for i, b in short for h in _line_hashes(b, np.array([0, len(b)]))[0][:1]]
+        hashed.sort()
+        self.lines = np.array([h for h, _ in hashed], np.uint64)
+        self.q, self.ids = q, np.array([i for i, _ in [*passages, *((i, h) for h, i in hashed)]], np.int64)
+        self.bytes = [b for _, b in passages]
         self.length = np.array([len(b) for b in self.bytes], np.int64)
         self.edits = np.minimum((self.length * edit_rate).astype(np.int64), (self.length - q) // q)
         self.needed = self.length - q + 1 - q * self.edits
-        data = np.concatenate(self.bytes)
+        data = np.concatenate([np.zeros(0, np.uint8), *self.bytes])
         begin = np.concatenate([[0], np.cumsum(self.length)])
         at = np.arange(max(0, len(data) - q + 1))
         item = np.searchsorted(begin, at, "right") - 1
@@ -41,9 +50,33 @@ class PassageIndex:
         self.seen[grams & np.uint64((1 << 22) - 1)] = True
 
 
+def _line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, row, start and end of every line of a slice, without the white space around it; blank lines are left out."""
+    words = find_words(data, offsets)
+    breaks = np.union1d(np.flatnonzero(data == ord("\n")), offsets[1:])
+    line = np.searchsorted(breaks, words.start, "right")
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    last = np.append(first[1:], len(line))[: len(first)] - 1
+    start, end = words.start[first], words.end[last]
+    return SpanHash(data)(start, end), words.row[first], start, end
+
+
+def find_lines(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Short passages that are a whole line of a row, as :func:`find_passages` returns matches."""
+    if not len(index.lines):
+        return []
+    hashes, row, start, end = _line_hashes(data, offsets)
+    low, high = (np.searchsorted(index.lines, hashes, side) for side in ("left", "right"))
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for at in np.flatnonzero(high > low).tolist():
+        for item in range(int(low[at]), int(high[at])):
+            found.setdefault((int(row[at]), len(index.bytes) + item), (int(start[at]), int(end[at])))
+    return [(r, i, *span, 0) for (r, i), span in found.items()]
+
+
 def find_passages(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """(row, item, start, end, edits) of the best match of each passage in each row of a slice, in bytes."""
-    q = index.q
+    q, lines = index.q, find_lines(index, data, offsets)
     at = np.arange(max(0, len(data) - q + 1))
     grams = SpanHash(data)(at, at + q)
     at = at[index.seen[grams & np.uint64((1 << 22) - 1)]]
@@ -52,7 +85,7 @@ def find_passages(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) ->
     fits = (high > low) & (at + q <= offsets[row + 1])
     at, row, low, count = at[fits], row[fits], low[fits], (high - low)[fits]
     if not len(at):
-        return []
+        return lines
     entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
     at, row, item, place = np.repeat(at, count), np.repeat(row, count), index.item[entry], index.place[entry]
     # Bands of diagonals twice as wide as the drift that the edits allow, each overlapping the next by half.
@@ -78,7 +111,7 @@ def find_passages(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) ->
         match = align(index.bytes[i], LOWER[data[begin:end]], budget)
         if match and ((r, i) not in found or match[2] < found[r, i][2]):
             found[r, i] = (begin + match[0], begin + match[1], match[2])
-    return [(r, i, *match) for (r, i), match in found.items()]
+    return lines + [(r, i, *match) for (r, i), match in found.items()]
 
 
 def align(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
@@ -125,8 +158,8 @@ def match_passages(
     within the budget is missed. The passages are the query set: they are sent in
     blocks of ``BLOCK_BYTES``, and every document is read whole against each block.
 
-    Passages that are NULL or under ``shortest`` bytes are phrases of everyday text and
-    are skipped. A NULL text or an empty table gives no rows. Repeated passages each
+    Passages under ``shortest`` bytes may be phrases of everyday text, so they count where
+    they are a whole line, or the whole document. NULL and blank passages match nothing. A NULL text or an empty table gives no rows. Repeated passages each
     match, repeated documents each give their rows; a document that holds a passage
     several times gives its closest match. A passage without an id is named -1. Other columns are left out.
     """
@@ -169,12 +202,12 @@ def drop_contaminated(
 
 def _passage_blocks(passages: DataFrame, q: int, edit_rate: float, shortest: int) -> Iterator[Broadcast]:
     """The passages as broadcast indexes of about ``BLOCK_BYTES`` each."""
-    passages = passages.where(F.octet_length("passage") >= max(shortest, q))
+    passages = passages.where(F.col("passage").rlike(WORD))
     blocks = max(1, -(-(passages.agg(F.sum(F.octet_length("passage").cast("long"))).first()[0] or 0) // BLOCK_BYTES))
     for block in range(blocks):
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == block).collect()
         if chosen:
-            index = PassageIndex([-1 if r.item_id is None else r.item_id for r in chosen], [r.passage for r in chosen], q, edit_rate)
+            index = PassageIndex([-1 if r.item_id is None else r.item_id for r in chosen], [r.passage for r in chosen], q, edit_rate, shortest)
             yield passages.sparkSession.sparkContext.broadcast(index)
 
 

@@ -47,7 +47,8 @@ def mix_sources(
     document's virtual finish time is the queue's words up to its end, divided by the
     source's target; the queues are served in order of finish time until the total
     budget is spent. Running sums are made per bin of the shuffled order and joined
-    with the sums of earlier bins, so a source with most of the rows is still spread.
+    with the sums of earlier bins, so a source with most of the rows is still spread. The
+    order comes from id and text together, so rows that share an id, or have none, spread as well.
 
     A document without text or words has size 0 and takes nothing; a NULL source is a
     source of its own, served last among ties. Repeated rows queue one by one, ties
@@ -58,7 +59,7 @@ def mix_sources(
         documents.select(
             F.col(key).alias("doc_id"), F.col(source).alias("source"),
             F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64(F.col(key), F.lit(seed)).alias("turn"), *carry,
+            F.xxhash64(F.col(key), F.col(text), F.lit(seed)).alias("turn"), *carry,
         ),
         "mix-sizes",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from ferry.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE = 1000
+SAMPLE_CHARACTERS, SAMPLE_RUNS, SAMPLE_WORDS = 20_000, 2000, 40
 LONGEST = 5
 BUCKETS = 1 << 14
 EPOCHS = 6
@@ -93,7 +94,7 @@ def islands(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def _shape(piece: str) -> str:
     """Characters by class, runs of letters shortened to one, so that spans of one form look alike."""
-    classes = "".join("9" if c in "0123456789" else "a" if c.isalpha() else " " if c.isspace() else c for c in piece[:80])
+    classes = "".join("9" if c in "0123456789" else "a" if c.isalpha() else " " if c.isspace() else c for c in piece)
     return re.sub("a+", "a", classes)
 
 
@@ -126,15 +127,19 @@ class SpanModel:
             result.append(table)
         return result
 
-    def best(self, features: list[list[list[int]]]) -> list[tuple[int, int, int]]:
-        """(first word, last word, kind) of the best segmentation: boundaries and kinds are chosen together."""
+    def best(self, features: Iterable[list[list[int]]]) -> list[tuple[int, int, int]]:
+        """(first word, last word, kind) of the best segmentation: boundaries and kinds are chosen together.
+
+        Features are read one word at a time, so that a long run never holds all of them.
+        """
         best, back = [np.zeros(len(self.moves))], []
         best[0][:-1] = -np.inf
-        for end, table in enumerate(self.scores(features)):
+        for end, ending in enumerate(features):
+            table = self.scores([ending])[0]
             options = np.stack([(best[end - n][:, None] + self.moves).max(axis=0) + table[n] for n in range(len(table))])
             back.append(options.argmax(axis=0))
             best.append(options.max(axis=0))
-        segments, end, kind = [], len(features), int(best[-1].argmax())
+        segments, end, kind = [], len(back), int(best[-1].argmax())
         while end > 0:
             length = int(back[end - 1][kind]) + 1
             segments.append((end - length, end - 1, kind))
@@ -169,8 +174,10 @@ class SpanModel:
             before = kind
 
 
-def _candidates(text: str, run: list[tuple[int, int]]) -> list[list[list[int]]]:
-    return [[span_features(text, run[end - n][0], run[end][1], n + 1) for n in range(min(LONGEST, end + 1))] for end in range(len(run))]
+def _candidates(text: str, run: list[tuple[int, int]]) -> Iterator[list[list[int]]]:
+    """For each word, the features of all spans that end there."""
+    for end in range(len(run)):
+        yield [span_features(text, run[end - n][0], run[end][1], n + 1) for n in range(min(LONGEST, end + 1))]
 
 
 def train_spans(texts: list[str]) -> SpanModel:
@@ -180,14 +187,14 @@ def train_spans(texts: list[str]) -> SpanModel:
         known = {(s.start, s.end): s.kind for s in pattern_spans(text)}
         for run in islands(text):
             gold, word = [], 0
-            while word < min(len(run), 40):
+            while word < min(len(run), SAMPLE_WORDS):
                 hit = next((n for n in range(min(LONGEST, len(run) - word)) if (run[word][0], run[word + n][1]) in known), None)
                 gold.append((word, word + (hit or 0), len(KINDS) if hit is None else known[run[word][0], run[word + hit][1]]))
                 word += 1 + (hit or 0)
-            examples.append((_candidates(text, run[:word]), gold))
+            examples.append((list(_candidates(text, run[:word])), gold))
     model = SpanModel()
     for epoch in range(EPOCHS):
-        for features, gold in examples[: 2 * SAMPLE]:
+        for features, gold in examples[:SAMPLE_RUNS]:
             model.learn(features, gold, 0.3 / (1 + epoch))
     return model
 
@@ -198,16 +205,13 @@ def model_spans(model: SpanModel, text: str, known: list[Span]) -> list[Span]:
     for run in islands(text):
         if all(any(s.start < end and start < s.end for s in known) or not any(c in "@0123456789" for c in text[start:end]) for start, end in run):
             continue
-        for at in range(0, len(run), 500):
-            part = run[at : at + 500]
-            features = _candidates(text, part)
-            for first, last, kind in model.best(features):
-                start, end = part[first][0], part[last][1]
-                if kind < len(KINDS) and not any(s.start < end and start < s.end for s in known):
-                    inside = model.weights[features[last][last - first], kind].sum()
-                    outside = sum(model.weights[features[w][0], -1].sum() for w in range(first, last + 1))
-                    if inside - outside > MARGIN:
-                        found.append(Span(kind, start, end))
+        for first, last, kind in model.best(_candidates(text, run)):
+            start, end = run[first][0], run[last][1]
+            if kind < len(KINDS) and not any(s.start < end and start < s.end for s in known):
+                inside = model.weights[span_features(text, start, end, last - first + 1), kind].sum()
+                outside = sum(model.weights[span_features(text, *word, 1), -1].sum() for word in run[first : last + 1])
+                if inside - outside > MARGIN:
+                    found.append(Span(kind, start, end))
     return found
 
 
@@ -221,15 +225,16 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE, key: str = "d
     Counts and ``base_sha256`` describe the spans that the patterns find; ``spans`` adds
     those that only the model finds, such as numbers written in an unusual form. The
     model scores whole spans of up to ``LONGEST`` words and picks boundaries and kinds
-    together. It is fitted to the pattern spans of at most ``sample`` documents that
-    hold digits or an @, chosen by a hash; every document is searched.
+    together. It is fitted to the pattern spans of at most ``sample`` documents of less than
+    ``SAMPLE_CHARACTERS`` that hold digits or an @, chosen by a hash: to the first
+    ``SAMPLE_WORDS`` words of their first ``SAMPLE_RUNS`` runs. Every document is searched whole.
 
     Spans are ``kind:start:end`` in code points, by kind and start. NULL and empty
     texts have none. Repeated rows are searched each; an empty table gives no rows;
     other columns are left out.
     """
     session = documents.sparkSession
-    marked = documents.where(F.col(text).rlike(r"@[A-Za-z0-9]|[0-9]{3}") & (F.length(text) < 20_000)).select(F.xxhash64(key, text).alias("turn"), F.col(text).alias("body"))
+    marked = documents.where(F.col(text).rlike(r"@[A-Za-z0-9]|[0-9]{3}") & (F.length(text) < SAMPLE_CHARACTERS)).select(F.xxhash64(key, text).alias("turn"), F.col(text).alias("body"))
     turns = marked.select("turn").distinct().orderBy("turn").limit(sample)  # hashes first, so that only the chosen texts move
     chosen = marked.join(F.broadcast(turns), "turn").dropDuplicates(["turn"]).orderBy("turn").collect()
     shared = session.sparkContext.broadcast(train_spans([row["body"] for row in chosen]))

@@ -17,6 +17,7 @@ from ferry.llm.textbytes import SpanHash, find_words, text_slices
 FREQUENT = 10_000
 LIMIT = 2048
 CACHE_BITS = 21
+SKETCHES = 16
 COUNTED = "doc_id long, n_bytes long, n_tokens long"
 
 
@@ -64,7 +65,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, frequent: int = FREQ
 
     For tokenizers that split at white space and drop it, so that a text has as many
     tokens as its words have together. The lengths of the most frequent words (found
-    over all documents with a mergeable sketch) are broadcast as one small table.
+    over all documents with mergeable sketches, one for each share of the words) are broadcast as one small table.
     Other words are encoded once and remembered by each worker. No word is shuffled,
     and what a table does not hold is encoded, so counts never depend on the tables.
 
@@ -76,7 +77,9 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, frequent: int = FREQ
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     words = documents.select(F.explode(F.split(F.col(text), r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {frequent}, {10 * frequent})").alias("top")).first()["top"] or []
+    groups = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SKETCHES)).alias("part"))
+    found = groups.agg(F.expr(f"approx_top_k(word, {2 * frequent // SKETCHES}, {20 * frequent // SKETCHES})").alias("top")).collect()
+    top = sorted((item for row in found for item in row["top"]), key=lambda item: (-item["count"], item["item"]))[:frequent]
     known = LengthTable(17)
     if top:
         items = [row["item"] for row in top][::-1]

@@ -16,6 +16,7 @@ from ferry.llm.textbytes import Slice, SpanHash, Words, code_points, find_words,
 BUCKETS = 1 << 18
 PREFIXES = (4, 5, 6)
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 3000
+SAMPLE_BYTES = 1 << 20
 STEPS = 20
 QUIET = -12.0
 SCORED = "doc_id long, held_out boolean, score double, predicted int, spans string"
@@ -179,11 +180,15 @@ def train_chain(texts: pa.Array, toxic: np.ndarray) -> ChainModel:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ChainModel:
-    """Fit the model on at most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean labelled documents, chosen by a hash of their key."""
+    """Fit the model on at most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` clean labelled documents, chosen by a hash of their key.
+
+    Of rows that share a key the smallest text counts; texts over ``SAMPLE_BYTES`` are not learned from.
+    """
     known = labels.select(F.col(key).alias("labelled"), F.col(label).cast("int").alias("mark"))
     known = known.select("labelled", "mark", F.xxhash64("labelled").alias("turn"))
     sample = known.where("mark = 1").orderBy("turn", "labelled").limit(TOXIC_SAMPLE).union(known.where("mark = 0").orderBy("turn", "labelled").limit(CLEAN_SAMPLE))
     rows = documents.select(F.col(key).alias("labelled"), F.coalesce(F.col(text), F.lit("")).alias("body")).join(F.broadcast(sample), "labelled")
+    rows = rows.where(F.octet_length("body") <= SAMPLE_BYTES).groupBy("labelled", "mark").agg(F.min("body").alias("body"))
     rows = rows.select("labelled", "body", "mark").toArrow().sort_by("labelled")
     body = rows.column("body").combine_chunks()
     body = body.chunk(0) if isinstance(body, pa.ChunkedArray) else body
@@ -232,7 +237,10 @@ def rate_slice(model: ChainModel, part: Slice) -> tuple[np.ndarray, np.ndarray,
 
 
 def drop_toxic(documents: DataFrame, model: ChainModel, text: str = "text") -> DataFrame:
-    """The documents, with all their columns, that score below 0.5. No row is moved."""
+    """The documents, with all their columns, that score below 0.5. No row is moved.
+
+    NULL, empty and blank texts get the lowest score, so they stay; an empty table stays empty.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

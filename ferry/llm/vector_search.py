@@ -66,11 +66,12 @@ def search_annuli(
     bound = np.maximum(0, np.maximum(reach - distance[ends - 1], distance[starts] - reach))
     order = np.argsort(bound, axis=1, kind="stable")
     length = (queries**2).sum(axis=1) + longest
+    slack = 1e-7 * np.sqrt(longest)  # distances are differences of sums as large as the longest vector
     active = np.arange(len(queries))
     for turn in range(len(starts)):
         visited = order[active, turn]
         farthest = np.sqrt(np.maximum(0, length[active] - 2 * best[active, -1]))
-        active = active[bound[active, visited] <= farthest * (1 + 1e-9) + 1e-6]
+        active = active[bound[active, visited] <= farthest + slack]
         if not len(active):
             break
         visited = order[active, turn]
@@ -101,7 +102,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBO
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
     sound = F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(sound).select(F.col(key).cast("long").alias("vec_id"), whole.alias("vector"))
-    squares = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     width, longest = usable.agg(F.max(F.size("vector")), F.max(squares)).first()
     result = session.createDataFrame([], "query_id long, vec_id long, score long")
     if width:

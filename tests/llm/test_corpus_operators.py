@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ferry.llm import textbytes
@@ -19,9 +21,10 @@ from ferry.llm.decontamination import drop_contaminated, match_passages
 from ferry.llm.language_model import score_texts
 from ferry.llm.mixing import mix_sources
 from ferry.llm.ngram_join import join_similar, occurrence_links
-from ferry.llm.personal_data import find_personal_data, pattern_spans
+from ferry.llm.personal_data import SpanModel, find_personal_data, model_spans, pattern_spans, span_features
 from ferry.llm.repeated_text import merge_runs, remove_repeats
 from ferry.llm.sharding import assign_shards
+from ferry.llm.token_counts import count_tokens
 from ferry.llm.toxicity import drop_toxic, learn_toxicity, marginals, rate_toxicity
 from ferry.llm.vector_search import nearest_vectors
 
@@ -141,10 +144,78 @@ def test_passages_are_found_within_the_edit_budget(spark, documents):
     passage = prose(5, 60)[20:160]
     benchmark = spark.createDataFrame([(1, passage), (2, None), (3, "one two"), (4, passage[:60] + "X" + passage[62:])], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r for r in match_passages(documents, benchmark).collect()}
-    assert set(found) == {(5, 1), (5, 4)}
+    assert set(found) == {(5, 1), (5, 4), (38, 3), (39, 3)}  # a short passage counts as a whole text or line
     assert found[5, 1]["edits"] == 0 and found[5, 4]["edits"] <= 2
     assert texts_of(documents)[5][found[5, 1]["start"] : found[5, 1]["end"]] == passage
-    assert set(texts_of(documents)) - set(texts_of(drop_contaminated(documents, benchmark))) == {5}
+    assert set(texts_of(documents)) - set(texts_of(drop_contaminated(documents, benchmark))) == {5, 38, 39}
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Least edits that turn a whole passage into any part of a text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(passage, 1):
+        before, row = row, [i]
+        for j, d in enumerate(text, 1):
+            row.append(min(before[j - 1] + (c != d), before[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_passages_match_plain_edit_distances(spark):
+    """Passages with a few bytes changed, added or removed, at either end of a text or inside; short ones only as whole lines."""
+    chosen = random.Random(8)
+    passages = [prose(60 + i, 12) for i in range(4)]
+    texts = []
+    for i in range(60):
+        body = list(passages[i % 4])
+        for _ in range(chosen.randrange(7)):
+            at = chosen.randrange(len(body))
+            body[at : at + 1] = chosen.choice([[], ["#"], [body[at], "+"]])
+        texts.append(prose(70 + i, i % 3 * 2) + "".join(body) + prose(170 + i, i % 2 * 9))
+    texts += ["Are  you here?", "well,\n  are you HERE? \nyes", "so are you here? yes", "are you here?\nare you here?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame([*enumerate(passages), (9, " Are you here?"), (10, "  "), (11, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in match_passages(docs, benchmark).collect()}
+    want = {(61, 9): 0, (63, 9): 0}
+    for i, text in enumerate(texts[:60]):
+        for j, passage in enumerate(passages):
+            edits, length = fewest_edits(passage, text), len(passage.encode())
+            if edits <= min(int(length * 0.05), (length - 12) // 12):
+                want[i, j] = edits
+    assert found == want and len(want) > 20
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizers given")
+def test_token_counts_match_whole_texts(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    want = {k: (len(t.encode()), len(tokenizer.encode(t, add_special_tokens=False))) for k, t in texts_of(documents).items()}
+    assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(documents, path, frequent=64).collect()} == want
+
+
+def test_mix_matches_plain_queues(spark):
+    """Sources, weights and sizes made up for the test; many rows have no id."""
+    chosen = random.Random(9)
+    rows = [(None if i % 3 else i, prose(i, chosen.randrange(1, 40)), chosen.choice(["a", "b", "b", "b", None])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("origin", F.col("source")).repartition(4)
+    turns = [(r.turn, len(r.text.split()), r.source) for r in docs.withColumn("turn", F.xxhash64("doc_id", "text", F.lit(7))).collect()]
+    mixed = mix_sources(docs, carry=("origin",)).collect()
+    got = sorted((r.origin or "~", r.size, r.taken) for r in mixed)
+    target = {r.origin: r.target for r in mixed}
+    queue = []
+    for source in target:
+        own = sorted(t for t in turns if t[2] == source)
+        upto = 0
+        for turn, size, _ in own * 2:
+            upto += size
+            queue.append((upto / target[source], source is None, source or "", turn, size))
+    taken, left = Counter(), sum(target.values())
+    for _, _, source, turn, size in sorted(queue):
+        left -= size
+        if left < 0:
+            break
+        taken[source, turn] += size
+    assert got == sorted((source or "~", size, taken[source or "", turn]) for turn, size, source in turns)
 
 
 def test_passages_that_lack_bytes_are_found_at_the_start_of_a_text(spark):
@@ -225,6 +296,16 @@ def test_model_adds_what_patterns_drop(spark):
     assert rows[61]["spans"] == rows[62]["spans"] == ""
 
 
+def test_long_runs_are_searched_whole(monkeypatch):
+    """A model that knows one form finds it anywhere in a run of numbers, at any place and length."""
+    text = " ".join(["12"] * 498 + ["#5#5#5#"] + ["12"] * 40 + ["#" + "5" * 200 + "#5#5#5#"])
+    model = SpanModel()
+    for form in ("#5#5#5#", "#" + "5" * 200 + "#5#5#5#"):
+        model.weights[span_features(form, 0, len(form), 1), 2] = 5
+    found = {text[s.start : s.end] for s in model_spans(model, text, [])}
+    assert {"#5#5#5#", "#" + "5" * 200 + "#5#5#5#"} <= found
+
+
 def test_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     emission, moves = rng.normal(size=6), rng.normal(size=(2, 2))
@@ -258,6 +339,15 @@ def test_nearest_vectors_are_exact(spark):
         assert [(-r["score"], r["vec_id"]) for r in found] == best
 
 
+def test_a_very_large_component_changes_no_other_match(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, v) for i, v in enumerate(rng.normal(size=(300, 8)).tolist())]
+    large = [*rows, (999, [4_000_000.0] + [0.0] * 7)]
+    found = [{tuple(r) for r in nearest_vectors(spark.createDataFrame(r, "vec_id long, embedding array<double>"), "vec_id % 10 = 0", 400).where("vec_id <> 999").select(
+        "query_id", "vec_id", "score").collect()} for r in (rows, large)]
+    assert found[0] == found[1] and len(found[0]) == 30 * 299
+
+
 def test_nearest_vectors_are_exact_over_many_index_files(spark):
     rng = np.random.default_rng(4)
     vectors = np.concatenate([rng.normal(size=(1500, 3)), [4, 0, 0] + rng.normal(size=(2500, 3))])
