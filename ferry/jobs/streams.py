@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ferry.jobs import duck as D
 from ferry.jobs.common import shop_specs, table
+from ferry.operators import conform as CF
+from ferry.plans.targets import TargetTable
 from ferry.session import fresh_dir
+from ferry.streaming import changes as SC
 from ferry.streaming import loads as SL
 
 
@@ -45,6 +48,16 @@ def import_copy_folder(spark: SparkSession, folder: str, incoming: str, work: st
     return SL.read_outcome(spark, f"{work}/rows", spec.conformed_schema, accepted=True)
 
 
+def apply_change_log(spark: SparkSession, folder: str, log: str, payments: TargetTable, work: str, files_per_batch: int = 2) -> DataFrame:
+    """Gather the changes of payments that have arrived in ``log`` and merge them into the loaded table; rerunnable."""
+    spec = shop_specs(spark, folder, ["payments"])["payments"]
+    changes = spark.readStream.schema(spark.read.parquet(log).schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true").parquet(log)
+    stored = {f.name: f.dataType for f in changes.schema.fields}
+    typed = changes.select(SC.NUMBER, SC.OPERATION, *[CF.conform_column(F.col(c.name), c, stored[c.name]).alias(c.name) for c in spec.columns])
+    SL.run(SC.gather_changes(typed, f"{work}/changes", f"{work}/_checkpoint"))
+    SC.merge_changes(payments, spark.read.parquet(f"{work}/changes"), "payment_id")
+    return payments.read()
+
 
 STREAM_LOAD_PAYMENTS_SQL = (f"SELECT payment_id, amount, status, created_at FROM "
                             f"(SELECT {D.conformed_payments()} FROM payments WHERE NOT {D.any_violation('payments')})")

@@ -7,8 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ferry.jobs import loads as L
 from ferry.jobs.common import shop_specs, table
 from ferry.sources import copytext as C
+from ferry.streaming import changes as SC
 from ferry.streaming import loads as SL
 
 
@@ -50,3 +52,24 @@ def test_table_stream_reads_a_file_and_a_folder(spark, tiny, tmp_path):
         stream = SL.table_stream(spark, folder, "payments", rows.schema)
         stream.writeStream.format("memory").queryName(f"streamed_{number}").trigger(availableNow=True).start().awaitTermination()
         assert spark.table(f"streamed_{number}").count() == rows.count()
+
+
+def test_changes_in_any_order_and_number(spark, tmp_path):
+    """Changes made up for the test: late, repeated, after a deletion, and for keys that the table lacks."""
+    target = L.fresh_target(spark, "changes")
+    target.create()
+    table = target.table("t")
+    table.create(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "id long, v string"))
+    batches = [
+        ([(3, "delete", 1, "x"), (2, "update", 2, "b2"), (1, "insert", 7, "new")], {(2, "b2"), (3, "c"), (4, None), (7, "new")}),
+        ([(2, "update", 1, "older"), (1, "update", 2, "older"), (2, "update", 7, None), (2, "update", 7, None)], {(2, "b2"), (3, "c"), (4, None), (7, None)}),
+        ([(4, "insert", 1, "again"), (1, "delete", 9, None)], {(1, "again"), (2, "b2"), (3, "c"), (4, None), (7, None)}),
+    ]
+    schema = f"{SC.NUMBER} long, {SC.OPERATION} string, id long, v string"
+    for number, (rows, want) in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/log/{number}")
+        for fresh in (True, False):
+            stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/log")
+            SL.run(SC.gather_changes(stream, f"{tmp_path}/changes", f"{tmp_path}/checkpoint"))
+            assert SC.merge_changes(table, spark.read.parquet(f"{tmp_path}/changes"), "id") == fresh
+            assert {tuple(r) for r in table.read().collect()} == want and table.read().count() == len(want)
