@@ -51,7 +51,8 @@ def import_copy_folder(spark: SparkSession, folder: str, incoming: str, work: st
 def apply_change_log(spark: SparkSession, folder: str, log: str, payments: TargetTable, work: str, files_per_batch: int = 2) -> DataFrame:
     """Gather the changes of payments that have arrived in ``log`` and merge them into the loaded table; rerunnable."""
     spec = shop_specs(spark, folder, ["payments"])["payments"]
-    changes = spark.readStream.schema(spark.read.parquet(log).schema).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true").parquet(log)
+    known = spark.read.option("recursiveFileLookup", "true").parquet(log).schema
+    changes = spark.readStream.schema(known).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch).parquet(log)
     stored = {f.name: f.dataType for f in changes.schema.fields}
     typed = changes.select(SC.NUMBER, SC.OPERATION, *[CF.conform_column(F.col(c.name), c, stored[c.name]).alias(c.name) for c in spec.columns])
     SL.run(SC.gather_changes(typed, f"{work}/changes", f"{work}/_checkpoint"))
