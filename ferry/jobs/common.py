@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ferry.sources.tables import ParquetSource
 from ferry.spec import TableSpec, catalog_specs
