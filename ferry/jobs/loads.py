@@ -23,11 +23,12 @@ from ferry.operators import layout as LY
 from ferry.operators import reconcile as RC
 from ferry.plans import migrate as M
 from ferry.plans import quarantine as Q
+from ferry.plans.dumps import import_dump
 from ferry.plans.inserts import insert_rows
 from ferry.plans.targets import TargetTable
 from ferry.session import fresh_dir, fresh_namespace
 from ferry.sources import copytext as C
-from ferry.spec import catalog_specs
+from ferry.spec import TableSpec, catalog_specs
 
 # The source view over the migrated tables: captured amount per merchant and day.
 MERCHANT_DAILY_VIEW = (
@@ -260,6 +261,13 @@ def migrate_database(spark: SparkSession, folder: str, target: M.Target | None =
                               shop_foreign_keys(spark, folder), _shop_unique_keys(spark, folder), views, naming, declared_keys)
 
 
+def import_sql_dump(spark: SparkSession, path: str, specs: dict[str, TableSpec]) -> DataFrame:
+    """The shop's tables loaded from a SQL dump; payments as the target holds them."""
+    target = fresh_target(spark, "dumped")
+    import_dump(spark, path, specs, target)
+    return target.table("payments").read().select("payment_id", "status", "created_at", "fingerprint", "risk_flags", "note", "meta")
+
+
 # The source's long texts hold JSON documents; the target checks them as such.
 LONG_TEXT_AS_JSON = {"longtext": ("json", "json", False)}
 RENAMED_KEYS = (KY.ForeignKey("refunds_payment_foreign", "refunds", ("payment_id",), "renamed_payments", ("renamed_payment_id",)),)
