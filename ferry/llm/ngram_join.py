@@ -19,6 +19,8 @@ COMMON = 1 << 20
 UNIT_SHINGLES = 2_000_000
 LONG_LISTS = 0.5
 SHORT_LIST = 12
+LEAST_PARTS = 16
+RAREST = COMMON.bit_length() + 1
 
 
 def shingle_sets(part: Slice, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -70,29 +72,82 @@ def _rows(ids: pa.Array, keys: pa.Array, size: np.ndarray, node: np.ndarray) ->
     return pa.RecordBatch.from_arrays([ids, keys, pa.array(size, pa.int64()), pa.array(node)], names=["doc_id", "row_key", "size", "node"])
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of each document, so many that two linked documents must share one; once per batch for copies."""
+def most_apart(total: int | np.ndarray | str, percent: int) -> int | np.ndarray | str:
+    """How many n-grams at most only one of two linked sets holds, given the sum of their sizes; SQL for SQL."""
+    if isinstance(total, str):
+        return f"(({total}) * {100 - percent}L div {100 + percent})"
+    return total * (100 - percent) // (100 + percent)
+
+
+def level_parts(level: int, percent: int) -> int:
+    """Parts of a set at a level: more than two linked sets of that level can differ in, and few of them empty."""
+    times = max(1, -(-200 * (100 - percent) // percent**2))
+    return max(LEAST_PARTS * times, (5 * times << level) // 4)
+
+
+def part_keys(row: np.ndarray, value: np.ndarray, weight: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key) of the parts by which linked sets find each other; ``row`` and ``value`` are sorted, ``weight`` is higher for rarer n-grams.
+
+    Sets of like size, those of a level, are cut into equally many parts by the leading
+    bits of their n-grams. An n-gram that only one of two sets holds changes one part,
+    so linked sets have all parts but a few in common. Each set keeps the heaviest
+    parts, one more than can differ: two linked sets then keep a common one. As a part
+    mostly holds several n-grams, sets seldom share one by chance.
+    """
+    size = np.bincount(row)
+    level = np.frexp(size)[1] - 1
+    lowest = np.frexp(-(-size * percent // 100))[1] - 1
+    keep = most_apart(size + size * 100 // percent, percent) + 1
+    sums = np.zeros(len(row) + 1, np.uint64)
+    np.cumsum(mix(value + np.uint64(1)), out=sums[1:])
+    rows, keys = [], []
+    for at in range(max(int(lowest[size > 0].min()), 0), int(level.max()) + 1):
+        chosen = np.flatnonzero(((lowest <= at) & (at <= level))[row])
+        if not len(chosen):
+            continue
+        parts, salt = level_parts(at, percent), mix(np.array([at + 1], np.uint64))
+        place = ((value[chosen] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        cell = row[chosen] * parts + place
+        start = np.flatnonzero(np.diff(cell, prepend=-1))
+        end = chosen[np.append(start[1:], len(chosen)) - 1] + 1
+        key = mix((sums[end] - sums[chosen[start]]) ^ salt)
+        heavy = np.add.reduceat(weight[chosen], start)
+        owner = row[chosen[start]]
+        order = np.argsort(owner * (int(heavy.max()) + 1) + heavy.max() - heavy, kind="stable")
+        count = np.bincount(owner, minlength=len(size))
+        first = np.cumsum(count) - count
+        kept = order[np.arange(len(owner)) - first[owner] < keep[owner]]
+        rows.append(owner[kept])
+        keys.append(key[kept])
+        for short in np.flatnonzero((count > 0) & (count < keep)).tolist():  # empty parts are the lightest
+            held = cell[start[first[short] : first[short] + count[short]]] - short * parts
+            empty = np.setdiff1d(np.arange(parts), held)[: keep[short] - count[short]]
+            rows.append(np.full(len(empty), short))
+            keys.append(mix(empty.astype(np.uint64) ^ mix(salt)))
+    return np.concatenate(rows), np.concatenate(keys)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, weight: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The parts of each document by which linked ones find each other; once per batch for copies."""
     for batch in batches:
         met: set[int] = set()
         for part in text_slices(batch.column(0)):
             row, value = shingle_sets(part, words)
-            if not len(row):
-                continue
             size = np.bincount(row, minlength=part.last - part.first)
             sums = np.zeros(len(row) + 1, np.uint64)
             np.cumsum(mix(value + np.uint64(1)), out=sums[1:])
             end = np.cumsum(size)
             node = mix(sums[end] - sums[end - size] + size.astype(np.uint64)).view(np.int64)
+            new = np.array([n not in met and not met.add(n) for n in node.tolist()], bool)[row]
+            row, value = row[new], value[new]
+            if not len(row):
+                continue
+            heavy = np.full(len(value), RAREST)
             if len(common):
                 at = np.minimum(np.searchsorted(common, value), len(common) - 1)
-                often = np.where(common[at] == value, rank[at], 0)
-                value = value[np.argsort(row * (len(common) + 1) + often, kind="stable")]
-            new = np.array([n not in met and not met.add(n) for n in node.tolist()])
-            place = np.arange(len(row)) - (end - size)[row]
-            chosen = new[row] & (place < (size - (size * percent + 99) // 100 + 1)[row])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(value[chosen].view(np.int64)), pa.array(size[row[chosen]], pa.int32()), pa.array(node[row[chosen]])], names=["shingle", "size", "node"]
-            )
+                heavy = np.where(common[at] == value, weight[at], RAREST)
+            owner, key = part_keys(row, value, heavy, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(size[owner], pa.int32()), pa.array(node[owner])], names=["part", "size", "node"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -171,8 +226,8 @@ def join_similar(
     word n-grams (A-Z lower-cased). No link is lost and no pairs are listed:
 
     1. Equal sets become one node, so copies cost one row each.
-    2. Nodes that share enough of their rarest n-grams, and are close enough in size, may
-       link. Components of such nodes form cells; linked nodes always lie in one cell.
+    2. Nodes that share enough of their parts (:func:`part_keys`), and are close enough in size,
+       may link. Components of such nodes form cells; linked nodes always lie in one cell.
     3. Each cell is searched by :func:`occurrence_links`. A cell with more n-grams than
        a task should hold is cut into blocks by size, and every two blocks that can
        hold a link are searched together.
@@ -193,11 +248,11 @@ def join_similar(
     often = first.where("size < 0").groupBy("node").agg(F.sum("size").alias("size")).orderBy("size", "node").limit(COMMON).toArrow()
     common = often.column("node").to_numpy().astype(np.int64).view(np.uint64)
     by_value = np.argsort(common)
-    rarity = len(common) - by_value  # 1 for the least frequent of them
-    frequent = session.sparkContext.broadcast((common[by_value], rarity))
+    weight = np.frexp(by_value + 1)[1]  # 1 for the most frequent of them
+    frequent = session.sparkContext.broadcast((common[by_value], weight))
 
-    prefixes = source.select("text").mapInArrow(lambda b: _prefixes(b, words, percent, *frequent.value), "shingle long, size int, node long")
-    cells = connected_components(_candidates(prefixes, percent), "ngram-cells")
+    parts = source.select("text").mapInArrow(lambda b: _parts(b, words, percent, *frequent.value), "part long, size int, node long")
+    cells = connected_components(_candidates(parts, percent), "ngram-cells")
     smallest_row = F.coalesce(F.min_by("row_key", "doc_id"), F.min("row_key"))
     representatives = nodes.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), smallest_row.alias("row_key"), F.first("size").alias("size"))
     placed = written(_units(cells.join(representatives, "node"), percent), "ngram-units")
@@ -223,18 +278,18 @@ def join_similar(
     )
 
 
-def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
+def _candidates(parts: DataFrame, percent: int) -> DataFrame:
     """Edges whose components hold every two nodes that may link.
 
-    Nodes of a and b n-grams that link have at least o = percent * (a + b) / (100 + percent)
-    in common. The rarest ones of a node, p of them, hold at most a - o that are not
-    common, so the nodes share p - (a - o) or more of their rarest. Short lists count
-    this for each pair. The nodes of a long list are chained in order of size instead,
-    which keeps all its pairs together.
+    Nodes of a and b n-grams that link differ in ``most_apart(a + b)`` parts at most. The
+    smaller one keeps more parts than that when b is not the largest size it can link
+    with, so the nodes share the rest of them. Short lists count this for each pair. The
+    nodes of a long list are chained in order of size instead, which keeps all its pairs
+    together.
     """
-    ordered = Window.partitionBy("shingle").orderBy("size", "node")
-    whole = Window.partitionBy("shingle")
-    lists = prefixes.withColumn("copy", F.lag("node").over(ordered)).where("copy IS NULL OR copy != node")
+    ordered = Window.partitionBy("part").orderBy("size", "node")
+    whole = Window.partitionBy("part")
+    lists = parts.withColumn("copy", F.lag("node").over(ordered)).where("copy IS NULL OR copy != node")
     lists = lists.withColumn("length", F.count("*").over(whole)).where("length > 1")
     earlier = F.collect_list(F.struct(F.col("node").alias("b"), F.col("size").alias("smaller"))).over(ordered.rowsBetween(1 - SHORT_LIST, -1))
     earlier = F.when(F.col("length") > SHORT_LIST, F.slice(earlier, -1, 1)).otherwise(earlier)
@@ -243,11 +298,10 @@ def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
         .select(F.col("node").alias("a"), "size", (F.col("length") > SHORT_LIST).alias("chained"), F.inline("earlier"))
         .where(f"smaller * 100L >= size * {percent}L")
     )
-    common = f"ceil({percent}L * (size + smaller) / {100 + percent})"
-    rarest = [f"({n} - ceil({percent}L * {n} / 100) + 1 - {n} + {common})" for n in ("size", "smaller")]
+    kept = most_apart(f"smaller + smaller * 100L div {percent}", percent)
     return (
         pairs.groupBy("a", "b", "size", "smaller").agg(F.count("*").alias("shared"), F.max("chained").alias("chained"))
-        .where(f"chained OR shared >= least({', '.join(rarest)})").select("a", "b")
+        .where(f"chained OR shared > {kept} - {most_apart('size + smaller', percent)}").select("a", "b")
     )
 
 

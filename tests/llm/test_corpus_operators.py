@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ferry.llm import textbytes
+from ferry.llm import ngram_join, textbytes
+from ferry.llm.components import connected_components
 from ferry.llm.decontamination import drop_contaminated, match_passages
 from ferry.llm.language_model import score_texts
 from ferry.llm.mixing import mix_sources
-from ferry.llm.ngram_join import join_similar, occurrence_links
+from ferry.llm.ngram_join import join_similar, occurrence_links, part_keys
 from ferry.llm.personal_data import SpanModel, find_personal_data, model_spans, pattern_spans, span_features
 from ferry.llm.repeated_text import merge_runs, remove_repeats
 from ferry.llm.sharding import assign_shards
@@ -95,6 +96,30 @@ def test_occurrence_links_match_all_pairs():
     assert len({(g, f) for g, f in zip(group, found.tolist(), strict=True)}) == len(set(group)) == len(set(found.tolist()))
 
 
+@pytest.mark.parametrize("percent", [50, 75, 90])
+def test_linked_sets_always_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for common in [*range(1, 70), 127, 128, 170, 171, 500, 1400]:
+        apart = common * (100 - percent) // percent  # the most that two linked sets may not share
+        for one in {0, apart // 3, apart // 2, apart}:
+            drawn = rng.integers(0, 1 << 64, common + apart, np.uint64)
+            sets = [np.sort(s) for s in (drawn[: common + one], np.concatenate([drawn[:common], drawn[common + one :]]))]
+            value = np.concatenate(sets)
+            row, key = part_keys(np.repeat([0, 1], [len(s) for s in sets]), value, 1 + (value % np.uint64(7)).astype(np.int64), percent)
+            assert np.isin(key[row == 0], key[row == 1]).any(), (common, apart, one)
+
+
+def test_documents_that_share_only_short_phrases_are_not_searched_together(spark, monkeypatch):
+    chosen = random.Random(3)
+    phrases = [prose(1000 + i, 5) for i in range(600)]
+    rows = [(i, " ".join(chosen.sample(phrases, 80))) for i in range(150)]  # each phrase lies in about 20 documents
+    found = []
+    monkeypatch.setattr(ngram_join, "COMMON", 1)  # as in a corpus with far more repeated phrases than are counted
+    monkeypatch.setattr(ngram_join, "connected_components", lambda edges, label: found.append(edges.count()) or connected_components(edges, label))
+    assert {r["component_id"] for r in join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == set(range(150))
+    assert found == [0, 0]
+
+
 def test_repeats_are_removed_byte_by_byte(documents):
     texts, first = {k: t.encode() for k, t in texts_of(documents).items()}, {}
     for key in sorted(texts):
