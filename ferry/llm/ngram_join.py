@@ -284,24 +284,25 @@ def _candidates(parts: DataFrame, percent: int) -> DataFrame:
     Nodes of a and b n-grams that link differ in ``most_apart(a + b)`` parts at most. The
     smaller one keeps more parts than that when b is not the largest size it can link
     with, so the nodes share the rest of them. Short lists count this for each pair. The
-    nodes of a long list are chained in order of size instead, which keeps all its pairs
-    together.
+    nodes of a long list are all tied to its smallest one instead, which keeps its pairs
+    together and needs few rounds to find the components.
     """
     ordered = Window.partitionBy("part").orderBy("size", "node")
     whole = Window.partitionBy("part")
     lists = parts.withColumn("copy", F.lag("node").over(ordered)).where("copy IS NULL OR copy != node")
-    lists = lists.withColumn("length", F.count("*").over(whole)).where("length > 1")
+    lists = lists.withColumns({"length": F.count("*").over(whole), "least": F.min("node").over(whole)}).where("length > 1")
     earlier = F.collect_list(F.struct(F.col("node").alias("b"), F.col("size").alias("smaller"))).over(ordered.rowsBetween(1 - SHORT_LIST, -1))
-    earlier = F.when(F.col("length") > SHORT_LIST, F.slice(earlier, -1, 1)).otherwise(earlier)
+    tie = F.array(F.struct(F.col("least").alias("b"), F.col("size").alias("smaller")))
+    earlier = F.when(F.col("length") > SHORT_LIST, tie).otherwise(earlier)
     pairs = (
         lists.withColumn("earlier", earlier).where("size(earlier) > 0")
-        .select(F.col("node").alias("a"), "size", (F.col("length") > SHORT_LIST).alias("chained"), F.inline("earlier"))
+        .select(F.col("node").alias("a"), "size", (F.col("length") > SHORT_LIST).alias("tied"), F.inline("earlier"))
         .where(f"smaller * 100L >= size * {percent}L")
     )
     kept = most_apart(f"smaller + smaller * 100L div {percent}", percent)
     return (
-        pairs.groupBy("a", "b", "size", "smaller").agg(F.count("*").alias("shared"), F.max("chained").alias("chained"))
-        .where(f"chained OR shared > {kept} - {most_apart('size + smaller', percent)}").select("a", "b")
+        pairs.groupBy("a", "b", "size", "smaller").agg(F.count("*").alias("shared"), F.max("tied").alias("tied"))
+        .where(f"tied OR shared > {kept} - {most_apart('size + smaller', percent)}").select("a", "b")
     )
 
 
